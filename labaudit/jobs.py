@@ -9,10 +9,15 @@ raw snapshot log) write it to a fresh folder under the session's shared folder
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from labaudit.functions import jsonfields, text
+from labaudit.operators.batching import first_n_by
+from labaudit.plans import audit, evaluation, extraction, parsing, staging
 from labaudit.plans import milestones as milestones_plan
-from labaudit.plans import staging
 from labaudit.session import new_run_dir
 from labaudit.sources.sinks import publish_table
 from labaudit.sources.tables import Tables
@@ -71,3 +76,187 @@ def order_milestones(spark: SparkSession, root: str) -> DataFrame:
     """Pivot the state log into milestone times, users and durations; store it."""
     out = new_run_dir(spark, "order_milestones")
     return publish_table(_milestones(Tables(spark, root)), f"{out}/int_orders_pivoted")
+
+
+# ---------------------------------------------------------------- extraction ledger
+
+# Default clock of a daily run (every job that stamps rows takes it as a parameter).
+DEFAULT_RUN_TS = dt.datetime(2026, 1, 10, 0, 0, 0, tzinfo=dt.timezone.utc)
+
+# Stored answers made before this instant form the ledger of the pending report.
+DEFAULT_LEDGER_CUTOFF = dt.datetime(2026, 1, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
+
+
+def _production_backend(t: Tables) -> extraction.ModelBackend:
+    """The production model, replayed from its stored answers."""
+    return extraction.StoredAnswers(t.respuestas_llm, extraction.PRODUCTION_MODEL)
+
+
+def _ledger(t: Tables, run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """The full ledger a backfill would store, as a plan."""
+    return extraction.ledger_in_plan(t.textos_certificados, _production_backend(t), run_ts)
+
+
+def _parsed(t: Tables, keep: tuple[str, ...] = ()) -> DataFrame:
+    return parsing.parse_triage(_ledger(t), keep=keep)
+
+
+def _accepted(t: Tables) -> DataFrame:
+    return parsing.accepted_records(_parsed(t))
+
+
+def pending_documents(spark: SparkSession, root: str,
+                      cutoff: dt.datetime = DEFAULT_LEDGER_CUTOFF) -> DataFrame:
+    """Stored texts with no production answer stored before ``cutoff``."""
+    t = Tables(spark, root)
+    ledger = (t.respuestas_llm
+              .where((F.col("modelo") == F.lit(extraction.PRODUCTION_MODEL))
+                     & (F.col("_processed_at") < F.lit(cutoff).cast("timestamp")))
+              .select("pdf_filename"))
+    catalog = extraction.text_catalog(t.textos_certificados)
+    return (catalog.join(ledger, "pdf_filename", "left_anti")
+                   .select("pdf_filename", "file_date"))
+
+
+def inference_batch_selection(spark: SparkSession, root: str, n: int = extraction.DEFAULT_BATCH_SIZE,
+                              cutoff: dt.datetime = DEFAULT_LEDGER_CUTOFF) -> DataFrame:
+    """The pending names one capped run would send, first by code point."""
+    t = Tables(spark, root)
+    pending = pending_documents(spark, root, cutoff).select("pdf_filename")
+    catalog = extraction.text_catalog(t.textos_certificados).join(pending, "pdf_filename", "left_semi")
+    batch = first_n_by(catalog, "pdf_filename", n)
+    return batch.select(
+        "pdf_filename",
+        F.least(F.col("text_chars"), F.lit(text.PROMPT_TEXT_CAP)).cast("int").alias("prompt_chars"),
+        "is_truncated")
+
+
+def inference_ledger_increment(spark: SparkSession, root: str,
+                               n: int = extraction.DEFAULT_BATCH_SIZE,
+                               run_ts: dt.datetime = DEFAULT_RUN_TS,
+                               ledger_path: str | None = None) -> DataFrame:
+    """One daily run into the ledger at ``ledger_path`` (a new ledger when not given)."""
+    t = Tables(spark, root)
+    ledger_path = ledger_path or f"{new_run_dir(spark, 'ledger')}/stg_pdf__extracted"
+    return extraction.run_increment(
+        spark, extraction.text_catalog(t.textos_certificados), ledger_path,
+        _production_backend(t), run_ts, n, texts=t.textos_certificados)
+
+
+def inference_ledger_build(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                           ledger_path: str | None = None) -> DataFrame:
+    """Backfill: every pending name in one run, no cap."""
+    return inference_ledger_increment(spark, root, None, run_ts, ledger_path)
+
+
+def ledger_drain_runs(spark: SparkSession, root: str, n: int = extraction.DEFAULT_BATCH_SIZE,
+                      run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Capped runs from an empty ledger until nothing is pending: added and total per run."""
+    t = Tables(spark, root)
+    ledger_path = f"{new_run_dir(spark, 'drain')}/stg_pdf__extracted"
+    return extraction.drain(spark, extraction.text_catalog(t.textos_certificados), ledger_path,
+                            _production_backend(t), run_ts, n, texts=t.textos_certificados)
+
+
+def llm_field_extraction(spark: SparkSession, root: str,
+                         backend: extraction.ModelBackend | None = None,
+                         run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
+    """Send every stored certificate text to a model and collect one raw answer each.
+
+    Without a hosted model configured, the offline pattern backend answers.
+    """
+    t = Tables(spark, root)
+    backend = backend or extraction.PatternExtractor(t.textos_certificados)
+    return extraction.ledger_in_plan(t.textos_certificados, backend, run_ts)
+
+
+# ---------------------------------------------------------------- parsing
+
+
+def parse_triage_extractions(spark: SparkSession, root: str) -> DataFrame:
+    """Typed fields and triage status per ledger answer."""
+    return _parsed(Tables(spark, root))
+
+
+def review_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected or truncated certificates with the raw answer, for manual review."""
+    return parsing.review_queue(_parsed(Tables(spark, root), keep=("llm_raw_response",)))
+
+
+def _parsed_by_model(t: Tables) -> DataFrame:
+    """Each stored model's earliest answer per text, parsed; carries ``modelo``."""
+    catalog = extraction.text_catalog(t.textos_certificados)
+    answers = extraction.earliest_answers(t.respuestas_llm, None)
+    ledger = catalog.join(answers, "pdf_filename", "inner").select(
+        "pdf_filename", "modelo", F.col("file_date").alias("file_timestamp"), "is_truncated",
+        jsonfields.clean_json("llm_raw_response").alias("clean_json"))
+    return parsing.parse_triage(ledger, keep=("modelo",))
+
+
+def triage_status_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Certificates per model and triage status."""
+    return parsing.triage_status_counts(_parsed_by_model(Tables(spark, root)))
+
+
+# ---------------------------------------------------------------- audit
+
+
+def _audit(t: Tables) -> DataFrame:
+    return audit.audit_certificates(
+        _accepted(t),
+        staging.current_orders(t.ordenes),
+        _instrument_dimension(t),
+        _milestones(t),
+        t.limites_ambientales,
+        t.bandas_incertidumbre,
+    )
+
+
+def audit_certificates(spark: SparkSession, root: str) -> DataFrame:
+    """The compliance audit of every accepted certificate; stored."""
+    out = new_run_dir(spark, "audit")
+    return publish_table(_audit(Tables(spark, root)), f"{out}/fct_audit")
+
+
+def environmental_limits_resolution(spark: SparkSession, root: str,
+                                    version: str = audit.PROCEDURE_VERSION) -> DataFrame:
+    """Allowed ambient range per magnitude for a procedure version."""
+    return audit.resolve_limits(Tables(spark, root).limites_ambientales, version)
+
+
+def uncertainty_floor_lookup(spark: SparkSession, root: str) -> DataFrame:
+    """Minimum uncertainties in force on each accepted certificate's calibration date."""
+    t = Tables(spark, root)
+    return audit.uncertainty_floor_lookup(_accepted(t), t.bandas_incertidumbre).select(
+        "pdf_filename", "calibration_date", "min_temp_u", "min_hum_u")
+
+
+# ---------------------------------------------------------------- evaluation
+
+
+def _accuracy(t: Tables) -> DataFrame:
+    return evaluation.extraction_accuracy(t.etiquetas_oro, _accepted(t))
+
+
+def extraction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """Production readings against the hand labels, one row per label; stored."""
+    out = new_run_dir(spark, "accuracy")
+    return publish_table(_accuracy(Tables(spark, root)), f"{out}/fct_ai_accuracy")
+
+
+def accuracy_by_field_model(spark: SparkSession, root: str) -> DataFrame:
+    """Accuracy per model and field against all labels."""
+    t = Tables(spark, root)
+    accepted = parsing.accepted_records(_parsed_by_model(t))
+    return evaluation.accuracy_by_field_model(t.etiquetas_oro, accepted, t.respuestas_llm)
+
+
+def extraction_error_breakdown(spark: SparkSession, root: str) -> DataFrame:
+    """The production model's misses by kind."""
+    return evaluation.error_breakdown(_accuracy(Tables(spark, root)))
+
+
+def model_disagreements(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted readings of other models that differ from the production model's."""
+    return evaluation.model_disagreements(_parsed_by_model(Tables(spark, root)),
+                                          extraction.PRODUCTION_MODEL)

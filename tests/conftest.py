@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import time
 
 import duckdb
 import pytest
@@ -12,6 +13,10 @@ from labaudit.sources.tables import ALL_TABLES
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
+# Timestamps are compared as UTC wall-clock values.
+os.environ["TZ"] = "UTC"
+time.tzset()
+
 
 def scale_dir(scale: str) -> str:
     return os.path.join(DATA_ROOT, scale)
