@@ -16,11 +16,21 @@ from pyspark.sql import functions as F
 
 from labaudit.functions import jsonfields, text
 from labaudit.operators.batching import first_n_by
-from labaudit.plans import audit, evaluation, extraction, parsing, staging
+from labaudit.plans import (
+    audit,
+    evaluation,
+    extraction,
+    files,
+    parsing,
+    quality,
+    reports,
+    snapshots,
+    staging,
+)
 from labaudit.plans import milestones as milestones_plan
 from labaudit.session import new_run_dir
 from labaudit.sources.sinks import publish_table
-from labaudit.sources.tables import Tables
+from labaudit.sources.tables import SNAPSHOT_TABLES, Tables
 
 
 # ---------------------------------------------------------------- staging
@@ -260,3 +270,299 @@ def model_disagreements(spark: SparkSession, root: str) -> DataFrame:
     """Accepted readings of other models that differ from the production model's."""
     return evaluation.model_disagreements(_parsed_by_model(Tables(spark, root)),
                                           extraction.PRODUCTION_MODEL)
+
+
+# ---------------------------------------------------------------- audit reports
+
+# Default reference instants of the reports that take one.
+DEFAULT_AS_OF = dt.datetime(2026, 1, 8, 0, 0, 0)
+DEFAULT_NOW = dt.datetime(2026, 1, 10, 0, 0, 0)
+
+
+def _audit_with(t: Tables, *carry: str) -> DataFrame:
+    return audit.audit_certificates(
+        _accepted(t), staging.current_orders(t.ordenes), _instrument_dimension(t),
+        _milestones(t), t.limites_ambientales, t.bandas_incertidumbre, carry=carry)
+
+
+def audit_failure_summary_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Per brand, audited certificates failing each check."""
+    return reports.audit_failure_summary_by_brand(_audit_with(Tables(spark, root)))
+
+
+def compliance_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
+    """Monthly share of fully compliant certificates."""
+    return reports.compliance_rate_by_month(_audit_with(Tables(spark, root), "calibration_date"))
+
+
+def customer_compliance_scorecard(spark: SparkSession, root: str) -> DataFrame:
+    """Per customer, audited and fully compliant certificates."""
+    t = Tables(spark, root)
+    return reports.customer_compliance_scorecard(
+        _audit_with(t, "instrument_id"),
+        staging.current_customer_instruments(t.instrumentos_clientes))
+
+
+def serial_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Certificates whose printed serial differs from the order system's."""
+    return reports.serial_mismatch_report(
+        _audit_with(Tables(spark, root), "document_serial", "database_serial"))
+
+
+def calibration_date_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
+    """Certificates whose printed date differs from the order's calibration date."""
+    t = Tables(spark, root)
+    return reports.calibration_date_mismatch_report(_accepted(t), staging.current_orders(t.ordenes))
+
+
+def monthly_certificate_volume_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted certificates per calibration month and brand."""
+    return reports.monthly_certificate_volume_by_brand(
+        _audit_with(Tables(spark, root), "calibration_date"))
+
+
+def certificates_per_order(spark: SparkSession, root: str) -> DataFrame:
+    """Orders named by several accepted certificates."""
+    return reports.certificates_per_order(_accepted(Tables(spark, root)))
+
+
+def certificates_without_order(spark: SparkSession, root: str) -> DataFrame:
+    """Accepted certificates naming no current order."""
+    t = Tables(spark, root)
+    return reports.certificates_without_order(_accepted(t), staging.current_orders(t.ordenes))
+
+
+def emitted_orders_without_certificate(spark: SparkSession, root: str) -> DataFrame:
+    """Orders emitted in the state log without an accepted certificate."""
+    t = Tables(spark, root)
+    return reports.emitted_orders_without_certificate(_milestones(t), _accepted(t))
+
+
+# ---------------------------------------------------------------- milestone reports
+
+
+def self_approval_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """Per calibrating user, orders they also approved."""
+    return reports.self_approval_by_user(_milestones(Tables(spark, root)))
+
+
+def calibrator_approver_pairs(spark: SparkSession, root: str) -> DataFrame:
+    """Order counts per calibrator and approver."""
+    return reports.calibrator_approver_pairs(_milestones(Tables(spark, root)))
+
+
+def turnaround_stats_by_priority(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and worst turnaround per priority."""
+    t = Tables(spark, root)
+    return reports.turnaround_stats_by_priority(_milestones(t), staging.current_orders(t.ordenes))
+
+
+def turnaround_quantiles_approx(spark: SparkSession, root: str) -> DataFrame:
+    """Approximate certificate-delay percentiles per priority."""
+    t = Tables(spark, root)
+    return reports.turnaround_quantiles_approx(_milestones(t), staging.current_orders(t.ordenes))
+
+
+def stage_duration_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Orders whose milestones run backwards in time."""
+    return reports.stage_duration_anomalies(_milestones(Tables(spark, root)))
+
+
+def state_sequence_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Orders with unusual state paths."""
+    t = Tables(spark, root)
+    return reports.state_sequence_anomalies(staging.current_state_changes(t.cambios_estados_ordenes))
+
+
+def user_daily_activity(spark: SparkSession, root: str) -> DataFrame:
+    """State changes per user and day."""
+    t = Tables(spark, root)
+    return reports.user_daily_activity(staging.current_state_changes(t.cambios_estados_ordenes))
+
+
+# ---------------------------------------------------------------- order reports
+
+
+def late_deliveries(spark: SparkSession, root: str) -> DataFrame:
+    """Orders delivered after the promised date."""
+    return reports.late_deliveries(staging.current_orders(Tables(spark, root).ordenes))
+
+
+def promised_date_compliance_by_priority(spark: SparkSession, root: str) -> DataFrame:
+    """On-time delivery rate per priority."""
+    return reports.promised_date_compliance_by_priority(
+        staging.current_orders(Tables(spark, root).ordenes))
+
+
+def open_orders_backlog(spark: SparkSession, root: str) -> DataFrame:
+    """Undelivered orders per current state."""
+    return reports.open_orders_backlog(staging.current_orders(Tables(spark, root).ordenes))
+
+
+def instrument_calibration_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Time between consecutive calibrations of each instrument."""
+    return reports.instrument_calibration_intervals(
+        staging.current_orders(Tables(spark, root).ordenes))
+
+
+def instruments_overdue(spark: SparkSession, root: str, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
+    """Instruments last calibrated more than a year before ``as_of``."""
+    t = Tables(spark, root)
+    return reports.instruments_overdue(
+        staging.current_orders(t.ordenes),
+        staging.current_customer_instruments(t.instrumentos_clientes), as_of)
+
+
+def approx_distinct_instruments_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    """Estimated distinct instruments sent per customer."""
+    t = Tables(spark, root)
+    return reports.approx_distinct_instruments_per_customer(
+        staging.current_orders(t.ordenes),
+        staging.current_customer_instruments(t.instrumentos_clientes))
+
+
+def top_models_by_calibrations(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty brand and model combinations with the most calibrated orders."""
+    t = Tables(spark, root)
+    return reports.top_models_by_calibrations(staging.current_orders(t.ordenes),
+                                              _instrument_dimension(t))
+
+
+def duplicate_instrument_groups(spark: SparkSession, root: str) -> DataFrame:
+    """Instruments registered more than once, grouped transitively."""
+    t = Tables(spark, root)
+    return reports.duplicate_instrument_groups(
+        staging.current_customer_instruments(t.instrumentos_clientes))
+
+
+# ---------------------------------------------------------------- snapshot log
+
+
+def snapshot_ingest(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_NOW,
+                    log_root: str | None = None) -> DataFrame:
+    """Load the five operational tables into the raw snapshot log; rows per table.
+
+    The source of each table is the newest load of its stored snapshots.
+    """
+    t = Tables(spark, root)
+    log_root = log_root or f"{new_run_dir(spark, 'raw')}/raw"
+    sources = {name: (lambda name=name: snapshots.latest_load(t[name])) for name in SNAPSHOT_TABLES}
+    return snapshots.snapshot_ingest(spark, sources, log_root, run_ts)
+
+
+def order_history_scd2(spark: SparkSession, root: str) -> DataFrame:
+    """Versions of each work order with validity intervals; stored."""
+    out = new_run_dir(spark, "history")
+    history = snapshots.order_history_scd2(Tables(spark, root).ordenes)
+    return publish_table(history, f"{out}/order_history")
+
+
+def _per_snapshot_table(t: Tables, build) -> DataFrame:
+    parts = [build(t[name], name) for name in SNAPSHOT_TABLES]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def source_deleted_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Ids missing from the newest load of each snapshot table."""
+    return _per_snapshot_table(Tables(spark, root), snapshots.source_deleted_rows)
+
+
+def duplicate_snapshot_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Ids loaded more than once within one load."""
+    return _per_snapshot_table(Tables(spark, root), snapshots.duplicate_snapshot_rows)
+
+
+def snapshot_load_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per table and load: rows, ids, new, dropped and changed ids."""
+    return _per_snapshot_table(Tables(spark, root), snapshots.snapshot_load_summary)
+
+
+def backdated_state_changes(spark: SparkSession, root: str) -> DataFrame:
+    """State changes that first appeared in a later load than their time allows."""
+    return snapshots.backdated_state_changes(Tables(spark, root).cambios_estados_ordenes)
+
+
+def source_freshness(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_NOW) -> DataFrame:
+    """Age and status of the newest order and state-change loads."""
+    t = Tables(spark, root)
+    return snapshots.source_freshness(
+        {"ordenes": t.ordenes, "cambios_estados_ordenes": t.cambios_estados_ordenes}, now)
+
+
+def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
+    """Dangling references between the current rows of the snapshot tables."""
+    t = Tables(spark, root)
+    orders = staging.current_orders(t.ordenes)
+    instruments = staging.current_customer_instruments(t.instrumentos_clientes)
+    models = staging.current_models(t.modelos)
+    brands = staging.current_brands(t.marcas)
+    changes = staging.current_state_changes(t.cambios_estados_ordenes)
+    checks = [
+        ("ordenes.id_instrumento_cliente", orders, "instrument_id", instruments, "instrument_id"),
+        ("instrumentos_clientes.id_modelo", instruments, "model_id", models, "model_id"),
+        ("modelos.id_marca", models, "brand_id", brands, "brand_id"),
+        ("cambios_estados_ordenes.id_orden", changes, "order_id", orders, "order_id"),
+    ]
+    parts = []
+    for name, child, ref, parent, key in checks:
+        refs = child.select(F.col(ref).alias("_ref")).where(F.col("_ref").isNotNull())
+        hit = parent.select(F.col(key).alias("_ref"), F.lit(True).alias("_hit")).distinct()
+        parts.append(refs.join(hit, "_ref", "left").agg(
+            F.count(F.lit(1)).alias("references"),
+            F.count_if(F.col("_hit").isNull()).alias("orphans"))
+            .select(F.lit(name).alias("reference"), "references", "orphans"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+# ---------------------------------------------------------------- data tests
+
+
+def order_id_not_null_check(spark: SparkSession, root: str) -> DataFrame:
+    """Raw order rows with a missing id."""
+    return quality.check_not_null(Tables(spark, root).ordenes, "id")
+
+
+def order_id_unique_check(spark: SparkSession, root: str) -> DataFrame:
+    """Order ids repeated within one load."""
+    return quality.check_unique(Tables(spark, root).ordenes, ["id", "_ingested_at"])
+
+
+# ---------------------------------------------------------------- files
+
+
+def pdf_file_catalog(spark: SparkSession, root: str) -> DataFrame:
+    """Remote certificate PDFs with their modification time."""
+    return files.pdf_file_catalog(Tables(spark, root).listado_archivos)
+
+
+def rejected_remote_files(spark: SparkSession, root: str) -> DataFrame:
+    """Remote files skipped because they are not PDFs."""
+    return files.rejected_remote_files(Tables(spark, root).listado_archivos)
+
+
+def certificate_file_sync(spark: SparkSession, root: str) -> DataFrame:
+    """Files to copy from the server, and stored files still lacking text."""
+    t = Tables(spark, root)
+    return files.certificate_file_sync(t.listado_archivos, t.textos_certificados)
+
+
+def text_table_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """Staged files without text, duplicated texts, texts without a staged file."""
+    t = Tables(spark, root)
+    return files.text_table_reconciliation(t.listado_archivos, t.textos_certificados)
+
+
+def unreadable_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Files whose text is empty or a read error."""
+    return files.unreadable_documents(Tables(spark, root).textos_certificados)
+
+
+def truncated_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Texts longer than the prompt cap."""
+    return files.truncated_documents(Tables(spark, root).textos_certificados)

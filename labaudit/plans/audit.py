@@ -74,12 +74,16 @@ def _bound(limits: DataFrame, magnitude: str, column: str, version: str) -> Colu
 
 def audit_certificates(accepted: DataFrame, orders: DataFrame, dimension: DataFrame,
                        milestones: DataFrame, limits: DataFrame, bands: DataFrame,
-                       version: str = PROCEDURE_VERSION) -> DataFrame:
+                       version: str = PROCEDURE_VERSION,
+                       carry: Sequence[str] = ()) -> DataFrame:
     """One row per accepted certificate with the eight audit flags.
 
     Inputs: accepted parsed certificates, current orders, the instrument
     dimension, order milestones, the ambient limits and the uncertainty bands.
     Certificates whose order does not exist are kept (their order checks fail).
+    ``carry`` appends inputs of the checks to the output (``calibration_date``,
+    ``calibrated_at``, ``instrument_id``, ``document_serial``,
+    ``database_serial``), so reports need not join the certificates again.
     """
     certs = accepted.select(
         "pdf_filename", "order_id", F.col("serial_number").alias("document_serial"),
@@ -120,6 +124,7 @@ def audit_certificates(accepted: DataFrame, orders: DataFrame, dimension: DataFr
              .alias("is_temp_uncertainty_valid"),
         rules.is_uncertainty_valid("humidity_uncertainty_pct", "min_hum_u")
              .alias("is_hum_uncertainty_valid"),
+        *carry,
     )
 
 
