@@ -30,7 +30,11 @@ from labaudit.plans import (
 from labaudit.plans import milestones as milestones_plan
 from labaudit.session import new_run_dir
 from labaudit.sources.sinks import publish_table
-from labaudit.sources.tables import SNAPSHOT_TABLES, Tables
+from labaudit.sources import documents
+from labaudit.sources.tables import SNAPSHOT_TABLES, Tables, stream_table
+from labaudit.streaming import documents as streaming_documents
+from labaudit.streaming import ledger as streaming_ledger
+from labaudit.streaming import milestones as streaming_milestones
 
 
 # ---------------------------------------------------------------- staging
@@ -566,3 +570,98 @@ def unreadable_documents(spark: SparkSession, root: str) -> DataFrame:
 def truncated_documents(spark: SparkSession, root: str) -> DataFrame:
     """Texts longer than the prompt cap."""
     return files.truncated_documents(Tables(spark, root).textos_certificados)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_new_documents(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                         run_dir: str | None = None) -> DataFrame:
+    """Process each remote certificate PDF of the streamed file listing once."""
+    out = run_dir or new_run_dir(spark, "new_documents")
+    listing = stream_table(spark, root, "listado_archivos", max_files_per_trigger)
+    return streaming_documents.stream_new_documents(
+        listing, f"{out}/new_files", f"{out}/_checkpoint")
+
+
+def stream_inference_ledger(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
+                            run_dir: str | None = None) -> DataFrame:
+    """Stream stored production answers into the ledger, earliest answer per file."""
+    out = run_dir or new_run_dir(spark, "stream_ledger")
+    t = Tables(spark, root)
+    answers = stream_table(spark, root, "respuestas_llm", max_files_per_trigger)
+    return streaming_ledger.stream_inference_ledger(
+        answers, t.textos_certificados, f"{out}/ledger", f"{out}/_checkpoint")
+
+
+def streaming_order_milestones(spark: SparkSession, root: str,
+                               max_files_per_trigger: int | None = None,
+                               run_dir: str | None = None) -> DataFrame:
+    """Keep order milestones current as state-change snapshot rows stream in."""
+    out = run_dir or new_run_dir(spark, "stream_milestones")
+    changes = stream_table(spark, root, "cambios_estados_ordenes", max_files_per_trigger)
+    return streaming_milestones.streaming_order_milestones(
+        changes, f"{out}/change_log", f"{out}/milestones", f"{out}/_checkpoint")
+
+
+# ---------------------------------------------------------------- documents
+
+
+def document_text_extraction(spark: SparkSession, store: str, text_table: str,
+                             reader: documents.PageReader = documents.pypdf_pages) -> DataFrame:
+    """Extract the text of every stored certificate file lacking one into the text table.
+
+    ``store`` is the folder of stored PDFs, ``text_table`` the text table's
+    location. Returns the rows this run appended.
+    """
+    return documents.text_table_append(spark, store, text_table, reader)
+
+
+# ---------------------------------------------------------------- nightly run
+
+
+def nightly_transform_run(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
+                          run_dir: str | None = None) -> DataFrame:
+    """The daily entry point: load snapshots, then rebuild every model in dependency order.
+
+    The raw snapshot log is the tables under ``root`` plus this run's load.
+    Stops before the transformations unless all five loads succeed. Stored
+    tables: milestones, the ledger (one capped increment), the audit and the
+    accuracy facts. Returns one row per step with its row count and location.
+    """
+    out = run_dir or new_run_dir(spark, "nightly")
+    t = Tables(spark, root)
+    loads = snapshot_ingest(spark, root, run_ts, log_root=f"{out}/raw")
+    failed = loads.where(F.col("status") != snapshots.STATUS_LOADED).count()
+    steps = [("snapshot_ingest", int(loads.agg(F.sum("rows")).first()[0] or 0), f"{out}/raw")]
+    if failed:
+        raise RuntimeError(f"{failed} snapshot load(s) did not succeed; transformations skipped")
+
+    def raw(name: str) -> DataFrame:
+        return t[name].unionByName(spark.read.parquet(f"{out}/raw/{name}"))
+
+    orders = staging.current_orders(raw("ordenes"))
+    dim = staging.instrument_dimension(
+        staging.current_customer_instruments(raw("instrumentos_clientes")),
+        staging.current_models(raw("modelos")), staging.current_brands(raw("marcas")))
+    ms = publish_table(
+        milestones_plan.order_milestones(staging.current_state_changes(raw("cambios_estados_ordenes"))),
+        f"{out}/int_orders_pivoted")
+    steps.append(("order_milestones", ms.count(), f"{out}/int_orders_pivoted"))
+
+    ledger_path = f"{out}/stg_pdf__extracted"
+    added = extraction.run_increment(
+        spark, extraction.text_catalog(t.textos_certificados), ledger_path,
+        _production_backend(t), run_ts, extraction.DEFAULT_BATCH_SIZE, texts=t.textos_certificados)
+    steps.append(("inference_ledger_increment", added.count(), ledger_path))
+
+    parsed = parsing.parse_triage(extraction.read_ledger(spark, ledger_path))
+    accepted = parsing.accepted_records(parsed)
+    fct_audit = publish_table(
+        audit.audit_certificates(accepted, orders, dim, ms, t.limites_ambientales, t.bandas_incertidumbre),
+        f"{out}/fct_audit")
+    steps.append(("audit_certificates", fct_audit.count(), f"{out}/fct_audit"))
+    fct_accuracy = publish_table(evaluation.extraction_accuracy(t.etiquetas_oro, accepted),
+                                 f"{out}/fct_ai_accuracy")
+    steps.append(("extraction_accuracy", fct_accuracy.count(), f"{out}/fct_ai_accuracy"))
+    return spark.createDataFrame(steps, "step string, rows bigint, location string")

@@ -54,3 +54,17 @@ class Tables:
         if name in ALL_TABLES:
             return self[name]
         raise AttributeError(name)
+
+
+def stream_table(spark: SparkSession, root: str, name: str,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """Read one table of ``root`` as a stream of arriving Parquet files.
+
+    The table's schema is taken from its current files; new files whose name
+    matches the table's are picked up as they arrive.
+    """
+    schema = read_table(spark, root, name).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}.parquet")
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(root.rstrip("/"))
