@@ -23,6 +23,16 @@ from labaudit.streaming.common import BATCH_COLUMN, write_batch
 TOMBSTONE = "_deleted"
 
 
+def _semi(df: DataFrame, orders: DataFrame) -> DataFrame:
+    keys = orders.select(F.col("order_id").alias("_o"))
+    return df.join(keys, df["order_id"].eqNullSafe(keys["_o"]), "left_semi")
+
+
+def _anti(df: DataFrame, orders: DataFrame) -> DataFrame:
+    keys = orders.select(F.col("order_id").alias("_o"))
+    return df.join(keys, df["order_id"].eqNullSafe(keys["_o"]), "left_anti")
+
+
 def _batch_parts(spark, path: str, upto: int) -> DataFrame:
     return spark.read.parquet(path).where(F.col(BATCH_COLUMN) <= F.lit(upto))
 
@@ -47,13 +57,12 @@ def streaming_order_milestones(changes_stream: DataFrame, change_log: str, table
         affected = (log.join(touched_ids, "id", "left_semi")
                     .select(as_text("id_orden").alias("order_id")).distinct())
         # Every change that ever belonged to an affected order, then its newest row.
-        related_ids = (log.select("id", as_text("id_orden").alias("order_id"))
-                       .join(affected, "order_id", "left_semi").select("id").distinct())
-        current = current_state_changes(log.join(related_ids, "id", "left_semi"))
-        current = current.join(affected, "order_id", "left_semi")
+        # A missing order id is a group of its own, so order ids match NULL-safely.
+        related_ids = (_semi(log.select("id", as_text("id_orden").alias("order_id")), affected)
+                       .select("id").distinct())
+        current = _semi(current_state_changes(log.join(related_ids, "id", "left_semi")), affected)
         fresh = order_milestones(current).withColumn(TOMBSTONE, F.lit(False))
-        gone = (affected.join(fresh.select("order_id"), "order_id", "left_anti")
-                .select("order_id"))
+        gone = _anti(affected, fresh.select("order_id"))
         tombstones = gone.select(
             *[F.col("order_id") if c == "order_id" else F.lit(None).cast(fresh.schema[c].dataType).alias(c)
               for c in MILESTONE_COLUMNS],

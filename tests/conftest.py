@@ -34,12 +34,31 @@ def sf001() -> str:
     return scale_dir("sf0.01")
 
 
-@pytest.fixture(scope="session")
-def duck_sf001(sf001):
+def duck_views(folder: str):
+    """A DuckDB connection with one view per table of ``folder``."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for name in ALL_TABLES:
-        path = os.path.join(sf001, f"{name}.parquet")
+        path = os.path.join(folder, f"{name}.parquet")
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+@pytest.fixture(scope="session")
+def duck_sf001(sf001):
+    con = duck_views(sf001)
+    yield con
+    con.close()
+
+
+@pytest.fixture(scope="session")
+def odd() -> str:
+    """Small copies of the tables with NULLs, repeated rows and repeated keys."""
+    return os.path.join(DATA_ROOT, "odd")
+
+
+@pytest.fixture(scope="session")
+def duck_odd(odd):
+    con = duck_views(odd)
     yield con
     con.close()
