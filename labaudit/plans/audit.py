@@ -68,8 +68,19 @@ def resolve_limits(limits: DataFrame, version: str = PROCEDURE_VERSION,
         f"stack({len(magnitudes)}, {stack}) AS (magnitude, lower_limit, upper_limit)"))
 
 
-def _bound(limits: DataFrame, magnitude: str, column: str, version: str) -> Column:
-    return limit_bounds(limits, magnitude, version).select(column).scalar()
+def limit_row(limits: DataFrame, version: str = PROCEDURE_VERSION) -> Column:
+    """Temperature and humidity bounds of a version as one struct-valued scalar subquery.
+
+    The subquery is a global aggregate, so it always yields exactly one row,
+    and Spark evaluates it once for the whole query.
+    """
+    aggs = []
+    for m, prefix in ((TEMPERATURE, "t"), (HUMIDITY, "h")):
+        hit = F.col("magnitude") == F.lit(m)
+        aggs += [F.max(F.when(hit, F.col("lower_limit"))).alias(f"{prefix}_lo"),
+                 F.max(F.when(hit, F.col("upper_limit"))).alias(f"{prefix}_hi")]
+    row = limits.where(F.col("procedure_version") == F.lit(version)).agg(*aggs)
+    return row.select(F.struct("t_lo", "t_hi", "h_lo", "h_hi").alias("bounds")).scalar()
 
 
 def audit_certificates(accepted: DataFrame, orders: DataFrame, dimension: DataFrame,
@@ -100,10 +111,8 @@ def audit_certificates(accepted: DataFrame, orders: DataFrame, dimension: DataFr
     floors = bands.select("valid_from", "valid_to", "min_temp_u", "min_hum_u")
     enriched = validity_join(enriched, floors, "calibration_date")
 
-    t_lo = _bound(limits, TEMPERATURE, "lower_limit", version)
-    t_hi = _bound(limits, TEMPERATURE, "upper_limit", version)
-    h_lo = _bound(limits, HUMIDITY, "lower_limit", version)
-    h_hi = _bound(limits, HUMIDITY, "upper_limit", version)
+    bounds = limit_row(limits, version)
+    t_lo, t_hi, h_lo, h_hi = (bounds[k] for k in ("t_lo", "t_hi", "h_lo", "h_hi"))
 
     return enriched.select(
         "order_id",

@@ -26,7 +26,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -74,12 +74,17 @@ def earliest_answers(answers: DataFrame, model: str | None = PRODUCTION_MODEL) -
     """Per file (and model), the answer with the earliest ``_processed_at``.
 
     ``model=None`` keeps every model, one row per ``(pdf_filename, modelo)``.
+    For one model the grouping key is the file name alone, so the result is
+    partitioned like the text catalog and joins it without another shuffle.
     Rows equal in file, model and time are copies, so ties do not matter.
     """
-    df = answers if model is None else answers.where(F.col("modelo") == F.lit(model))
-    return (df.groupBy("pdf_filename", "modelo")
-              .agg(F.min_by("llm_raw_response", "_processed_at").alias("llm_raw_response"),
-                   F.min("_processed_at").alias("answered_at")))
+    picks = [F.min_by("llm_raw_response", "_processed_at").alias("llm_raw_response"),
+             F.min("_processed_at").alias("answered_at")]
+    if model is None:
+        return answers.groupBy("pdf_filename", "modelo").agg(*picks)
+    return (answers.where(F.col("modelo") == F.lit(model))
+            .groupBy("pdf_filename").agg(*picks)
+            .withColumn("modelo", F.lit(model)))
 
 
 # ---------------------------------------------------------------- backends
@@ -94,7 +99,8 @@ class ModelBackend:
         """Restrict candidate names to those the backend can answer."""
         return names
 
-    def complete(self, batch: DataFrame) -> DataFrame:
+    def complete(self, batch: DataFrame, capped: bool = False) -> DataFrame:
+        """Answers for the batch; ``capped`` says the batch is a small capped selection."""
         raise NotImplementedError
 
 
@@ -112,11 +118,13 @@ class StoredAnswers(ModelBackend):
     def answerable(self, names: DataFrame) -> DataFrame:
         return names.join(self._model_answers().select("pdf_filename"), "pdf_filename", "left_semi")
 
-    def complete(self, batch: DataFrame) -> DataFrame:
-        # Narrow the stored answers to the batch before picking the earliest
-        # answer per file, so a capped run touches only its own names.
-        mine = self._model_answers().join(batch.select("pdf_filename"), "pdf_filename", "left_semi")
-        return earliest_answers(mine, None).select("pdf_filename", "llm_raw_response")
+    def complete(self, batch: DataFrame, capped: bool = False) -> DataFrame:
+        answers = self._model_answers()
+        if capped:
+            # A capped run narrows the stored answers to its own names before
+            # picking the earliest answer per file.
+            answers = answers.join(batch.select("pdf_filename"), "pdf_filename", "left_semi")
+        return earliest_answers(answers, self.model).select("pdf_filename", "llm_raw_response")
 
 
 # Labelled lines of the laboratory's certificate layout, read by the pattern
@@ -146,7 +154,7 @@ class PatternExtractor(ModelBackend):
     patterns: dict | None = None
     needs_prompt = False
 
-    def complete(self, batch: DataFrame) -> DataFrame:
+    def complete(self, batch: DataFrame, capped: bool = False) -> DataFrame:
         patterns = self.patterns or CERTIFICATE_LINE_PATTERNS
         full = (self.texts.select("pdf_filename", "raw_text")
                 .join(batch.select("pdf_filename"), "pdf_filename", "left_semi")
@@ -171,7 +179,7 @@ class HostedModel(ModelBackend):
     client_factory: Callable[[], object]
     concurrency: int = 8
 
-    def complete(self, batch: DataFrame) -> DataFrame:
+    def complete(self, batch: DataFrame, capped: bool = False) -> DataFrame:
         factory = self.client_factory
 
         def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -203,7 +211,8 @@ def pending_names(catalog: DataFrame, ledger: DataFrame, backend: ModelBackend)
 
 
 def ledger_rows(batch: DataFrame, backend: ModelBackend, run_ts: dt.datetime,
-                texts: DataFrame | None = None, cap: int = text.PROMPT_TEXT_CAP) -> DataFrame:
+                texts: DataFrame | None = None, cap: int = text.PROMPT_TEXT_CAP,
+                capped: bool = False) -> DataFrame:
     """Send a batch of catalog rows to the backend and shape the ledger rows."""
     if backend.needs_prompt:
         if texts is None:
@@ -212,7 +221,7 @@ def ledger_rows(batch: DataFrame, backend: ModelBackend, run_ts: dt.datetime,
                    .select("pdf_filename", text.build_prompt("raw_text", cap).alias("prompt"))
                    .dropDuplicates(["pdf_filename"]))
         batch = batch.join(prompts, "pdf_filename", "inner")
-    answers = backend.complete(batch)
+    answers = backend.complete(batch, capped)
     return (batch.select("pdf_filename", "file_date", "is_truncated")
             .join(answers, "pdf_filename", "inner")
             .select("pdf_filename",
@@ -245,7 +254,7 @@ def run_increment(spark: SparkSession, catalog: DataFrame, ledger_path: str,
     """
     pending = pending_names(catalog, read_ledger(spark, ledger_path), backend)
     batch = pending if n is None else first_n_by(pending, "pdf_filename", n)
-    rows = ledger_rows(batch, backend, run_ts, texts, cap)
+    rows = ledger_rows(batch, backend, run_ts, texts, cap, capped=n is not None)
     run_path = f"{ledger_path.rstrip('/')}/{RUN_COLUMN}={run_id or uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(run_path)
     return spark.read.schema(LEDGER_SCHEMA).parquet(run_path)
@@ -253,20 +262,20 @@ def run_increment(spark: SparkSession, catalog: DataFrame, ledger_path: str,
 
 def ledger_in_plan(texts: DataFrame, backend: ModelBackend, run_ts: dt.datetime,
                    cap: int = text.PROMPT_TEXT_CAP) -> DataFrame:
-    """The ledger a backfill from an empty ledger would hold, as a plan, without storing it."""
-    catalog = backend.answerable(text_catalog(texts, cap))
-    return ledger_rows(catalog, backend, run_ts, texts, cap)
+    """The ledger a backfill from an empty ledger would hold, as a plan, without storing it.
+
+    Files the backend cannot answer drop out of the inner join with its answers.
+    """
+    return ledger_rows(text_catalog(texts, cap), backend, run_ts, texts, cap)
 
 
-class _Prefiltered(ModelBackend):
-    """A backend whose candidates were already restricted to answerable names."""
+class _Preloaded(ModelBackend):
+    """Answers already attached to the candidate rows (column ``llm_raw_response``)."""
 
-    def __init__(self, inner: ModelBackend):
-        self.inner = inner
-        self.needs_prompt = inner.needs_prompt
+    needs_prompt = False
 
-    def complete(self, batch: DataFrame) -> DataFrame:
-        return self.inner.complete(batch)
+    def complete(self, batch: DataFrame, capped: bool = False) -> DataFrame:
+        return batch.select("pdf_filename", "llm_raw_response")
 
 
 def drain(spark: SparkSession, catalog: DataFrame, ledger_path: str, backend: ModelBackend,
@@ -275,21 +284,45 @@ def drain(spark: SparkSession, catalog: DataFrame, ledger_path: str, backend: Mo
     """Repeat the capped run until one adds nothing; one row per run: ``run, added, total``.
 
     Each run is its own distributed job against the persisted ledger, as the
-    daily schedule runs it. The answerable candidates are stored once first,
-    so each run plans against that stored table. Only the count of each run
-    reaches the driver.
+    daily schedule runs it: pending names are those not in the ledger (anti
+    join), and the batch is the ``n`` smallest. The candidates are stored once,
+    range-partitioned and sorted by name; stored answers are attached to them
+    in that single pass. Every pending name up to a batch's largest name is in
+    that batch, so the next run only reads names above it (a cursor that
+    Parquet statistics turn into skipped files), and a run costs the size of
+    its batch rather than of all documents. Counts are observed while
+    writing; only they reach the driver.
     """
     candidates_path = f"{ledger_path.rstrip('/')}.candidates"
-    backend.answerable(catalog).write.mode("overwrite").parquet(candidates_path)
+    candidates = backend.answerable(catalog)
+    runner = backend
+    if isinstance(backend, StoredAnswers):
+        candidates = candidates.join(backend.complete(candidates), "pdf_filename", "inner")
+        runner = _Preloaded()
+    (candidates.repartitionByRange("pdf_filename").sortWithinPartitions("pdf_filename")
+     .write.mode("overwrite").parquet(candidates_path))
     candidates = spark.read.parquet(candidates_path)
-    runner = _Prefiltered(backend)
+
     results = []
-    total = 0
+    total = read_ledger(spark, ledger_path).count()
+    cursor = None
     run = 0
     while True:
         run += 1
-        added = run_increment(spark, candidates, ledger_path, runner, run_ts, n,
-                              texts=texts, run_id=f"{run:06d}").count()
+        pool, ledger = candidates, read_ledger(spark, ledger_path).select("pdf_filename")
+        if cursor is not None:
+            pool = pool.where(F.col("pdf_filename") > F.lit(cursor))
+            ledger = ledger.where(F.col("pdf_filename") > F.lit(cursor))
+        pending = pool.join(ledger, "pdf_filename", "left_anti")
+        batch = first_n_by(pending, "pdf_filename", n)
+        rows = ledger_rows(batch, runner, run_ts, texts, capped=True)
+        seen = Observation(f"ledger_run_{run}")
+        observed = rows.observe(seen, F.count(F.lit(1)).alias("added"),
+                                F.max("pdf_filename").alias("last"))
+        observed.write.mode("errorifexists").parquet(
+            f"{ledger_path.rstrip('/')}/{RUN_COLUMN}={run:06d}-{uuid.uuid4().hex[:8]}")
+        added = int(seen.get["added"])
+        cursor = seen.get["last"] or cursor
         total += added
         results.append((run, added, total))
         if added == 0:
