@@ -2,8 +2,8 @@
 
 Each staging view keeps the newest snapshot row per source id, renames the
 Spanish source columns, turns keys into decimal text and times into typed
-values. Keys become text before deduplication so that the output is already
-partitioned by the key later joins use.
+values. For views joined on their own key later, the key becomes text before
+deduplication, so the output is already partitioned by the join key.
 """
 
 from __future__ import annotations
@@ -76,8 +76,16 @@ def current_orders(ordenes: DataFrame) -> DataFrame:
 
 
 def current_state_changes(cambios: DataFrame) -> DataFrame:
-    """Newest row per state change, typed, with the two notification flags."""
-    df = cambios.select(
+    """Newest row per state change, typed, with the two notification flags.
+
+    The state log is the largest table and no later join uses its own key, so
+    it is deduplicated on the raw numeric id (a cheaper shuffle and sort than
+    text) and typed afterwards.
+    """
+    newest = latest_per_key(
+        cambios.select("id", "id_orden", "id_estado", "id_usuario", "created_at", "motivo",
+                       "notificado", "notificado_cc", "_ingested_at"), "id")
+    return newest.select(
         as_text("id").alias("state_change_id"),
         as_text("id_orden").alias("order_id"),
         as_text("id_estado").alias("state_id"),
@@ -86,9 +94,7 @@ def current_state_changes(cambios: DataFrame) -> DataFrame:
         F.col("motivo").alias("change_reason"),
         int_flag("notificado").alias("is_pickup_notified"),
         int_flag("notificado_cc").alias("is_certificate_notified"),
-        "_ingested_at",
     )
-    return latest_per_key(df, "state_change_id").drop("_ingested_at")
 
 
 def instrument_dimension(instruments: DataFrame, models: DataFrame, brands: DataFrame,
