@@ -665,3 +665,20 @@ def nightly_transform_run(spark: SparkSession, root: str, run_ts: dt.datetime =
                                  f"{out}/fct_ai_accuracy")
     steps.append(("extraction_accuracy", fct_accuracy.count(), f"{out}/fct_ai_accuracy"))
     return spark.createDataFrame(steps, "step string, rows bigint, location string")
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def orders_without_state_log(spark: SparkSession, root: str) -> DataFrame:
+    """Current orders that have no state change at all."""
+    t = Tables(spark, root)
+    return reports.orders_without_state_log(
+        staging.current_orders(t.ordenes), staging.current_state_changes(t.cambios_estados_ordenes))
+
+
+def turnaround_by_brand(spark: SparkSession, root: str) -> DataFrame:
+    """Mean and worst certificate delay per instrument brand."""
+    t = Tables(spark, root)
+    return reports.turnaround_by_brand(_milestones(t), staging.current_orders(t.ordenes),
+                                       _instrument_dimension(t))

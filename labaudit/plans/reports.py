@@ -306,3 +306,23 @@ def duplicate_instrument_groups(instruments: DataFrame, checkpoint: bool = True)
             .select(F.col("node").cast("string").alias("instrument_id"),
                     F.col("component").cast("string").alias("group_id"),
                     "group_size"))
+
+
+def orders_without_state_log(orders: DataFrame, state_changes: DataFrame) -> DataFrame:
+    """Current orders with no row in the current state log (entered outside the workflow)."""
+    logged = state_changes.select("order_id").where(F.col("order_id").isNotNull()).distinct()
+    return (orders.join(logged, "order_id", "left_anti")
+            .select("order_id", "last_state_id", "created_at"))
+
+
+def turnaround_by_brand(milestones: DataFrame, orders: DataFrame, dimension: DataFrame) -> DataFrame:
+    """Per instrument brand: orders with a certificate delay, its mean and worst value in days."""
+    delays = milestones.where(F.col("days_certificate_delay").isNotNull()).select(
+        "order_id", "days_certificate_delay")
+    brands = (orders.select("order_id", "instrument_id")
+              .join(dimension.select("instrument_id", "instrument_brand"), "instrument_id", "left"))
+    return (delays.join(brands, "order_id", "left")
+            .groupBy("instrument_brand")
+            .agg(F.count(F.lit(1)).alias("orders"),
+                 F.avg("days_certificate_delay").alias("avg_days_certificate_delay"),
+                 F.max("days_certificate_delay").alias("max_days_certificate_delay")))
