@@ -39,6 +39,16 @@ def staged_names(listing: DataFrame) -> DataFrame:
             .select(F.col("ruta").alias("pdf_filename"), "modificado"))
 
 
+def new_files(remote: DataFrame, known: DataFrame) -> DataFrame:
+    """Remote files whose exact base name is not known yet (a changed known file is not new)."""
+    return remote.join(known.select("pdf_filename").distinct(), "pdf_filename", "left_anti")
+
+
+def select_landed(catalog: DataFrame, names: DataFrame) -> DataFrame:
+    """Catalog rows of the files landed by one run."""
+    return catalog.join(names.select("pdf_filename").distinct(), "pdf_filename", "left_semi")
+
+
 def certificate_file_sync(listing: DataFrame, texts: DataFrame) -> DataFrame:
     """Names to copy from the server and stored names still lacking text.
 

@@ -8,6 +8,8 @@ upstream computation, and a lost executor recomputes from those files.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -41,3 +43,25 @@ def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
     if path_exists(spark, path):
         return spark.read.schema(schema).parquet(path)
     return spark.createDataFrame([], schema)
+
+
+def publish_view(df: DataFrame, name: str) -> DataFrame:
+    """Expose a model to SQL under ``name`` without storing it."""
+    df.createOrReplaceTempView(name)
+    return df
+
+
+def incremental_by_key(new: DataFrame, target: str, key: str) -> DataFrame:
+    """Append the rows of ``new`` whose ``key`` the stored table lacks; create it on first use.
+
+    Stored rows are never updated (a left anti join, then an append into a
+    folder of its own, so a failed write leaves no partial rows). Returns the
+    rows appended.
+    """
+    spark = new.sparkSession
+    fresh = new
+    if path_exists(spark, target):
+        fresh = new.join(spark.read.parquet(target).select(key).distinct(), key, "left_anti")
+    part = f"{target.rstrip('/')}/increment={uuid.uuid4().hex}"
+    fresh.write.mode("errorifexists").parquet(part)
+    return spark.read.schema(new.schema).parquet(part)
