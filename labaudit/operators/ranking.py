@@ -11,7 +11,7 @@ a ``row_number`` window would require.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -39,3 +39,19 @@ def last_value_by(value: Column | str, time: Column | str, tie: Column | str,
         order = F.when(where, order)
         value = F.when(where, value)
     return F.max_by(value, order)
+
+
+def rank_both_ways(df: DataFrame, partition: list[str], time: str, tie: Column | str) -> DataFrame:
+    """Add ``rn_asc`` and ``rn_desc``: each row's rank by time within its partition, both ways.
+
+    NULL times sort last in both directions; ties go to the smaller ``tie`` in
+    ascending order and to the larger in descending order, matching
+    ``first_value_by`` and ``last_value_by``. Both windows share one
+    partitioning, so Spark shuffles once. For one value per group prefer the
+    aggregates above: a window sorts each group in a single task.
+    """
+    tie = _as_col(tie)
+    asc = Window.partitionBy(*partition).orderBy(F.col(time).asc_nulls_last(), tie.asc())
+    desc = Window.partitionBy(*partition).orderBy(F.col(time).desc_nulls_last(), tie.desc())
+    return (df.withColumn("rn_asc", F.row_number().over(asc))
+              .withColumn("rn_desc", F.row_number().over(desc)))

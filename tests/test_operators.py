@@ -12,7 +12,7 @@ from labaudit.operators.batching import first_n_by
 from labaudit.operators.components import connected_components
 from labaudit.operators.dedup import latest_per_key
 from labaudit.operators.ranges import validity_join
-from labaudit.operators.ranking import first_value_by, last_value_by
+from labaudit.operators.ranking import first_value_by, last_value_by, rank_both_ways
 from labaudit.operators.sequence import previous_in_sequence
 from labaudit.plans.reports import duplicate_instrument_groups
 
@@ -142,3 +142,16 @@ def test_previous_in_sequence_matches_lag(spark):
     w = Window.partitionBy("key").orderBy("t", F.col("oid").cast("bigint"))
     want = {r.oid: r.prev for r in df.select("oid", F.lag("t").over(w).alias("prev")).collect()}
     assert got == want
+
+
+def test_rank_both_ways_agrees_with_first_and_last(spark):
+    rng = random.Random(9)
+    rows = [(rng.choice("gh"), f"u{i}", rng.choice([None, T0, T0 + dt.timedelta(hours=1)]), i)
+            for i in range(40)]
+    df = spark.createDataFrame(rows, "g string, u string, t timestamp_ntz, i bigint")
+    ranked = rank_both_ways(df, ["g"], "t", "i")
+    firsts = {r.g: r.u for r in ranked.where("rn_asc = 1").collect()}
+    lasts = {r.g: r.u for r in ranked.where("rn_desc = 1").collect()}
+    agg = {r.g: (r.f, r.l) for r in df.groupBy("g").agg(
+        first_value_by("u", "t", "i").alias("f"), last_value_by("u", "t", "i").alias("l")).collect()}
+    assert {g: (firsts[g], lasts[g]) for g in firsts} == agg
