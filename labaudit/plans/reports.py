@@ -290,7 +290,7 @@ def duplicate_instrument_groups(instruments: DataFrame, checkpoint: bool = True)
     connected components; ``group_id`` is the smallest instrument id.
     """
     ids = instruments.select(F.col("instrument_id").cast("bigint").alias("node"),
-                             F.regexp_replace(F.lower("serial_number"), r"\s", "").alias("serial_key"),
+                             F.regexp_replace(F.lower("serial_number"), r"(?U)\s", "").alias("serial_key"),
                              F.col("internal_id").alias("internal_key"))
     stars = []
     for key, valid in (("serial_key", F.col("serial_key") != F.lit("")),
