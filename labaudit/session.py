@@ -9,7 +9,6 @@ picks a local folder itself when the setting is absent, as in unit tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -64,9 +63,9 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
-    """A fresh folder below the shared folder for one run of one job."""
-    base = shared_dir(spark)
-    path = f"{base}/labaudit-runs/{label}-{uuid.uuid4().hex[:12]}"
-    if "://" not in path or path.startswith("file:"):
-        os.makedirs(path.replace("file:", "", 1), exist_ok=True)
-    return path
+    """A fresh folder name below the shared folder for one run of one job.
+
+    Nothing is created here: Spark's writers and stream checkpoints create
+    the folders on whatever file system the shared folder is on.
+    """
+    return f"{shared_dir(spark)}/labaudit-runs/{label}-{uuid.uuid4().hex[:12]}"
