@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -23,10 +25,30 @@ def as_text(c: Column | str) -> Column:
     return c.cast("bigint").cast("string")
 
 
-def datetime_from_text(c: Column | str, fmt: str = DATETIME_TEXT_FORMAT) -> Column:
-    """Parse ``YYYY-MM-DD HH:MM:SS`` text into a zone-less timestamp; bad text gives NULL."""
+# Exactly "YYYY-MM-DD HH:MM:SS".
+DATETIME_TEXT_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
+
+
+def datetime_from_text(c: Column | str) -> Column:
+    """Parse ``YYYY-MM-DD HH:MM:SS`` text into a zone-less timestamp; other text gives NULL.
+
+    The value is read as a wall-clock time, independent of the session's zone;
+    impossible dates such as February 30 give NULL.
+    """
     c = F.col(c) if isinstance(c, str) else c
-    return F.try_to_timestamp(c, F.lit(fmt)).cast("timestamp_ntz")
+    return F.when(c.rlike(DATETIME_TEXT_PATTERN), c.try_cast("timestamp_ntz"))
+
+
+def wall_clock(value: dt.datetime) -> Column:
+    """A zone-less timestamp literal with the wall-clock fields of ``value``."""
+    return F.lit(value.strftime("%Y-%m-%d %H:%M:%S")).cast("timestamp_ntz")
+
+
+def instant(value: dt.datetime) -> Column:
+    """A timestamp literal for an instant; a value without a zone is taken as UTC."""
+    if value.tzinfo is None:
+        value = value.replace(tzinfo=dt.timezone.utc)
+    return F.lit(value.astimezone(dt.timezone.utc)).cast("timestamp")
 
 
 def decode_priority(code: Column | str, labels: dict[int, str] | None = None,

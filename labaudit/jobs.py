@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labaudit.functions import jsonfields, text
+from labaudit.functions.decode import instant
 from labaudit.operators.batching import first_n_by
 from labaudit.plans import (
     audit,
@@ -125,7 +126,7 @@ def pending_documents(spark: SparkSession, root: str,
     t = Tables(spark, root)
     ledger = (t.respuestas_llm
               .where((F.col("modelo") == F.lit(extraction.PRODUCTION_MODEL))
-                     & (F.col("_processed_at") < F.lit(cutoff).cast("timestamp")))
+                     & (F.col("_processed_at") < instant(cutoff)))
               .select("pdf_filename"))
     catalog = extraction.text_catalog(t.textos_certificados)
     return (catalog.join(ledger, "pdf_filename", "left_anti")

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labaudit.functions import jsonfields, text
+from labaudit.functions.decode import instant
 from labaudit.operators.batching import first_n_by
 from labaudit.sources.sinks import path_exists
 
@@ -229,7 +230,7 @@ def ledger_rows(batch: DataFrame, backend: ModelBackend, run_ts: dt.datetime,
                     "is_truncated",
                     jsonfields.clean_json("llm_raw_response").alias("clean_json"),
                     "llm_raw_response",
-                    F.lit(run_ts).cast("timestamp").alias("_processed_at")))
+                    instant(run_ts).alias("_processed_at")))
 
 
 def read_ledger(spark: SparkSession, ledger_path: str) -> DataFrame:

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labaudit.functions.decode import wall_clock
 from labaudit.functions.durations import days_between
 from labaudit.operators.components import connected_components
 from labaudit.operators.sequence import previous_in_sequence
@@ -236,7 +237,7 @@ def instrument_calibration_intervals(orders: DataFrame) -> DataFrame:
 def instruments_overdue(orders: DataFrame, instruments: DataFrame, as_of: dt.datetime,
                         max_age_days: int = 365) -> DataFrame:
     """Instruments whose latest calibration is older than ``max_age_days`` on ``as_of``."""
-    as_of_col = F.lit(as_of).cast("timestamp_ntz")
+    as_of_col = wall_clock(as_of)
     last = (orders.where(F.col("instrument_id").isNotNull())
             .groupBy("instrument_id").agg(F.max("calibrated_at").alias("last_calibrated_at")))
     limit = as_of_col - F.make_interval(days=F.lit(max_age_days))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labaudit.functions.decode import DATETIME_TEXT_FORMAT, datetime_from_text
+from labaudit.functions.decode import DATETIME_TEXT_FORMAT, datetime_from_text, wall_clock
 
 STAMP = "_ingested_at"
 
@@ -44,7 +44,7 @@ def ingest_normalize(df: DataFrame, run_ts: dt.datetime, upper_case: bool = Fals
         name = f.name.upper() if upper_case else f.name
         cols.append(c.alias(name))
     stamp = STAMP.upper() if upper_case else STAMP
-    return df.select(*cols, F.lit(run_ts).cast("timestamp_ntz").alias(stamp))
+    return df.select(*cols, wall_clock(run_ts).alias(stamp))
 
 
 def snapshot_append(source: DataFrame, target: str, run_ts: dt.datetime) -> tuple[str, int]:
@@ -245,7 +245,7 @@ def source_freshness(loads: dict[str, DataFrame], now: dt.datetime,
                      warn_hours: float = 48.0, error_hours: float = 72.0) -> DataFrame:
     """Age of each table's newest load against ``now``: pass, warn or error."""
     parts = []
-    now_col = F.lit(now).cast("timestamp_ntz")
+    now_col = wall_clock(now)
     for name, df in loads.items():
         parts.append(df.agg(F.max(STAMP).alias("max_loaded_at"))
                      .select(F.lit(name).alias("table"), "max_loaded_at"))
