@@ -158,29 +158,29 @@ def order_history_scd2(ordenes: DataFrame, key: str = "id") -> DataFrame:
 
 
 def snapshot_load_summary(df: DataFrame, table: str, key: str = "id") -> DataFrame:
-    """Per load: rows, ids, and ids new, dropped or changed since the previous load."""
+    """Per load: rows, ids, and ids new, dropped or changed since the previous load.
+
+    Per-id flags come from one window over the id's loads (new: absent from
+    the previous load; changed: present there with other values). Ids that
+    continue from the previous load are the ids that are not new, so dropped
+    ids are the previous load's ids minus those; that last step runs over one
+    row per load.
+    """
     rows = _rows_per_load(df, key)
-    last_no = _loads(df).agg(F.max("load_no")).scalar()
     w = Window.partitionBy(key).orderBy("load_no")
-    prev_no, prev_vals, next_no = (F.lag("load_no").over(w), F.lag("_vals").over(w),
-                                   F.lead("load_no").over(w))
+    prev_no, prev_vals = F.lag("load_no").over(w), F.lag("_vals").over(w)
     flagged = rows.select(
         "load_no", "_copies",
         (prev_no.isNull() | (prev_no != F.col("load_no") - 1)).alias("_is_new"),
-        ((prev_no == F.col("load_no") - 1) & ~prev_vals.eqNullSafe(F.col("_vals"))).alias("_changed"),
-        ((F.col("load_no") < last_no)
-         & (next_no.isNull() | (next_no != F.col("load_no") + 1))).alias("_dropped_next"))
+        ((prev_no == F.col("load_no") - 1) & ~prev_vals.eqNullSafe(F.col("_vals"))).alias("_changed"))
     per_load = flagged.groupBy("load_no").agg(
-        F.sum("_copies").alias("rows"), F.count(F.lit(1)).alias("ids"),
+        F.sum("_copies").cast("bigint").alias("rows"), F.count(F.lit(1)).alias("ids"),
         F.count_if("_is_new").alias("new_ids"), F.count_if("_changed").alias("changed_ids"))
-    dropped = (flagged.where("_dropped_next").groupBy((F.col("load_no") + 1).alias("load_no"))
-               .agg(F.count(F.lit(1)).alias("dropped_ids")))
-    loads = _loads(df)
-    return (per_load.join(dropped, "load_no", "left").join(loads, "load_no")
-            .select(F.lit(table).alias("table"), F.col(STAMP).alias("loaded_at"),
-                    F.col("rows").cast("bigint").alias("rows"), "ids", "new_ids",
-                    F.coalesce("dropped_ids", F.lit(0)).cast("bigint").alias("dropped_ids"),
-                    F.col("changed_ids").cast("bigint").alias("changed_ids")))
+    in_order = Window.orderBy("load_no")
+    dropped = F.coalesce(F.lag("ids").over(in_order) - (F.col("ids") - F.col("new_ids")), F.lit(0))
+    return (per_load.join(_loads(df), "load_no")
+            .select(F.lit(table).alias("table"), F.col(STAMP).alias("loaded_at"), "rows", "ids",
+                    "new_ids", dropped.cast("bigint").alias("dropped_ids"), "changed_ids"))
 
 
 def source_deleted_rows(df: DataFrame, table: str, key: str = "id") -> DataFrame:
