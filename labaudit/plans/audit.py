@@ -41,18 +41,6 @@ AUDIT_FLAGS = [
 AUDIT_COLUMNS = ["order_id", "pdf_filename", "instrument_brand", "instrument_model", *AUDIT_FLAGS]
 
 
-def limit_bounds(limits: DataFrame, magnitude: str, version: str = PROCEDURE_VERSION) -> DataFrame:
-    """One row: the largest lower and largest upper limit of a magnitude and version.
-
-    Names compare exactly (case and spaces matter). A global aggregate always
-    returns one row, with NULL bounds when nothing matches.
-    """
-    return (limits.where((F.col("magnitude") == F.lit(magnitude))
-                         & (F.col("procedure_version") == F.lit(version)))
-                  .agg(F.max("lower_limit").alias("lower_limit"),
-                       F.max("upper_limit").alias("upper_limit")))
-
-
 def resolve_limits(limits: DataFrame, version: str = PROCEDURE_VERSION,
                    magnitudes: Sequence[str] = (TEMPERATURE, HUMIDITY)) -> DataFrame:
     """One row per magnitude with its resolved bounds; every magnitude is always returned."""

@@ -49,7 +49,6 @@ LEDGER_SCHEMA = T.StructType([
     T.StructField("llm_raw_response", T.StringType()),
     T.StructField("_processed_at", T.TimestampType()),
 ])
-LEDGER_COLUMNS = [f.name for f in LEDGER_SCHEMA.fields]
 
 # Run folders of the ledger are named "<RUN_COLUMN>=<run id>", so reading the
 # ledger root gives the run as a column and one run can be read alone.

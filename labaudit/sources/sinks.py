@@ -30,21 +30,6 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
-def append_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Append ``df`` to a stored table, creating it on the first write."""
-    writer = df.write.mode("append")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-
-
-def read_or_empty(spark: SparkSession, path: str, schema) -> DataFrame:
-    """The stored table at ``path``, or an empty one with ``schema`` if absent."""
-    if path_exists(spark, path):
-        return spark.read.schema(schema).parquet(path)
-    return spark.createDataFrame([], schema)
-
-
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)
