@@ -8,7 +8,6 @@ import os
 import random
 import tempfile
 
-
 from labaudit import jobs
 from labaudit.plans import audit, evaluation, reports, snapshots
 
