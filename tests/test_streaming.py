@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -63,3 +64,27 @@ def test_new_documents_restart_adds_nothing(spark, sf001):
     assert first.select("pdf_filename").distinct().count() == n
     whole = jobs.stream_new_documents(spark, sf001)
     assert spark_rows(whole) == spark_rows(first)
+
+
+def test_new_documents_extract_their_text(spark):
+    from labaudit.sources import documents
+    from labaudit.sources.tables import stream_table
+    from labaudit.streaming.documents import extract_new_texts, stream_new_documents
+
+    store = tempfile.mkdtemp(prefix="store-")
+    for name, text in (("a.pdf", "page one\fpage two"), ("B.PDF", "only")):
+        with open(f"{store}/{name}", "w") as out:  # made-up text-layer files for the test
+            out.write(text)
+    root = tempfile.mkdtemp(prefix="listing-")
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    spark.createDataFrame(
+        [("remoto", "/srv/a.pdf", 10, t0), ("remoto", "/srv/B.PDF", 4, t0), ("remoto", "/srv/c.txt", 1, t0)],
+        "origen string, ruta string, tamano_bytes bigint, modificado timestamp",
+    ).write.parquet(f"{root}/listado_archivos.parquet")
+    run = tempfile.mkdtemp(prefix="run-")
+    new = stream_new_documents(stream_table(spark, root, "listado_archivos"), f"{run}/new",
+                               f"{run}/ckpt", extract_new_texts(store, f"{run}/texts",
+                                                                documents.plain_text_pages))
+    assert sorted(r.pdf_filename for r in new.collect()) == ["B.PDF", "a.pdf"]
+    texts = {r.pdf_filename: r.raw_text for r in spark.read.parquet(f"{run}/texts").collect()}
+    assert texts == {"a.pdf": "page one\npage two\n", "B.PDF": "only\n"}
