@@ -290,8 +290,10 @@ def drain(spark: SparkSession, catalog: DataFrame, ledger_path: str, backend: Mo
     in that single pass. Every pending name up to a batch's largest name is in
     that batch, so the next run only reads names above it (a cursor that
     Parquet statistics turn into skipped files), and a run costs the size of
-    its batch rather than of all documents. Counts are observed while
-    writing; only they reach the driver.
+    its batch rather than of all documents. Names already in the ledger when
+    the drain starts are stored once the same way and skipped by an anti
+    join. The drain must be the ledger's only writer while it runs. Counts
+    are observed while writing; only they reach the driver.
     """
     candidates_path = f"{ledger_path.rstrip('/')}.candidates"
     candidates = backend.answerable(catalog)
@@ -303,17 +305,25 @@ def drain(spark: SparkSession, catalog: DataFrame, ledger_path: str, backend: Mo
      .write.mode("overwrite").parquet(candidates_path))
     candidates = spark.read.parquet(candidates_path)
 
+    # Names the ledger held before this drain, stored once; names this drain
+    # adds are never above the cursor, so runs need not list the growing ledger.
+    existing_path = f"{ledger_path.rstrip('/')}.existing"
+    (read_ledger(spark, ledger_path).select("pdf_filename")
+     .repartitionByRange("pdf_filename").sortWithinPartitions("pdf_filename")
+     .write.mode("overwrite").parquet(existing_path))
+    existing = spark.read.parquet(existing_path)
+
     results = []
-    total = read_ledger(spark, ledger_path).count()
+    total = existing.count()
     cursor = None
     run = 0
     while True:
         run += 1
-        pool, ledger = candidates, read_ledger(spark, ledger_path).select("pdf_filename")
+        pool, known = candidates, existing
         if cursor is not None:
             pool = pool.where(F.col("pdf_filename") > F.lit(cursor))
-            ledger = ledger.where(F.col("pdf_filename") > F.lit(cursor))
-        pending = pool.join(ledger, "pdf_filename", "left_anti")
+            known = known.where(F.col("pdf_filename") > F.lit(cursor))
+        pending = pool.join(known, "pdf_filename", "left_anti")
         batch = first_n_by(pending, "pdf_filename", n)
         rows = ledger_rows(batch, runner, run_ts, texts, capped=True)
         seen = Observation(f"ledger_run_{run}")

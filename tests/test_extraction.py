@@ -102,3 +102,17 @@ def test_pattern_backend_held_out_accuracy(spark, sf001):
     assert scores["serial"] >= 80.0
     assert scores["temperature"] >= 80.0
     assert scores["humidity"] <= labelled["humidity"]
+
+
+def test_drain_skips_names_already_in_the_ledger(spark):
+    texts, answers = _made_up_documents(spark, 130)
+    ledger = os.path.join(tempfile.mkdtemp(prefix="ledger-"), "ledger")
+    catalog = extraction.text_catalog(texts)
+    backend = extraction.StoredAnswers(answers)
+    # A ledger that already holds one late name and one early name.
+    early_and_late = catalog.where(F.col("pdf_filename").isin("cert_0003.pdf", "cert_0120.pdf"))
+    assert extraction.run_increment(spark, early_and_late, ledger, backend, RUN_TS, None).count() == 2
+    runs = [tuple(r) for r in extraction.drain(spark, catalog, ledger, backend, RUN_TS).orderBy("run").collect()]
+    assert runs == [(1, 100, 102), (2, 28, 130), (3, 0, 130)]
+    stored = extraction.read_ledger(spark, ledger)
+    assert stored.count() == stored.select("pdf_filename").distinct().count() == 130
