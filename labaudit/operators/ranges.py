@@ -17,13 +17,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Interval tables up to this many rows are broadcast to every task.
-BROADCAST_MAX_ROWS = 10000
-
+from labaudit.operators.broadcast import has_at_most
 
-def interval_rows_at_most(intervals: DataFrame, limit: int) -> bool:
-    """Whether the interval table has at most ``limit`` rows (reads at most ``limit + 1``)."""
-    return intervals.limit(limit + 1).count() <= limit
+# Interval tables up to this many rows are broadcast to every task (each row of
+# the other side is compared with every interval).
+BROADCAST_MAX_ROWS = 10000
 
 
 def validity_join(df: DataFrame, intervals: DataFrame, date_col: str,
@@ -34,7 +32,7 @@ def validity_join(df: DataFrame, intervals: DataFrame, date_col: str,
     iv = (intervals.withColumnRenamed(start, lo).withColumnRenamed(end, hi))
     payload = [c for c in iv.columns if c not in (lo, hi)]
     date = df[date_col]
-    if interval_rows_at_most(intervals, broadcast_max_rows):
+    if has_at_most(intervals, broadcast_max_rows):
         cond = date.between(iv[lo], iv[hi])
         joined = df.join(F.broadcast(iv), cond, "left")
         return joined.select(*[df[c] for c in df.columns], *[iv[c] for c in payload])

@@ -99,8 +99,9 @@ def audit_certificates(accepted: DataFrame, orders: DataFrame, dimension: DataFr
     floors = bands.select("valid_from", "valid_to", "min_temp_u", "min_hum_u")
     enriched = validity_join(enriched, floors, "calibration_date")
 
-    bounds = limit_row(limits, version)
-    t_lo, t_hi, h_lo, h_hi = (bounds[k] for k in ("t_lo", "t_hi", "h_lo", "h_hi"))
+    # The limits subquery is projected once and its fields read from that column.
+    enriched = enriched.withColumn("_limits", limit_row(limits, version))
+    t_lo, t_hi, h_lo, h_hi = (F.col("_limits")[k] for k in ("t_lo", "t_hi", "h_lo", "h_hi"))
 
     return enriched.select(
         "order_id",

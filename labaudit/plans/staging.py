@@ -18,6 +18,7 @@ from labaudit.functions.decode import (
     int_flag,
     yes_no_flag,
 )
+from labaudit.operators.broadcast import broadcast_if_small
 from labaudit.operators.dedup import latest_per_key
 
 # The laboratory's own customer id; its instruments are left out of the dimension.
@@ -103,13 +104,15 @@ def instrument_dimension(instruments: DataFrame, models: DataFrame, brands: Data
 
     Inputs are the current views. Instruments of ``excluded_customer`` and those
     with no customer are left out; unknown models or brands give NULL names.
-    Models and brands are reference lists that do not grow with the orders;
-    adaptive execution turns these joins into broadcasts once it has measured
-    them, and keeps a shuffle join if they ever grow large.
+    Models and brands are reference lists that do not grow with the orders:
+    after a bounded size check the named model list is broadcast, so the
+    instruments keep their partitioning by ``instrument_id`` for the joins that
+    follow. A model list above the bound is joined by a shuffle instead.
     """
     named_models = (models.select("model_id", "brand_id", "instrument_model")
-                    .join(brands.select("brand_id", "instrument_brand"), "brand_id", "left"))
+                    .join(brands.select("brand_id", "instrument_brand"), "brand_id", "left")
+                    .select("model_id", "instrument_brand", "instrument_model"))
     return (instruments
             .where(F.col("customer_id") != F.lit(excluded_customer))
-            .join(named_models, "model_id", "left")
+            .join(broadcast_if_small(named_models), "model_id", "left")
             .select("instrument_id", "serial_number", "instrument_brand", "instrument_model"))
