@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from labaudit.functions import jsonfields, text
 from labaudit.functions.decode import instant
 from labaudit.operators.batching import first_n_by
+from labaudit.operators.broadcast import materialize_once
 from labaudit.plans import (
     audit,
     evaluation,
@@ -137,9 +138,12 @@ def inference_batch_selection(spark: SparkSession, root: str, n: int = extractio
                               cutoff: dt.datetime = DEFAULT_LEDGER_CUTOFF) -> DataFrame:
     """The pending names one capped run would send, first by code point."""
     t = Tables(spark, root)
-    pending = pending_documents(spark, root, cutoff).select("pdf_filename")
-    catalog = extraction.text_catalog(t.textos_certificados).join(pending, "pdf_filename", "left_semi")
-    batch = first_n_by(catalog, "pdf_filename", n)
+    ledger = (t.respuestas_llm
+              .where((F.col("modelo") == F.lit(extraction.PRODUCTION_MODEL))
+                     & (F.col("_processed_at") < instant(cutoff)))
+              .select("pdf_filename"))
+    pending = extraction.text_catalog(t.textos_certificados).join(ledger, "pdf_filename", "left_anti")
+    batch = first_n_by(pending, "pdf_filename", n)
     return batch.select(
         "pdf_filename",
         F.least(F.col("text_chars"), F.lit(text.PROMPT_TEXT_CAP)).cast("int").alias("prompt_chars"),
@@ -303,9 +307,14 @@ def compliance_rate_by_month(spark: SparkSession, root: str) -> DataFrame:
 def customer_compliance_scorecard(spark: SparkSession, root: str) -> DataFrame:
     """Per customer, audited and fully compliant certificates."""
     t = Tables(spark, root)
-    return reports.customer_compliance_scorecard(
-        _audit_with(t, "instrument_id"),
-        staging.current_customer_instruments(t.instrumentos_clientes))
+    # The instrument view feeds both the dimension and the owner lookup; build it once.
+    instruments = materialize_once(staging.current_customer_instruments(t.instrumentos_clientes))
+    audited = audit.audit_certificates(
+        _accepted(t), staging.current_orders(t.ordenes),
+        staging.instrument_dimension(instruments, staging.current_models(t.modelos),
+                                     staging.current_brands(t.marcas)),
+        _milestones(t), t.limites_ambientales, t.bandas_incertidumbre, carry=("instrument_id",))
+    return reports.customer_compliance_scorecard(audited, instruments)
 
 
 def serial_mismatch_report(spark: SparkSession, root: str) -> DataFrame:
@@ -500,9 +509,12 @@ def source_freshness(spark: SparkSession, root: str, now: dt.datetime = DEFAULT_
 def referential_integrity_report(spark: SparkSession, root: str) -> DataFrame:
     """Dangling references between the current rows of the snapshot tables."""
     t = Tables(spark, root)
-    orders = staging.current_orders(t.ordenes)
-    instruments = staging.current_customer_instruments(t.instrumentos_clientes)
-    models = staging.current_models(t.modelos)
+    # Orders, instruments and models are both referring and referred to; each
+    # current view is built once and read by both checks.
+    orders = materialize_once(staging.current_orders(t.ordenes).select("order_id", "instrument_id"))
+    instruments = materialize_once(staging.current_customer_instruments(t.instrumentos_clientes)
+                                   .select("instrument_id", "model_id"))
+    models = materialize_once(staging.current_models(t.modelos).select("model_id", "brand_id"))
     brands = staging.current_brands(t.marcas)
     changes = staging.current_state_changes(t.cambios_estados_ordenes)
     checks = [

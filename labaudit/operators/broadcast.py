@@ -1,4 +1,4 @@
-"""Broadcast a join side only after checking its size."""
+"""Size-checked broadcasts, and views materialized once for plans that reuse them."""
 
 from __future__ import annotations
 
@@ -21,3 +21,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Dat
     can still split on skew.
     """
     return F.broadcast(df) if has_at_most(df, max_rows) else df
+
+
+def materialize_once(df: DataFrame) -> DataFrame:
+    """Compute ``df`` now and keep it as a reliable checkpoint in the shared folder.
+
+    For a view that a plan consumes more than once with different columns,
+    where Spark would otherwise compute it twice. The checkpoint also cuts the
+    lineage, so a lost executor recomputes from the stored files.
+    """
+    from labaudit.session import shared_dir
+
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labaudit.functions.decode import DATETIME_TEXT_FORMAT, datetime_from_text, wall_clock
+from labaudit.operators.broadcast import materialize_once
 
 STAMP = "_ingested_at"
 
@@ -109,10 +110,13 @@ def _value_columns(df: DataFrame, key: str) -> list[str]:
 def _loads(df: DataFrame) -> DataFrame:
     """Distinct loads with their position ``load_no`` (0, 1, ...) in time order.
 
-    One row per daily load; numbering them is a single small window.
+    One row per daily load; numbering them is a single small window. The list
+    is computed once and checkpointed, so the plans that use it several times
+    (joins, scalar bounds) read the stamps of the log only once.
     """
-    return (df.select(STAMP).distinct()
-            .select(STAMP, (F.row_number().over(Window.orderBy(STAMP)) - 1).alias("load_no")))
+    return materialize_once(
+        df.select(STAMP).distinct()
+        .select(STAMP, (F.row_number().over(Window.orderBy(STAMP)) - 1).alias("load_no")))
 
 
 def _rows_per_load(df: DataFrame, key: str) -> DataFrame:
