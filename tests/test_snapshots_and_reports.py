@@ -165,3 +165,17 @@ def test_distinct_instruments_error_bound(spark):
     assert set(got) == set(exact)
     for c, ids in exact.items():
         assert abs(got[c] - len(ids)) <= 0.05 * len(ids) + 1
+
+
+def test_limits_resolution_without_matching_rows(spark):
+    limits = spark.createDataFrame(
+        [(1, "temperature", 18.0, 27.0, "v00"), (1, "temperature", 17.5, 26.5, "v00"),
+         (1, "Temperature", 10.0, 40.0, "v00"), (2, "humidity ", 0.0, 100.0, "v00")],
+        "magnitude_id int, magnitude string, lower_limit double, upper_limit double, "
+        "procedure_version string")
+    got = {r.magnitude: (r.lower_limit, r.upper_limit) for r in audit.resolve_limits(limits).collect()}
+    # Largest lower and largest upper bound, each on its own; names compare exactly.
+    assert got == {"temperature": (18.0, 27.0), "humidity": (None, None)}
+    none = {r.magnitude: (r.lower_limit, r.upper_limit)
+            for r in audit.resolve_limits(limits, version="v09").collect()}
+    assert none == {"temperature": (None, None), "humidity": (None, None)}
