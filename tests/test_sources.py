@@ -83,3 +83,30 @@ def test_nightly_run(spark):
                            "audit_certificates", "extraction_accuracy"]
     assert steps["inference_ledger_increment"] <= 100
     assert steps["order_milestones"] > 0 and steps["audit_certificates"] > 0
+
+
+def test_sync_plan_edge_cases(spark):
+    from labaudit.plans import files
+
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    t1 = dt.datetime(2026, 1, 2, tzinfo=dt.timezone.utc)
+    # Made-up listing of a file server and a store.
+    listing = spark.createDataFrame([
+        ("remoto", "/srv/certs/new.pdf", 10, t1),
+        ("remoto", "/srv/certs/_tmp.pdf", 0, t1),          # zero bytes and "_": still a PDF
+        ("remoto", "/srv/certs/UP.PDF", 5, t1),
+        ("remoto", "/srv/certs/part.pdf.part", 5, t1),     # not a PDF
+        ("remoto", "/srv/certs/known.pdf", 7, t1),         # changed, but already staged
+        ("stage", "known.pdf", 7, t0),
+        ("stage", "lost.pdf", 3, t0),                      # staged, text never inserted
+    ], "origen string, ruta string, tamano_bytes bigint, modificado timestamp")
+    texts = spark.createDataFrame([("known.pdf", t0, "text")],
+                                  "pdf_filename string, file_date timestamp, raw_text string")
+    got = {r.pdf_filename: (r.modified_at, r.needs_copy, r.needs_text)
+           for r in files.certificate_file_sync(listing, texts).collect()}
+    # Collected timestamps are naive UTC wall-clock values in the test session.
+    n0, n1 = t0.replace(tzinfo=None), t1.replace(tzinfo=None)
+    assert got == {"new.pdf": (n1, True, True), "_tmp.pdf": (n1, True, True),
+                   "UP.PDF": (n1, True, True), "lost.pdf": (n0, False, True)}
+    rejected = [r.base_name for r in files.rejected_remote_files(listing).collect()]
+    assert rejected == ["part.pdf.part"]
