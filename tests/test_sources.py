@@ -110,3 +110,20 @@ def test_sync_plan_edge_cases(spark):
                    "UP.PDF": (n1, True, True), "lost.pdf": (n0, False, True)}
     rejected = [r.base_name for r in files.rejected_remote_files(listing).collect()]
     assert rejected == ["part.pdf.part"]
+
+
+def test_unreadable_and_truncated_texts(spark):
+    from labaudit.plans import files
+
+    t0 = dt.datetime(2026, 1, 1, tzinfo=dt.timezone.utc)
+    # Made-up stored texts, one of them inserted twice.
+    texts = spark.createDataFrame([
+        ("empty.pdf", t0, ""), ("spaces.pdf", t0, "   "),
+        ("bad.pdf", t0, "ERROR_PDF: EOF marker not found"), ("bad.pdf", t0, "ERROR_PDF: EOF marker not found"),
+        ("lower.pdf", t0, "error_pdf: not a marker"),
+        ("cap.pdf", t0, "x" * 10000), ("long.pdf", t0, "ñ" * 10001),
+    ], "pdf_filename string, file_date timestamp, raw_text string")
+    unreadable = {r.pdf_filename: (r.reason, r.message) for r in files.unreadable_documents(texts).collect()}
+    assert unreadable == {"empty.pdf": ("empty", None), "bad.pdf": ("read_error", "EOF marker not found")}
+    truncated = [tuple(r) for r in files.truncated_documents(texts).collect()]
+    assert truncated == [("long.pdf", 10001, 1)]
