@@ -27,6 +27,7 @@ PLAN_ONLY = [
     "backdated_state_changes", "source_freshness", "referential_integrity_report",
     "order_id_not_null_check", "order_id_unique_check", "pdf_file_catalog", "rejected_remote_files",
     "certificate_file_sync", "text_table_reconciliation", "unreadable_documents", "truncated_documents",
+    "orders_without_state_log", "turnaround_by_brand",
 ]
 
 
