@@ -1,16 +1,14 @@
 """Connected components of an edge list, with DataFrame joins and aggregates.
 
-Min-label propagation with pointer jumping: every node starts with the
-smallest id among itself and its neighbours; each round a node takes the
-smallest label among its neighbours, then the label of its label. Labels only
-decrease and converge to the smallest node id of each component, typically in
-a number of rounds logarithmic in the component diameter.
-
-Every round is a handful of shuffles over the edges and labels, with
-map-side combining on the ``min`` aggregates. The label table is checkpointed
-each round (reliable checkpoint in ``spark.checkpoint.dir``), so lineage does
-not grow with the number of rounds and a lost executor recomputes one round.
-Only the count of changed labels reaches the driver.
+Alternating star contraction: every step links neighbours of a node to the smallest of them, first
+the larger neighbours (large star), then the smaller ones (small star). Components stay connected
+throughout, each round merges stars, and the rounds needed grow with the logarithm of the number of
+nodes, also on a long chain. The loop ends when a round changes nothing, so no component is ever
+returned unfinished.
+
+Minima are combined before the shuffle, and each edge table is a reliable checkpoint in the
+session's shared folder: lineage does not grow and a lost executor recomputes one step. Only a
+count and a checksum of the edges reach the driver.
 """
 
 from __future__ import annotations
@@ -21,35 +19,39 @@ from pyspark.sql import functions as F
 from labaudit.session import shared_dir
 
 
-def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst",
-                         checkpoint: bool = True, max_rounds: int = 200) -> DataFrame:
-    """``(node, component)`` for every node of ``edges``; component = smallest node id."""
-    if checkpoint:
-        shared_dir(edges.sparkSession)
-    e = edges.select(F.col(src).alias("a"), F.col(dst).alias("b"))
-    both = e.unionByName(e.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    both = both.where(F.col("a") != F.col("b")).distinct()
-    if checkpoint:
-        both = both.checkpoint()
-
-    labels = (both.groupBy("a").agg(F.min("b").alias("m"))
-              .select(F.col("a").alias("node"), F.least("a", "m").alias("label")))
-    if checkpoint:
-        labels = labels.checkpoint()
-
-    for _ in range(max_rounds):
-        neighbour = (both.join(labels.select(F.col("node").alias("b"), F.col("label").alias("bl")), "b")
-                     .groupBy("a").agg(F.min("bl").alias("nl")))
-        stepped = (labels.join(neighbour.select(F.col("a").alias("node"), "nl"), "node", "left")
-                   .select("node", F.least("label", F.coalesce("nl", "label")).alias("label")))
-        parent = stepped.select(F.col("node").alias("label"), F.col("label").alias("grand"))
-        jumped = (stepped.join(parent, "label", "left")
-                  .select("node", F.least("label", F.coalesce("grand", "label")).alias("label")))
-        if checkpoint:
-            jumped = jumped.checkpoint()
-        changed = (jumped.join(labels.select("node", F.col("label").alias("old")), "node")
-                   .where(F.col("label") != F.col("old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Link every larger neighbour of a node to the smallest node around it."""
+    both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+    least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+    return (both.join(least, "a").where("b > a")
+            .select(F.col("b").alias("a"), F.col("m").alias("b")).distinct())
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Link a node and its smaller neighbours to the smallest of them; ``a`` is the larger end."""
+    least = edges.groupBy("a").agg(F.min("b").alias("m"))
+    moved = edges.join(least, "a").where("b > m").select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return moved.unionByName(least.select("a", F.col("m").alias("b"))).distinct()
+
+
+def connected_components(edges: DataFrame, src: str = "src", dst: str = "dst") -> DataFrame:
+    """``(node, component)`` for every node of ``edges``; component = smallest node id.
+
+    Edges with a null end are ignored; a node that is only linked to itself is its own component.
+    """
+    shared_dir(edges.sparkSession)
+    raw = edges.select(F.col(src).alias("x"), F.col(dst).alias("y")).where("x is not null and y is not null")
+    loops = raw.where("x = y").select(F.col("x").alias("node")).distinct()
+    current = (raw.where("x != y").select(F.greatest("x", "y").alias("a"), F.least("x", "y").alias("b"))
+               .distinct().checkpoint())
+    state = None
+    while True:
+        now = current.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+        if now == state or now[0] == 0:
             break
-    return labels.select("node", F.col("label").alias("component"))
+        state = now
+        current = _small_star(_large_star(current)).checkpoint()
+    linked = (current.select(F.col("a").alias("node"), F.col("b").alias("component"))
+              .unionByName(current.select(F.col("b").alias("node"), F.col("b").alias("component"))).distinct())
+    alone = loops.join(linked, "node", "left_anti").select("node", F.col("node").alias("component"))
+    return linked.unionByName(alone)

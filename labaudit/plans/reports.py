@@ -280,7 +280,7 @@ def top_models_by_calibrations(orders: DataFrame, dimension: DataFrame, k: int =
                       "instrument_brand", "instrument_model", "orders")
 
 
-def duplicate_instrument_groups(instruments: DataFrame, checkpoint: bool = True) -> DataFrame:
+def duplicate_instrument_groups(instruments: DataFrame) -> DataFrame:
     """Instruments registered more than once, linked by serial or internal code, transitively.
 
     Two instruments are linked when their serials are equal after lower-casing
@@ -300,7 +300,7 @@ def duplicate_instrument_groups(instruments: DataFrame, checkpoint: bool = True)
         hub = members.groupBy("k").agg(F.min("node").alias("hub"))
         stars.append(members.join(hub, "k").select(F.col("node").alias("src"), F.col("hub").alias("dst")))
     edges = stars[0].unionByName(stars[1]).where(F.col("src") != F.col("dst"))
-    comp = connected_components(edges, checkpoint=checkpoint)
+    comp = connected_components(edges)
     sizes = comp.groupBy("component").agg(F.count(F.lit(1)).alias("group_size"))
     return (comp.join(sizes, "component")
             .where(F.col("group_size") >= 2)
