@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labaudit.llm import chat_format, contamination, mixture, personal_data, quality, secrets
+from labaudit.llm import chat_format, contamination, mixture, near_duplicates, personal_data, quality, repeated_passages, secrets
 from labaudit.llm.arrays import total
 from labaudit.llm.spans import count_kind, render
 from labaudit.operators.broadcast import materialize_once
@@ -80,3 +80,15 @@ def benchmark_contamination(spark: SparkSession, tables: str) -> DataFrame:
     n_hit = total(F.transform("hits", lambda h: h["end"] - h["start"]))
     return found.select("doc_id", "n_words", n_hit.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
                         digest(F.array_join("items", ",")).alias("items_sha256"), (n_hit > 0).alias("contaminated"))
+
+
+def near_duplicate_groups(spark: SparkSession, tables: str) -> DataFrame:
+    """Groups of documents that share 85% of their three-word shingles, and the one kept of each."""
+    groups = near_duplicates.near_duplicates(read_documents(spark, tables), shingle=3, percent=85)
+    return groups.withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def repeated_passage_removal(spark: SparkSession, tables: str) -> DataFrame:
+    """Words of every document that repeat an earlier passage, and a digest of the other words."""
+    pruned = repeated_passages.remove_repeated_passages(read_documents(spark, tables))
+    return pruned.select("doc_id", "n_words", "n_removed", digest(F.col("text")).alias("kept_sha256"))
