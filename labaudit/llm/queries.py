@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labaudit.llm import chat_format, contamination, mixture, near_duplicates, personal_data, quality, repeated_passages, secrets
+from labaudit.llm import chat_format, contamination, mixture, near_duplicates, personal_data, quality, repeated_passages, secrets, toxicity
 from labaudit.llm.arrays import total
 from labaudit.llm.spans import count_kind, render
 from labaudit.operators.broadcast import materialize_once
@@ -92,3 +92,13 @@ def repeated_passage_removal(spark: SparkSession, tables: str) -> DataFrame:
     """Words of every document that repeat an earlier passage, and a digest of the other words."""
     pruned = repeated_passages.remove_repeated_passages(read_documents(spark, tables))
     return pruned.select("doc_id", "n_words", "n_removed", digest(F.col("text")).alias("kept_sha256"))
+
+
+def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
+    """Toxicity of every document, by a model that saw only the labels outside the held-out third."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+    documents = read_documents(spark, tables).select("doc_id", "text")
+    labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out).select("doc_id", "toxic").distinct()
+    scored = toxicity.score_toxicity(documents, documents.join(labels, "doc_id").select("text", "toxic"))
+    return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
+                         (F.col("score") >= 0.7).cast("int").alias("predicted"))
