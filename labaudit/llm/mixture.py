@@ -108,11 +108,13 @@ def draw_slots(targets: DataFrame, seed: int = 0, block_words: int = BLOCK_WORDS
         "source_no", blocks.alias("_blocks"),
         F.round(F.col("target") / F.col("source_size") * blocks).cast("long").alias("_slots"),
         F.ceil(F.sum("target").over(Window.partitionBy()) / shard_words).alias("_shards"))
-    # Two steps of expansion: the first spreads a large source over many tasks.
+    # Two steps of expansion: the first spreads a large source over many tasks. The number of tasks
+    # is given, as Spark would merge rows that are few before they expand.
+    tasks = int(targets.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     spread = (plan.where("_slots > 0")
               .withColumn("_from", F.explode(F.sequence(F.lit(0).cast("long"), F.col("_slots") - 1,
                                                         F.lit(SLOTS_PER_ROW).cast("long"))))
-              .repartition("source_no", "_from"))
+              .repartition(tasks, "source_no", "_from"))
     slots = spread.withColumn("slot", F.explode(F.sequence(
         F.col("_from"), F.least(F.col("_from") + SLOTS_PER_ROW, F.col("_slots")) - 1)))
     key = [F.lit(seed), F.col("source_no")]
@@ -143,4 +145,4 @@ def mix(packed: DataFrame, slots: DataFrame, text: str | None = None,
               let(words(F.col(text)), lambda w: F.transform(blocks, lambda b: cut(w, b))))
     others = [c for c in packed.columns if c != text]
     return (packed.where("size > 0").select(*others, F.explode(pieces).alias("_piece"))
-            .select(*others, "_piece.*").join(slots, ["source_no", "block"]))
+            .select(*others, "_piece.*").join(slots.hint("merge"), ["source_no", "block"]))
