@@ -21,7 +21,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labaudit.llm.wordhash import Words, as_signed, find_words, text_slices
-from labaudit.operators.broadcast import materialize_once
 
 WINDOW = 20
 #: Residues modulo 13 whose differences are all residues.
@@ -49,8 +48,10 @@ def _reduced(hashes: np.ndarray, docs: np.ndarray, at: np.ndarray, earliest: boo
         settled = np.concatenate([settled, np.ones(extra.sum(), bool)])
     # Settled rows need no meeting, so a hash of their own place spreads them.
     spread = (docs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ at.astype(np.uint64)
-    return pa.record_batch({"hash": as_signed(np.where(settled, spread, hashes)), "doc_id": docs,
-                            "at": at.astype(np.int32), "settled": settled})
+    # In the order of the texts, neighbouring rows are alike and compress well on their way.
+    order = np.lexsort((at, docs))
+    return pa.record_batch({"hash": as_signed(np.where(settled, spread, hashes)[order]), "doc_id": docs[order],
+                            "at": at[order].astype(np.int32), "settled": settled[order]})
 
 
 def _gather(found: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], earliest: bool) -> Iterator[pa.RecordBatch]:
@@ -66,7 +67,7 @@ def _gather(found: Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]], earliest
 
 
 def _doc_ids(batch: pa.RecordBatch) -> np.ndarray:
-    return batch.column("doc_id").to_numpy(zero_copy_only=False).astype(np.int64)
+    return batch.column("doc_id").fill_null(0).to_numpy(zero_copy_only=False)
 
 
 def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,13 +82,19 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return _gather(find(), earliest=False)
 
 
+def _marked(words: Words, batch: pa.RecordBatch) -> np.ndarray:
+    """The marked words of a slice, from each text's positions; a text without marks has null."""
+    marks = batch.column("marks")
+    lengths = np.nan_to_num(marks.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
+    return np.repeat(words.first, lengths) + marks.flatten().to_numpy()
+
+
 def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hash every whole window that holds a repeated anchor."""
     def find() -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         for batch in text_slices(batches):
             words = find_words(batch.column("text"))
-            marks = batch.column("marks")
-            anchors = np.repeat(words.first, marks.value_lengths().to_numpy()) + marks.flatten().to_numpy()
+            anchors = _marked(words, batch)
             near = np.zeros(len(words.row) + 1, dtype=np.int64)
             np.add.at(near, np.maximum(anchors - PERIOD + 1, words.first[words.row[anchors]]), 1)
             np.add.at(near, anchors + 1, -1)
@@ -135,9 +142,7 @@ def _pruner(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop the words under marked windows and join the others by single spaces."""
     for batch in text_slices(batches):
         words = find_words(batch.column("text"))
-        marks = batch.column("marks")
-        lengths = np.nan_to_num(marks.value_lengths().to_numpy(zero_copy_only=False)).astype(np.int64)
-        starts = np.repeat(words.first, lengths) + marks.flatten().to_numpy()
+        starts = _marked(words, batch)
         cover = np.zeros(len(words.row) + 1, dtype=np.int64)
         np.add.at(cover, starts, 1)
         np.add.at(cover, starts + WINDOW, -1)
@@ -160,9 +165,9 @@ def remove_repeated_passages(documents: DataFrame) -> DataFrame:
     treated as copies of each other, and texts with a null id stay whole.
     """
     texts = documents.select("doc_id", "text")
-    known = texts.where("doc_id is not null")
-    anchors = _repeated_places(known.mapInArrow(_anchors, PLACES), earliest=False)
-    windows = known.join(anchors, "doc_id").mapInArrow(_windows, PLACES)
-    marks = materialize_once(_repeated_places(windows, earliest=True))
+    anchors = _repeated_places(texts.where("doc_id is not null").mapInArrow(_anchors, PLACES), earliest=False)
+    # Both left joins deal the texts out alike, so Spark shuffles them once.
+    windows = texts.join(anchors, "doc_id", "left").mapInArrow(_windows, PLACES)
+    marks = _repeated_places(windows, earliest=True)
     return texts.join(marks, "doc_id", "left").mapInArrow(
         _pruner, "doc_id bigint, n_words bigint, n_removed bigint, text string")
