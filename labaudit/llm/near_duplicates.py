@@ -16,6 +16,7 @@ per member, and hot buckets meet their pivots in plain joins, which Spark can sp
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -26,9 +27,7 @@ from labaudit.llm.wordhash import Words, as_signed, find_words, mix, text_slices
 from labaudit.operators.broadcast import materialize_once
 from labaudit.operators.components import connected_components
 
-CHUNKS, CHUNK_SYMBOLS = 8, 5
-# Pivots per bucket and round after the first, which takes the smallest document of each bucket.
-PIVOTS = 3
+CHUNKS, CHUNK_SYMBOLS = 7, 6
 _MULTIPLIERS = np.random.default_rng(20).integers(0, 2**63, CHUNKS * CHUNK_SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -116,25 +115,25 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     involved = entries.select(F.col("node").alias("doc_id")).distinct()
     sets = materialize_once(texts.join(involved, "doc_id").mapInArrow(_set_maker(shingle), "node bigint, shingles array<bigint>")
                             .dropDuplicates(["node"]))
-    compared = links = None
     component = entries.select("node").distinct().withColumn("component", F.col("node"))
-    while True:
+    compared = links = None
+    for number in count():
         labelled = entries.join(component, "node")
-        order = ["node"] if links is None else [F.xxhash64("node", F.lit(compared.count()), F.lit(i)) for i in range(PIVOTS)]
-        pivots = labelled.groupBy("key").agg(F.array(*[
-            F.min_by(F.struct("node", "component"), o) for o in order]).alias("pivots"))
-        pairs = (labelled.join(pivots, "key").select("node", "component", F.explode("pivots").alias("p"))
-                 .where("component != p.component")
+        # The first pivot of a bucket is its smallest document; later ones are drawn anew.
+        order = F.col("node") if number == 0 else F.xxhash64("node", F.lit(number))
+        pivots = (labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
+                                              F.min_by(F.struct("node", "component"), order).alias("p"))
+                  .where("least != most").select("key", "p"))
+        pairs = (labelled.join(pivots, "key").where("component != p.component")
                  .select(F.greatest("node", "p.node").alias("a"), F.least("node", "p.node").alias("b")).distinct())
-        if compared is not None:
+        if number:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = materialize_once(pairs)
         found = materialize_once(_confirm(pairs, sets, percent))
-        first = links is None
-        compared = pairs if first else compared.unionByName(pairs)
-        links = found if first else links.unionByName(found)
-        if found.isEmpty() and not first:
+        if number and found.isEmpty():
             break
+        compared = compared.unionByName(pairs) if number else pairs
+        links = links.unionByName(found) if number else found
         linked = connected_components(links, "a", "b")
         component = materialize_once(entries.select("node").distinct().join(linked, "node", "left")
                                      .select("node", F.coalesce("component", "node").alias("component")))
