@@ -638,20 +638,22 @@ def nightly_transform_run(spark: SparkSession, root: str, run_ts: dt.datetime =
     """The daily entry point: load snapshots, then rebuild every model in dependency order.
 
     The raw snapshot log is the tables under ``root`` plus this run's load.
-    Stops before the transformations unless all five loads succeed. Stored
+    Stops before the transformations when a load fails; an empty source is skipped. Stored
     tables: milestones, the ledger (one capped increment), the audit and the
     accuracy facts. Returns one row per step with its row count and location.
     """
     out = run_dir or new_run_dir(spark, "nightly")
     t = Tables(spark, root)
     loads = snapshot_ingest(spark, root, run_ts, log_root=f"{out}/raw")
-    failed = loads.where(F.col("status") != snapshots.STATUS_LOADED).count()
+    failed = loads.where(F.col("status") == snapshots.STATUS_FAILED).count()
     steps = [("snapshot_ingest", int(loads.agg(F.sum("rows")).first()[0] or 0), f"{out}/raw")]
     if failed:
         raise RuntimeError(f"{failed} snapshot load(s) did not succeed; transformations skipped")
 
+    skipped = {r["table"] for r in loads.where(F.col("status") != snapshots.STATUS_LOADED).collect()}
+
     def raw(name: str) -> DataFrame:
-        return t[name].unionByName(spark.read.parquet(f"{out}/raw/{name}"))
+        return t[name] if name in skipped else t[name].unionByName(spark.read.parquet(f"{out}/raw/{name}"))
 
     orders = staging.current_orders(raw("ordenes"))
     dim = staging.instrument_dimension(

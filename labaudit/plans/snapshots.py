@@ -236,7 +236,9 @@ def backdated_state_changes(cambios: DataFrame) -> DataFrame:
     calendar = calendar.withColumn("_before_day", F.sum("_n_day").over(running) - F.col("_n_day"))
 
     keyed = first.withColumn("_day", F.to_date("changed_at")).join(calendar, "_day", "left")
-    same_day = F.coalesce(F.size(F.filter("_day_loads", lambda x: x < F.col("changed_at"))), F.lit(0))
+    # The size of a null array differs between the SQL modes, so a day without loads gets an empty one.
+    day_loads = F.coalesce("_day_loads", F.array().cast("array<timestamp_ntz>"))
+    same_day = F.size(F.filter(day_loads, lambda x: x < F.col("changed_at")))
     before = (F.when(F.col("_day") < lo, F.lit(0))
                .when(F.col("_day") > hi, total)
                .otherwise(F.col("_before_day") + same_day))

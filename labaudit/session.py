@@ -50,13 +50,15 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder for stored tables and checkpoints.
 
     Read from ``spark.checkpoint.dir`` (or a checkpoint folder set on the
-    context). When neither is set, as in a local test session, a new local
-    folder is chosen and registered as the session's checkpoint folder.
+    context). When neither is set, a local session gets a new local folder,
+    registered as its checkpoint folder; on a cluster that is an error.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
         configured = spark.sparkContext.getCheckpointDir()
     if not configured:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         configured = tempfile.mkdtemp(prefix="labaudit-")
         spark.sparkContext.setCheckpointDir(configured)
     return configured.rstrip("/")

@@ -46,7 +46,7 @@ def incremental_by_key(new: DataFrame, target: str, key: str) -> DataFrame:
     spark = new.sparkSession
     fresh = new
     if path_exists(spark, target):
-        fresh = new.join(spark.read.parquet(target).select(key).distinct(), key, "left_anti")
+        fresh = new.join(spark.read.schema(new.schema).parquet(target).select(key).distinct(), key, "left_anti")
     part = f"{target.rstrip('/')}/increment={uuid.uuid4().hex}"
     fresh.write.mode("errorifexists").parquet(part)
     return spark.read.schema(new.schema).parquet(part)

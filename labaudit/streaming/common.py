@@ -36,7 +36,9 @@ def read_sink(spark: SparkSession, sink: str, schema, before_batch: int | None =
     """The rows of an append-only batch sink, optionally only batches before ``before_batch``."""
     if not path_exists(spark, sink):
         return spark.createDataFrame([], schema)
-    df = spark.read.parquet(sink)
+    # With the schema given, a folder that a failed first write left empty reads as no rows.
+    stored = spark.createDataFrame([], schema).schema
+    df = spark.read.schema(stored.add(BATCH_COLUMN, "long")).parquet(sink)
     if before_batch is not None:
         df = df.where(F.col(BATCH_COLUMN) < F.lit(before_batch))
     return df
