@@ -26,18 +26,20 @@ from labaudit.llm.arrays import let
 from labaudit.llm.spans import find_spans, in_order, overlaps
 
 KINDS = ("email", "ip", "card", "phone")
+# Addresses are tried only where a run of their characters begins or the last match ended (\G):
+# a later start in the run could not match either, and trying all takes quadratic time.
 STRICT = {
-    "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++",
-    "ip": r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+",
+    "email": r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]+)++",
+    "ip": r"(?:\G|(?<![0-9]))[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++",
     "card": r"[0-9](?:[\x20-]?[0-9]){13,}+",
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 #: Numbers up to 255, leading zeros allowed, in four parts.
 IP_IN_RANGE = r"^0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(\.0*(25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])){3}$"
 
-LOOSE_EMAIL = (r"(?i)[a-z0-9._%+-]+\x20?[\[(]at[\])]\x20?[a-z0-9-]+"
+LOOSE_EMAIL = (r"(?i)(?<![a-z0-9._%+-])[a-z0-9._%+-]++\x20?[\[(]at[\])]\x20?[a-z0-9-]+"
                r"(?:\x20?(?:\.|[\[(]dot[\])])\x20?[a-z0-9-]+)++")
-LOOSE_NUMBER = r"(?<![A-Za-z0-9])[0-9(][\x20().0-9/-]{6,}+(?<=[0-9])(?![A-Za-z0-9])"
+LOOSE_NUMBER = r"(?<![A-Za-z0-9])[0-9(][\x20().0-9/-]{5,}[0-9](?![A-Za-z0-9])"
 
 #: Top-level domains of common mail providers.
 MAIL_DOMAINS = r"(?i)(com|net|org|edu|de|fr|es|it|uk|eu|io)$"
