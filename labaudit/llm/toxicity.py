@@ -29,6 +29,8 @@ MAX_PER_CLASS = 4_000
 GRAM = 5
 BUCKETS_LOG2 = 20
 FEATURES = 2_000
+#: Grams held in memory at a time.
+BLOCK = 1_000_000
 STEPS, RATE = 300, 0.1
 RIDGE, FAIRNESS = 0.002, 1.0
 
@@ -62,37 +64,44 @@ def swap_identities(text: str) -> str:
     return _IDENTITY.sub(lambda m: _SWAP[m[0].lower()], text)
 
 
-def _grams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Text number and bucket of every gram; texts are framed by spaces."""
+def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Text number and bucket of every gram, in blocks of bounded size; texts are framed by spaces."""
     empty, space = pa.scalar("", pa.large_string()), pa.scalar(" ", pa.large_string())
     framed = pc.binary_join_element_wise(empty, pc.fill_null(texts, "").cast(pa.large_string()), empty, space)
     offsets = np.frombuffer(framed.buffers()[1], dtype=np.int64)[framed.offset:framed.offset + len(framed) + 1]
-    data = _PLAIN[np.frombuffer(framed.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]]]
-    row = np.repeat(np.arange(len(framed)), np.diff(offsets))
-    n = max(0, len(data) - GRAM + 1)
-    gram = np.zeros(n, dtype=np.uint64)
-    for k in range(GRAM):
-        gram = (gram << np.uint64(8)) | data[k:n + k]
-    bucket = (gram * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKETS_LOG2)
-    whole = row[:n] == row[GRAM - 1:] if n else np.zeros(0, bool)
-    return row[:n][whole], bucket[whole].astype(np.int64)
+    raw = np.frombuffer(framed.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]]
+    offsets = offsets - offsets[0]
+    for at in range(0, len(raw) - GRAM + 1, BLOCK):
+        data = _PLAIN[raw[at:at + BLOCK + GRAM - 1]]
+        row = np.repeat(np.arange(len(framed)), np.diff(np.clip(offsets, at, at + len(data))))
+        n = len(data) - GRAM + 1
+        gram = np.zeros(n, dtype=np.uint64)
+        for k in range(GRAM):
+            gram = (gram << np.uint64(8)) | data[k:n + k]
+        bucket = (gram * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKETS_LOG2)
+        whole = row[:n] == row[GRAM - 1:]
+        yield row[:n][whole], bucket[whole].astype(np.int64)
 
 
 def _present(texts: pa.Array, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct ``(text, feature)`` pairs."""
-    row, bucket = _grams(texts)
-    feature = place[bucket]
-    used = feature >= 0
-    size = int(place.max()) + 1
-    pairs = np.unique(row[used] * size + feature[used]) if size else np.zeros(0, np.int64)
-    return pairs // max(size, 1), pairs % max(size, 1)
+    size = max(int(place.max()) + 1, 1)
+    found = [np.zeros(0, np.int64)]
+    for row, bucket in _grams(texts):
+        feature = place[bucket]
+        used = feature >= 0
+        found.append(np.unique(row[used] * size + feature[used]))
+    pairs = np.unique(np.concatenate(found))
+    return pairs // size, pairs % size
 
 
 def _select(texts: list[str], toxic: np.ndarray) -> np.ndarray:
     """The features: buckets that are far more frequent in toxic texts than in others."""
     found = np.zeros((2, 1 << BUCKETS_LOG2))
     for text, label in zip(texts, toxic.tolist()):
-        found[int(label), np.unique(_grams(pa.array([text]))[1])] += 1
+        buckets = [np.unique(bucket) for _, bucket in _grams(pa.array([text]))]
+        if buckets:
+            found[int(label), np.unique(np.concatenate(buckets))] += 1
     rate = (found + 0.5) / (np.bincount(toxic.astype(int), minlength=2)[:, None] + 1)
     gain = np.where(found[1] >= 3, found[1] * np.log(rate[1] / rate[0]), 0)
     gain[rate[1] < 4 * rate[0]] = 0
