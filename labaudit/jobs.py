@@ -10,6 +10,7 @@ raw snapshot log) write it to a fresh folder under the session's shared folder
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from labaudit.plans import (
 )
 from labaudit.plans import milestones as milestones_plan
 from labaudit.session import new_run_dir
-from labaudit.sources.sinks import publish_table
+from labaudit.sources.sinks import path_exists, publish_table
 from labaudit.sources import documents
 from labaudit.sources.tables import SNAPSHOT_TABLES, Tables, stream_table
 from labaudit.streaming import documents as streaming_documents
@@ -453,15 +454,17 @@ def duplicate_instrument_groups(spark: SparkSession, root: str) -> DataFrame:
 
 
 def snapshot_ingest(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_NOW,
-                    log_root: str | None = None) -> DataFrame:
+                    log_root: str | None = None,
+                    sources: dict[str, Callable[[], DataFrame]] | None = None) -> DataFrame:
     """Load the five operational tables into the raw snapshot log; rows per table.
 
-    The source of each table is the newest load of its stored snapshots.
+    ``sources`` reads each table, for example with ``snapshots.jdbc_snapshot_scan``. Tables
+    that it lacks are read from the newest load of their stored snapshots.
     """
     t = Tables(spark, root)
     log_root = log_root or f"{new_run_dir(spark, 'raw')}/raw"
-    sources = {name: (lambda name=name: snapshots.latest_load(t[name])) for name in SNAPSHOT_TABLES}
-    return snapshots.snapshot_ingest(spark, sources, log_root, run_ts)
+    stored = {name: (lambda name=name: snapshots.latest_load(t[name])) for name in SNAPSHOT_TABLES}
+    return snapshots.snapshot_ingest(spark, stored | (sources or {}), log_root, run_ts)
 
 
 def order_history_scd2(spark: SparkSession, root: str) -> DataFrame:
@@ -634,26 +637,34 @@ def document_text_extraction(spark: SparkSession, store: str, text_table: str,
 
 
 def nightly_transform_run(spark: SparkSession, root: str, run_ts: dt.datetime = DEFAULT_RUN_TS,
-                          run_dir: str | None = None) -> DataFrame:
+                          run_dir: str | None = None,
+                          sources: dict[str, Callable[[], DataFrame]] | None = None,
+                          backend: extraction.ModelBackend | None = None) -> DataFrame:
     """The daily entry point: load snapshots, then rebuild every model in dependency order.
 
-    The raw snapshot log is the tables under ``root`` plus this run's load.
+    Give the same ``run_dir`` every night: the loads and the ledger in it grow, so each
+    run sends the next documents to the model. Without it a run starts a new folder.
+    ``sources`` reads the operational tables (see ``snapshot_ingest``); ``backend`` is the
+    model, by default the stored production answers.
+
+    The raw snapshot log is the tables under ``root`` plus all loads in ``run_dir``.
     Stops before the transformations when a load fails; an empty source is skipped. Stored
     tables: milestones, the ledger (one capped increment), the audit and the
     accuracy facts. Returns one row per step with its row count and location.
     """
     out = run_dir or new_run_dir(spark, "nightly")
     t = Tables(spark, root)
-    loads = snapshot_ingest(spark, root, run_ts, log_root=f"{out}/raw")
-    failed = loads.where(F.col("status") == snapshots.STATUS_FAILED).count()
+    loads = snapshot_ingest(spark, root, run_ts, log_root=f"{out}/raw", sources=sources)
+    failed = [r["table"] for r in loads.where(F.col("status") == snapshots.STATUS_FAILED).collect()]
     steps = [("snapshot_ingest", int(loads.agg(F.sum("rows")).first()[0] or 0), f"{out}/raw")]
     if failed:
-        raise RuntimeError(f"{failed} snapshot load(s) did not succeed; transformations skipped")
-
-    skipped = {r["table"] for r in loads.where(F.col("status") != snapshots.STATUS_LOADED).collect()}
+        raise RuntimeError(f"loading {', '.join(failed)} failed (causes are in the log); transformations skipped")
 
     def raw(name: str) -> DataFrame:
-        return t[name] if name in skipped else t[name].unionByName(spark.read.parquet(f"{out}/raw/{name}"))
+        loaded = f"{out}/raw/{name}"
+        if not path_exists(spark, loaded):
+            return t[name]
+        return t[name].unionByName(spark.read.schema(t[name].schema).parquet(loaded))
 
     orders = staging.current_orders(raw("ordenes"))
     dim = staging.instrument_dimension(
@@ -667,7 +678,7 @@ def nightly_transform_run(spark: SparkSession, root: str, run_ts: dt.datetime =
     ledger_path = f"{out}/stg_pdf__extracted"
     added = extraction.run_increment(
         spark, extraction.text_catalog(t.textos_certificados), ledger_path,
-        _production_backend(t), run_ts, extraction.DEFAULT_BATCH_SIZE, texts=t.textos_certificados)
+        backend or _production_backend(t), run_ts, extraction.DEFAULT_BATCH_SIZE, texts=t.textos_certificados)
     steps.append(("inference_ledger_increment", added.count(), ledger_path))
 
     parsed = parsing.parse_triage(extraction.read_ledger(spark, ledger_path))

@@ -21,6 +21,7 @@ Model backends:
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -172,8 +173,8 @@ class HostedModel(ModelBackend):
 
     ``client_factory()`` returns an object with ``complete(prompt) -> str``.
     ``concurrency`` partitions bound the number of simultaneous calls. A failed
-    call is stored as an answer starting with ``ERROR_LLM: `` instead of failing
-    the run, so the document is kept for review rather than retried for free.
+    call is logged and gives no answer, so its document stays pending and the
+    next run asks again; a document that always fails keeps its place in the batch.
     """
 
     client_factory: Callable[[], object]
@@ -186,12 +187,12 @@ class HostedModel(ModelBackend):
             client = factory()
             for pdf in batches:
                 out = []
-                for prompt in pdf["prompt"]:
+                for name, prompt in zip(pdf["pdf_filename"], pdf["prompt"]):
                     try:
-                        out.append(client.complete(prompt))
-                    except Exception as exc:  # the answer records the failure
-                        out.append(f"ERROR_LLM: {exc}")
-                yield pd.DataFrame({"pdf_filename": pdf["pdf_filename"], "llm_raw_response": out})
+                        out.append((name, client.complete(prompt)))
+                    except Exception:  # the other documents go on
+                        logging.getLogger(__name__).exception("no answer for %s", name)
+                yield pd.DataFrame(out, columns=["pdf_filename", "llm_raw_response"], dtype=object)
 
         return (batch.select("pdf_filename", "prompt")
                 .repartition(self.concurrency)

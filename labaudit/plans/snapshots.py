@@ -12,6 +12,7 @@ and an id occurs at most once per load (plus identical copies).
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
@@ -81,14 +82,15 @@ def snapshot_ingest(spark: SparkSession, sources: dict[str, Callable[[], DataFra
                     log_root: str, run_ts: dt.datetime) -> DataFrame:
     """Load each source table into ``<log_root>/<table>``; one report row per table.
 
-    A table whose read or write fails is reported ``FAILED`` and does not stop
-    the others.
+    A table whose read or write fails is reported ``FAILED``, with the cause in
+    the log, and does not stop the others.
     """
     report = []
     for name, read in sources.items():
         try:
             status, rows = snapshot_append(read(), f"{log_root.rstrip('/')}/{name}", run_ts)
         except Exception:  # one table's failure is reported, the others still load
+            logging.getLogger(__name__).exception("loading %s failed", name)
             status, rows = STATUS_FAILED, 0
         report.append((name, status, rows))
     return spark.createDataFrame(report, "table string, status string, rows bigint")

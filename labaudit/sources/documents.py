@@ -1,27 +1,31 @@
 """Certificate files: listing, copying new files, and extracting their text.
 
-Files are read with Spark's ``binaryFile`` source, one row per file with its
-bytes, so listing and reading are distributed. Text extraction runs in Python
-workers over Arrow batches (``mapInPandas``): the page reader is imported once
-per task, pages are joined in order with a newline after each non-empty page,
-a file with no text gives ``""``, and any failure is stored as text starting
-with ``ERROR_PDF: `` instead of failing the run.
+Folders are listed by name first, whatever the names begin with and also when a
+file is empty. Known names drop out in a join of names, and only the files left
+are opened, one at a time, in the tasks that copy or read them. Folders are local
+paths or addresses that Arrow's file systems open (``hdfs://``, ``s3://``, ``gs://``).
+
+Pages are joined in order with a newline after each non-empty page, a file with
+no text gives ``""``, and any failure is stored as text starting with
+``ERROR_PDF: `` instead of failing the run.
 """
 
 from __future__ import annotations
 
-import os
+import shutil
+import uuid
 from collections.abc import Callable, Iterable, Iterator
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from labaudit.functions.text import READ_ERROR_PREFIX
+from labaudit.functions.text import READ_ERROR_PREFIX, is_pdf_name
+from labaudit.sources.sinks import path_exists
 
-# File names the sync accepts: ".pdf" in any letter case.
-PDF_GLOB = "*.[pP][dD][fF]"
+# Texts that a task holds before it passes them on.
+ROWS_AT_A_TIME = 100
 
 PageReader = Callable[[bytes], Iterable[str]]
 
@@ -53,104 +57,111 @@ def join_pages(pages: Iterable[str]) -> str:
     return "".join(f"{p}\n" for p in pages if p)
 
 
-def read_document_text(content: bytes | None, reader: PageReader) -> str:
-    """The text of one file, or ``ERROR_PDF: <message>`` when it cannot be read."""
+def read_document_text(load: Callable[[], bytes], reader: PageReader) -> str:
+    """The text of the file that ``load`` returns, or ``ERROR_PDF: <message>`` when it cannot be read."""
     try:
-        if content is None:
-            raise ValueError("file has no content")
-        return join_pages(reader(content))
+        return join_pages(reader(load()))
     except Exception as exc:  # a damaged file is recorded, the batch goes on
         return f"{READ_ERROR_PREFIX}{exc}"
 
 
-def binary_files(spark: SparkSession, folder: str, glob: str = PDF_GLOB,
-                 with_content: bool = True) -> DataFrame:
-    """Files of one folder (not recursive) matching ``glob``: name, time, size and bytes.
+def _spread(names: DataFrame) -> DataFrame:
+    """Deal file names over tasks; they are few bytes, but opening the files is the work."""
+    spark = names.sparkSession
+    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return names.repartition(tasks)
 
-    Unreadable or vanished files are skipped so one bad file does not stop the
-    rest. Spark's file listing leaves out zero-byte files and names starting
-    with ``_`` or ``.``. Without ``with_content`` the bytes are never read.
+
+def file_catalog_scan(spark: SparkSession, folder: str) -> DataFrame:
+    """Base name and modification time of each PDF of a folder (not recursive); opens no file.
+
+    A missing folder is an error.
     """
-    df = (spark.read.format("binaryFile")
-          .option("pathGlobFilter", glob)
-          .option("recursiveFileLookup", "false")
-          .option("ignoreCorruptFiles", "true")
-          .option("ignoreMissingFiles", "true")
-          .load(folder.rstrip("/")))
-    # The metadata name is URI-encoded (a space is %20); a literal "+" stays "+".
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    cols = [name.alias("pdf_filename"),
-            F.col("modificationTime").alias("file_date"),
-            F.col("length").alias("size")]
-    if with_content:
-        cols.append(F.col("content"))
-    return df.select(*cols)
-
-
-def file_catalog_scan(spark: SparkSession, folder: str, glob: str = PDF_GLOB) -> DataFrame:
-    """Base name and modification time of each PDF of a folder, without reading the files."""
-    return binary_files(spark, folder, glob, with_content=False).select("pdf_filename", "file_date")
-
-
-def extract_document_text(files: DataFrame, reader: PageReader = pypdf_pages) -> DataFrame:
-    """Add ``raw_text`` to ``(pdf_filename, file_date, content)`` rows; drop the bytes."""
+
+    def listing(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for address in batch["folder"]:
+                system, path = fs.FileSystem.from_uri(address)
+                found = [f for f in system.get_file_info(fs.FileSelector(path)) if f.is_file]
+                if found:
+                    yield pd.DataFrame({"pdf_filename": [f.base_name for f in found],
+                                        "file_date": pd.to_datetime([f.mtime_ns for f in found], utc=True).floor("us")})
+
+    return (spark.createDataFrame([(folder,)], "folder string")
+            .mapInPandas(listing, "pdf_filename string, file_date timestamp")
+            .where(is_pdf_name("pdf_filename")))
+
+
+def extract_document_text(files: DataFrame, folder: str, reader: PageReader = pypdf_pages) -> DataFrame:
+    """``(pdf_filename, file_date, raw_text)`` of the files ``(pdf_filename, file_date)`` of ``folder``."""
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            texts = [read_document_text(c, reader) for c in pdf["content"]]
-            yield pd.DataFrame({"pdf_filename": pdf["pdf_filename"],
-                                "file_date": pdf["file_date"],
-                                "raw_text": texts})
+        system, path = fs.FileSystem.from_uri(folder)
+
+        def load(name: str) -> bytes:
+            with system.open_input_stream(f"{path}/{name}") as source:
+                return source.read()
+
+        for batch in batches:
+            for at in range(0, len(batch), ROWS_AT_A_TIME):
+                part = batch.iloc[at:at + ROWS_AT_A_TIME]
+                yield part.assign(raw_text=[read_document_text(lambda: load(n), reader) for n in part["pdf_filename"]])
 
-    return (files.select("pdf_filename", "file_date", "content")
-            .mapInPandas(extract, TEXT_TABLE_SCHEMA))
+    return _spread(files.select("pdf_filename", "file_date")).mapInPandas(extract, TEXT_TABLE_SCHEMA)
 
 
 def text_table_append(spark: SparkSession, store: str, text_table: str,
                       reader: PageReader = pypdf_pages, known: DataFrame | None = None) -> DataFrame:
     """Extract the text of every stored file the text table lacks and append it.
 
-    Stored files already in the text table (or in ``known``) are skipped by an
-    anti join on the file name before any byte is read. Returns the rows
-    appended by this run.
+    Stored files already in the text table (or in ``known``) are never opened.
+    Returns the rows appended by this run.
     """
-    from labaudit.sources.sinks import path_exists
-
-    files = binary_files(spark, store)
+    files = file_catalog_scan(spark, store)
     if known is None and path_exists(spark, text_table):
-        known = spark.read.parquet(text_table).select("pdf_filename")
+        known = spark.read.schema(TEXT_TABLE_SCHEMA).parquet(text_table)
     if known is not None:
         files = files.join(known.select("pdf_filename").distinct(), "pdf_filename", "left_anti")
-    rows = extract_document_text(files, reader)
-    run_path = f"{text_table.rstrip('/')}/run={os.urandom(6).hex()}"
-    rows.write.mode("errorifexists").parquet(run_path)
+    run_path = f"{text_table.rstrip('/')}/run={uuid.uuid4().hex}"
+    extract_document_text(files, store, reader).write.mode("errorifexists").parquet(run_path)
     return spark.read.schema(TEXT_TABLE_SCHEMA).parquet(run_path)
 
 
-def land_new_files(spark: SparkSession, remote: str, store: str, known: DataFrame,
-                   glob: str = PDF_GLOB) -> DataFrame:
-    """Copy remote files whose name the store does not hold yet, bytes unchanged.
+def land_new_files(spark: SparkSession, remote: str, store: str, known: DataFrame) -> DataFrame:
+    """Copy remote PDFs whose name the store does not hold yet, bytes unchanged.
 
-    Runs in Python workers; ``store`` must be a path the executors can write
-    (a mounted shared folder). A file that cannot be read or written is
-    reported with ``landed = false`` and the others continue. A changed file
-    under a known name is not copied again.
+    A file gets its name in the store once it is complete. One that cannot be
+    read or written is reported with ``landed = false`` and the others
+    continue. A changed file under a known name is not copied again.
     """
-    files = (binary_files(spark, remote, glob)
-             .join(known.select("pdf_filename").distinct(), "pdf_filename", "left_anti"))
-    target = store.rstrip("/").replace("file:", "", 1)
+    files = file_catalog_scan(spark, remote).join(known.select("pdf_filename").distinct(), "pdf_filename", "left_anti")
 
     def copy(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        os.makedirs(target, exist_ok=True)
-        for pdf in batches:
-            landed = []
-            for name, content in zip(pdf["pdf_filename"], pdf["content"]):
-                try:
-                    with open(os.path.join(target, name), "wb") as out:
-                        out.write(content)
-                    landed.append(True)
-                except Exception:  # one bad file is skipped, the rest continue
-                    landed.append(False)
-            yield pd.DataFrame({"pdf_filename": pdf["pdf_filename"], "landed": landed})
-
-    return files.mapInPandas(copy, "pdf_filename string, landed boolean")
+        source, source_path = fs.FileSystem.from_uri(remote)
+        target, target_path = fs.FileSystem.from_uri(store)
+        target.create_dir(target_path)
+
+        def land(name: str) -> bool:
+            part = f"{target_path}/{name}.{uuid.uuid4().hex}.part"
+            try:
+                with source.open_input_stream(f"{source_path}/{name}") as data, target.open_output_stream(part) as out:
+                    shutil.copyfileobj(data, out, 1 << 20)
+                target.move(part, f"{target_path}/{name}")
+                return True
+            except Exception:  # one bad file is skipped, the rest continue
+                return False
+
+        for batch in batches:
+            yield pd.DataFrame({"pdf_filename": batch["pdf_filename"], "landed": [land(n) for n in batch["pdf_filename"]]})
+
+    return _spread(files.select("pdf_filename")).mapInPandas(copy, "pdf_filename string, landed boolean")
+
+
+def sync_certificates(spark: SparkSession, remote: str, store: str, text_table: str,
+                      reader: PageReader = pypdf_pages) -> DataFrame:
+    """Copy new certificates from ``remote`` to ``store`` and append the texts that are missing.
+
+    ``store`` must exist. Returns the rows appended to the text table; a second run appends none.
+    """
+    land_new_files(spark, remote, store, file_catalog_scan(spark, store)).write.format("noop").mode("append").save()
+    return text_table_append(spark, store, text_table, reader)

@@ -67,17 +67,15 @@ def stream_new_documents(listing_stream: DataFrame, sink: str, checkpoint: str,
 def extract_new_texts(store: str, text_table: str, reader=None) -> Callable[[DataFrame, int], None]:
     """A ``process`` step that appends the text of each new file found in ``store``.
 
-    Only the batch's files are read: the store listing is narrowed to the
-    batch's names before any bytes are loaded. Each batch appends to its own
-    folder of the text table, so a replayed batch replaces what it wrote.
+    Only the batch's files are opened, by name, so a batch costs the same however
+    large the store is. Each batch appends to its own folder of the text table, so
+    a replayed batch replaces what it wrote.
     """
     from labaudit.sources import documents
 
     page_reader = reader or documents.pypdf_pages
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        names = batch.select("pdf_filename").distinct()
-        files = documents.binary_files(batch.sparkSession, store).join(names, "pdf_filename", "left_semi")
-        write_batch(documents.extract_document_text(files, page_reader), text_table, batch_id)
+        write_batch(documents.extract_document_text(batch, store, page_reader), text_table, batch_id)
 
     return process

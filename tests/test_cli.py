@@ -19,3 +19,12 @@ def test_run_one_job_to_parquet(spark, sf001):
     assert main(["source_freshness", sf001, "--out", out]) == 0
     rows = {r.table: r.status for r in spark.read.parquet(out).collect()}
     assert set(rows) == {"ordenes", "cambios_estados_ordenes"}
+
+
+def test_daily_increments_continue_one_ledger(spark, sf001):
+    ledger = os.path.join(tempfile.mkdtemp(prefix="cli-"), "ledger")
+    for day in ("2026-01-10", "2026-01-11T00:00:00+00:00"):
+        assert main(["inference_ledger_increment", sf001, "--ledger", ledger, "--run-ts", day]) == 0
+    stored = spark.read.parquet(ledger)
+    assert stored.count() == stored.select("pdf_filename").distinct().count() == 200
+    assert stored.select("_processed_at").distinct().count() == 2

@@ -66,26 +66,33 @@ def test_hosted_model_backend(spark):
     class EchoClient:
         """A made-up model client: answers with the certificate number found in the prompt."""
 
+        def __init__(self, working: bool = False):
+            self.working = working
+
         def complete(self, prompt: str) -> str:
-            if "boom" in prompt:
+            if "boom" in prompt and not self.working:
                 raise RuntimeError("service unavailable")
             number = prompt.rsplit("N° ", 1)[1].split()[0]
             return f'Here you go: {{"certificate_id": "{number}"}}'
 
     texts = spark.createDataFrame(
-        [("a.pdf", T0, "N° 1234/25 x"), ("b.pdf", T0, "boom"), ("c.pdf", T0, "N° 12/25 " + "y" * 20000)],
+        [("a.pdf", T0, "N° 1234/25 x"), ("b.pdf", T0, "boom N° 77/25 x"), ("c.pdf", T0, "N° 12/25 " + "y" * 20000)],
         "pdf_filename string, file_date timestamp, raw_text string")
     ledger = os.path.join(tempfile.mkdtemp(prefix="ledger-"), "ledger")
     rows = {r.pdf_filename: r for r in extraction.run_increment(
         spark, extraction.text_catalog(texts), ledger, extraction.HostedModel(EchoClient, 2),
         RUN_TS, None, texts=texts).collect()}
     assert rows["a.pdf"].clean_json == '{"certificate_id": "1234/25"}'
-    assert rows["b.pdf"].llm_raw_response.startswith("ERROR_LLM: ")
-    assert rows["b.pdf"].clean_json is None
+    assert set(rows) == {"a.pdf", "c.pdf"}
     assert rows["c.pdf"].is_truncated
     status = {r.pdf_filename: r.ai_status for r in parsing.parse_triage(
         extraction.read_ledger(spark, ledger)).collect()}
-    assert status == {"a.pdf": "OK", "b.pdf": "ERR_JSON_NULL", "c.pdf": "ERR_INVALID_FORMAT"}
+    assert status == {"a.pdf": "OK", "c.pdf": "ERR_INVALID_FORMAT"}
+    # The document whose call failed is asked for again, and only that one.
+    retried = extraction.run_increment(
+        spark, extraction.text_catalog(texts), ledger, extraction.HostedModel(lambda: EchoClient(True), 2),
+        RUN_TS, None, texts=texts).collect()
+    assert [(r.pdf_filename, r.clean_json) for r in retried] == [("b.pdf", '{"certificate_id": "77/25"}')]
 
 
 def test_pattern_backend_held_out_accuracy(spark, sf001):

@@ -66,6 +66,36 @@ def test_land_new_files_copies_unknown_pdfs(spark):
     assert catalog == {"a.pdf", "B.PDF", "known.pdf"}
 
 
+def test_sync_keeps_every_name_and_opens_only_new_files(spark):
+    remote, store, opened = (tempfile.mkdtemp(prefix=p) for p in ("remote-", "store-", "opened-"))
+    texts = os.path.join(tempfile.mkdtemp(prefix="texts-"), "texts")
+    # Made-up text-layer files; one is empty and one is not UTF-8.
+    for name, data in (("_x.pdf", b"under"), (".y.pdf", b"dot"), ("a b+%20.pdf", b"odd name"),
+                       ("empty.pdf", b""), ("bad.pdf", b"\xff\xfe")):
+        with open(os.path.join(remote, name), "wb") as out:
+            out.write(data)
+
+    def reader(content):
+        with open(os.path.join(opened, os.urandom(8).hex()), "w"):
+            pass
+        if not content:
+            raise ValueError("empty file")
+        return documents.plain_text_pages(content)
+
+    added = {r.pdf_filename: r.raw_text for r in
+             documents.sync_certificates(spark, remote, store, texts, reader).collect()}
+    assert added.pop("bad.pdf").startswith("ERROR_PDF: ")
+    assert added == {"_x.pdf": "under\n", ".y.pdf": "dot\n", "a b+%20.pdf": "odd name\n",
+                     "empty.pdf": "ERROR_PDF: empty file"}
+    assert len(os.listdir(opened)) == 5
+    with open(os.path.join(remote, "late.pdf"), "wb") as out:
+        out.write(b"late")
+    again = documents.sync_certificates(spark, remote, store, texts, reader).collect()
+    assert [(r.pdf_filename, r.raw_text) for r in again] == [("late.pdf", "late\n")]
+    assert len(os.listdir(opened)) == 6
+    assert documents.sync_certificates(spark, remote, store, texts, reader).count() == 0
+
+
 def test_page_joining():
     assert documents.join_pages(["a", "", "b"]) == "a\nb\n"
     assert documents.join_pages([]) == ""
@@ -73,7 +103,7 @@ def test_page_joining():
     def broken(_content):
         raise ValueError("EOF marker not found")
 
-    assert documents.read_document_text(b"x", broken) == "ERROR_PDF: EOF marker not found"
+    assert documents.read_document_text(lambda: b"x", broken) == "ERROR_PDF: EOF marker not found"
 
 
 def test_nightly_run(spark):
@@ -85,6 +115,24 @@ def test_nightly_run(spark):
     assert steps["order_milestones"] > 0 and steps["audit_certificates"] > 0
 
 
+def test_nightly_run_continues_from_the_night_before(spark):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    run_dir = tempfile.mkdtemp(prefix="nightly-")
+    brands = spark.read.parquet(f"{root}/marcas.parquet").drop("_ingested_at")
+    nights = [dt.datetime(2026, 1, day, tzinfo=dt.timezone.utc) for day in (10, 11)]
+    # The second night finds the brands table empty.
+    steps = [{r.step: r.rows for r in jobs.nightly_transform_run(
+        spark, root, night, run_dir, {"marcas": lambda: brands.where(keep)}).collect()}
+        for night, keep in zip(nights, ("true", "false"))]
+    ledger = spark.read.parquet(f"{run_dir}/stg_pdf__extracted")
+    added = [s["inference_ledger_increment"] for s in steps]
+    assert added[0] > 0 and ledger.count() == sum(added) == ledger.select("pdf_filename").distinct().count()
+    assert steps[1]["audit_certificates"] >= steps[0]["audit_certificates"] > 0
+    loads = spark.read.parquet(f"{run_dir}/raw/ordenes").select("_ingested_at").distinct().count()
+    assert loads == 2
+    assert spark.read.parquet(f"{run_dir}/raw/marcas").select("_ingested_at").distinct().count() == 1
+
+
 def test_sync_plan_edge_cases(spark):
     from labaudit.plans import files
 
