@@ -99,6 +99,10 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
     documents = read_documents(spark, tables).select("doc_id", "text")
     labels = spark.read.parquet(f"{tables}/labels.parquet").where(~held_out).select("doc_id", "toxic").distinct()
-    scored = toxicity.score_toxicity(documents, documents.join(labels, "doc_id").select("text", "toxic"))
+    # Chosen before the join, the bounded sample is all that is broadcast and no other text moves.
+    sample = [labels.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(toxicity.MAX_PER_CLASS)
+              for label in (0, 1)]
+    labelled = documents.join(F.broadcast(sample[0].unionByName(sample[1])), "doc_id").select("text", "toxic")
+    scored = toxicity.score_toxicity(documents, labelled)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
