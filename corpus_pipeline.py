@@ -30,11 +30,17 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest id of each group of near duplicates.
 
-    Documents without an id are compared with nothing and stay.
+    Rows that repeat an id with the same text leave one. Documents without an id are compared with
+    nothing and stay.
     """
-    groups = near_duplicates.near_duplicates(docs)
+    docs = docs.select(*COLUMNS)
+    groups = materialize_once(near_duplicates.near_duplicates(docs).where("doc_id is not null"))
     copies = groups.where("component_id != doc_id").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(*COLUMNS)
+    # Only ids that occur more than once need their texts compared.
+    repeated = groups.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
+    single = docs.join(copies.unionByName(repeated), "doc_id", "left_anti")
+    merged = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(merged)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
