@@ -87,11 +87,11 @@ def _set_maker(shingle: int):
 
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets reach the similarity."""
+    """The rows of ``pairs`` (``a``, ``b`` and others) whose full sets reach the similarity."""
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b"))
     both = pairs.join(b, "b").join(a, "a").withColumn("_common", F.size(F.array_intersect("_a", "_b")))
-    return both.where(F.col("_common") * 100 >= (F.size("_a") + F.size("_b") - F.col("_common")) * percent).select("a", "b")
+    return both.where(F.col("_common") * 100 >= (F.size("_a") + F.size("_b") - F.col("_common")) * percent).select(*pairs.columns)
 
 
 def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -116,7 +116,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     sets = materialize_once(texts.join(involved, "doc_id").mapInArrow(_set_maker(shingle), "node bigint, shingles array<bigint>")
                             .dropDuplicates(["node"]))
     component = entries.select("node").distinct().withColumn("component", F.col("node"))
-    compared = links = None
+    compared = None
     for number in count():
         labelled = entries.join(component, "node")
         # The first pivot of a bucket is its smallest document; later ones are drawn anew.
@@ -125,7 +125,9 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
                                               F.min_by(F.struct("node", "component"), order).alias("p"))
                   .where("least != most").select("key", "p"))
         pairs = (labelled.join(pivots, "key").where("component != p.component")
-                 .select(F.greatest("node", "p.node").alias("a"), F.least("node", "p.node").alias("b")).distinct())
+                 .select(F.greatest("node", "p.node").alias("a"), F.least("node", "p.node").alias("b"),
+                         F.greatest("component", "p.component").alias("from"), F.least("component", "p.component").alias("to"))
+                 .distinct())
         if number:
             pairs = pairs.join(compared, ["a", "b"], "left_anti")
         pairs = materialize_once(pairs)
@@ -133,10 +135,10 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
         if number and found.isEmpty():
             break
         compared = compared.unionByName(pairs) if number else pairs
-        links = links.unionByName(found) if number else found
-        linked = connected_components(links, "a", "b")
-        component = materialize_once(entries.select("node").distinct().join(linked, "node", "left")
-                                     .select("node", F.coalesce("component", "node").alias("component")))
+        # New links join whole components, so earlier links need not be followed again.
+        merged = connected_components(found, "from", "to").select(F.col("node").alias("component"), F.col("component").alias("merged"))
+        component = materialize_once(component.join(merged, "component", "left")
+                                     .select("node", F.coalesce("merged", "component").alias("component")))
     members = signed.join(groups.select(*same, "node"), same, "left").join(component, "node", "left")
     label = F.coalesce("component", "node", "doc_id")
     return members.select("doc_id", "n_shingles", label.alias("component_id"))
