@@ -7,7 +7,8 @@ differing symbol. Each chunk is therefore indexed once for every symbol that may
 other symbols, and every pair of signatures below that distance meets in some bucket.
 
 Documents with equal shingle sets share one representative. Buckets are not expanded into pairs:
-each member is compared with pivots of its bucket, on the full shingle sets. Linked documents form
+each member is compared with pivots of its bucket, first by the distance of short sketches and, if
+that leaves a link possible, on the full shingle sets. Linked documents form
 components, and further rounds compare only members that are still in different components with
 newly chosen pivots, until a round finds no link. So a group of any size costs a few comparisons
 per member, and hot buckets meet their pivots in plain joins, which Spark can split.
@@ -24,10 +25,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labaudit.llm.wordhash import Words, as_signed, find_words, mix, text_slices
-from labaudit.operators.broadcast import materialize_once
+from labaudit.operators.broadcast import broadcast_if_small, materialize_once
 from labaudit.operators.components import connected_components
 
 CHUNKS, CHUNK_SYMBOLS = 7, 6
+#: Standard errors by which a sketch may fall short of the similarity before its pair is ruled out.
+SKETCH_ERRORS = 5
 _MULTIPLIERS = np.random.default_rng(20).integers(0, 2**63, CHUNKS * CHUNK_SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -75,17 +78,41 @@ def _signer(shingle: int):
     return sign
 
 
+def sketch(shingles: np.ndarray) -> np.ndarray:
+    """256 symbols of a sorted set: one for the least hash of each part of the hash range, 0 if it has none."""
+    part, first = np.unique(shingles >> np.uint64(56), return_index=True)
+    symbols = np.zeros(256, dtype=np.int8)
+    symbols[part.astype(np.int64)] = (mix(shingles[first]) % np.uint64(127) + np.uint64(1)).astype(np.int8)
+    return symbols
+
+
 def _set_maker(shingle: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = list(shingle_sets(find_words(batch.column("text"), lower=True), shingle))
             offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
             values = as_signed(np.concatenate(sets)) if sets else np.zeros(0, np.int64)
-            yield pa.record_batch({"node": batch.column("doc_id"), "shingles": pa.ListArray.from_arrays(offsets, values)})
+            sketches = np.concatenate([sketch(s) for s in sets]) if sets else np.zeros(0, np.int8)
+            yield pa.record_batch({
+                "node": batch.column("doc_id"), "shingles": pa.ListArray.from_arrays(offsets, values),
+                "sketch": pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * 256, sketches)})
 
     return make
 
 
+def _within_distance(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The rows of ``pairs`` whose sketches are near enough for the similarity."""
+    a = sets.select(F.col("node").alias("a"), F.col("sketch").alias("_a"))
+    b = sets.select(F.col("node").alias("b"), F.col("sketch").alias("_b"))
+    # Parts that are empty in both sets say nothing and become null.
+    alike = F.zip_with("_a", "_b", lambda x, y: F.when(x != y, 0).when(x != 0, 1))
+    both = pairs.join(b, "b").join(a, "a").withColumn("_alike", F.filter(alike, lambda v: v.isNotNull()))
+    used, equal = F.size("_alike"), F.size(F.filter("_alike", lambda v: v == 1))
+    share = percent / 100
+    error = F.sqrt(F.lit(share * (1 - share)) * used)
+    return both.where(equal >= used * share - error * SKETCH_ERRORS).select(*pairs.columns)
+
+
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rows of ``pairs`` (``a``, ``b`` and others) whose full sets reach the similarity."""
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
@@ -109,12 +136,16 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
     groups = (signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
               .agg(F.min("doc_id").alias("node"), F.min_by("keys", "doc_id").alias("keys")))
     entries = groups.select("node", F.explode("keys").alias("key"))
-    crowded = entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
+    # Of buckets with the same members, which a digest tells, one is enough.
+    members = [F.count(F.lit(1)).alias("n"), F.min("node").alias("least"), F.max("node").alias("most"),
+               F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")]
+    crowded = (entries.groupBy("key").agg(*members).where("n > 1")
+               .groupBy("n", "least", "most", "x", "y").agg(F.min("key").alias("key")).select("key"))
     entries = materialize_once(entries.join(crowded, "key"))
 
-    involved = entries.select(F.col("node").alias("doc_id")).distinct()
-    sets = materialize_once(texts.join(involved, "doc_id").mapInArrow(_set_maker(shingle), "node bigint, shingles array<bigint>")
-                            .dropDuplicates(["node"]))
+    involved = broadcast_if_small(entries.select(F.col("node").alias("doc_id")).distinct())
+    sets = materialize_once(texts.join(involved, "doc_id").mapInArrow(
+        _set_maker(shingle), "node bigint, shingles array<bigint>, sketch array<tinyint>").dropDuplicates(["node"]))
     component = entries.select("node").distinct().withColumn("component", F.col("node"))
     compared = None
     for number in count():
@@ -124,14 +155,17 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
         pivots = (labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
                                               F.min_by(F.struct("node", "component"), order).alias("p"))
                   .where("least != most").select("key", "p"))
-        pairs = (labelled.join(pivots, "key").where("component != p.component")
+        # A bucket within one component stays so and is left out from here on.
+        met = materialize_once(labelled.join(pivots, "key"))
+        entries = met.select("node", "key")
+        pairs = (met.where("component != p.component")
                  .select(F.greatest("node", "p.node").alias("a"), F.least("node", "p.node").alias("b"),
                          F.greatest("component", "p.component").alias("from"), F.least("component", "p.component").alias("to"))
                  .distinct())
         if number:
-            pairs = pairs.join(compared, ["a", "b"], "left_anti")
+            pairs = pairs.join(compared.select("a", "b"), ["a", "b"], "left_anti")
         pairs = materialize_once(pairs)
-        found = materialize_once(_confirm(pairs, sets, percent))
+        found = materialize_once(_confirm(_within_distance(pairs, sets, percent), sets, percent))
         if number and found.isEmpty():
             break
         compared = compared.unionByName(pairs) if number else pairs
@@ -139,6 +173,6 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
         merged = connected_components(found, "from", "to").select(F.col("node").alias("component"), F.col("component").alias("merged"))
         component = materialize_once(component.join(merged, "component", "left")
                                      .select("node", F.coalesce("merged", "component").alias("component")))
-    members = signed.join(groups.select(*same, "node"), same, "left").join(component, "node", "left")
+    result = signed.join(groups.select(*same, "node"), same, "left").join(component, "node", "left")
     label = F.coalesce("component", "node", "doc_id")
-    return members.select("doc_id", "n_shingles", label.alias("component_id"))
+    return result.select("doc_id", "n_shingles", label.alias("component_id"))
