@@ -115,6 +115,9 @@ def _within_distance(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
 
 def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rows of ``pairs`` (``a``, ``b`` and others) whose full sets reach the similarity."""
+    # Only the sets of these pairs travel.
+    needed = broadcast_if_small(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+    sets = sets.join(needed, "node", "left_semi")
     a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
     b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b"))
     both = pairs.join(b, "b").join(a, "a").withColumn("_common", F.size(F.array_intersect("_a", "_b")))
@@ -165,7 +168,7 @@ def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -
         if number:
             pairs = pairs.join(compared.select("a", "b"), ["a", "b"], "left_anti")
         pairs = materialize_once(pairs)
-        found = materialize_once(_confirm(_within_distance(pairs, sets, percent), sets, percent))
+        found = materialize_once(_confirm(materialize_once(_within_distance(pairs, sets, percent)), sets, percent))
         if number and found.isEmpty():
             break
         compared = compared.unionByName(pairs) if number else pairs
