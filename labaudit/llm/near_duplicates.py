@@ -1,23 +1,22 @@
-"""Near-duplicate documents by MinHash signatures and a multi-index Hamming join.
-
-A signature is a row of 16-bit symbols, each equal in two documents with the probability of their
-Jaccard similarity. The signature is split into chunks. Two signatures that differ in fewer than
-two symbols per chunk on average have, by the pigeonhole principle, a chunk with at most one
-differing symbol. Each chunk is therefore indexed once for every symbol that may differ, by the
-other symbols, and every pair of signatures below that distance meets in some bucket.
-
-Documents with equal shingle sets share one representative. Buckets are not expanded into pairs:
-each member is compared with pivots of its bucket, first by the distance of short sketches and, if
-that leaves a link possible, on the full shingle sets. Linked documents form
-components, and further rounds compare only members that are still in different components with
-newly chosen pivots, until a round finds no link. So a group of any size costs a few comparisons
-per member, and hot buckets meet their pivots in plain joins, which Spark can split.
+"""Near-duplicate documents by an exact similarity join on rare shingles.
+
+All shingles have one fixed order, rare ones first. Two sets that reach the similarity share a
+shingle near the front of both, as too few would be left behind it otherwise. So each set is
+entered under its first shingles only, and every pair that may be linked meets in the bucket of its
+first common shingle. The positions there bound what the two sets can share, which rules out most
+pairs before any text is read. How common a shingle is comes from a sample of the documents: that
+decides the number of pairs to compare, never which links are found.
+
+Equal shingle sets share one node. Where large groups of copies would make many pairs, the members
+of a bucket are first compared with one pivot, drawn for each bucket anew, and linked documents form
+components. This goes on while it finds links and many pairs are left. In the end, every pair that
+still lies in two components and may be linked is compared.
 """
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +27,12 @@ from labaudit.llm.wordhash import Words, as_signed, find_words, mix, text_slices
 from labaudit.operators.broadcast import broadcast_if_small, materialize_once
 from labaudit.operators.components import connected_components
 
-CHUNKS, CHUNK_SYMBOLS = 7, 6
+#: Documents that tell how common a shingle is.
+SAMPLE_DOCUMENTS = 10_000
+#: Pairs for each bucket entry up to which all are compared without further pivots.
+PAIRS_PER_ENTRY = 8
 #: Standard errors by which a sketch may fall short of the similarity before its pair is ruled out.
 SKETCH_ERRORS = 5
-_MULTIPLIERS = np.random.default_rng(20).integers(0, 2**63, CHUNKS * CHUNK_SYMBOLS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -43,37 +44,46 @@ def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
         yield np.unique(hashes[bounds[i]:bounds[i + 1]]) if n >= size else whole[i:i + (n > 0)]
 
 
-def _index_keys(sets: list[np.ndarray]) -> np.ndarray:
-    """The bucket keys of each non-empty set: one per chunk and symbol that may differ."""
-    starts = np.concatenate([[0], np.cumsum([len(s) for s in sets])[:-1]])
-    flat = np.concatenate(sets)
-    symbols = np.stack([mix(np.minimum.reduceat(flat * m, starts)) & np.uint64(0xFFFF) for m in _MULTIPLIERS], 1)
-    chunks = symbols.reshape(len(sets), CHUNKS, CHUNK_SYMBOLS)
-    keys = []
-    for chunk in range(CHUNKS):
-        for free in range(CHUNK_SYMBOLS):
-            key = np.full(len(sets), chunk * CHUNK_SYMBOLS + free, dtype=np.uint64)
-            for k in range(CHUNK_SYMBOLS):
-                if k != free:
-                    key = mix(key * np.uint64(0x10001) + chunks[:, chunk, k] + np.uint64(1))
-            keys.append(key)
-    return np.stack(keys, 1)
-
-
-def _signer(shingle: int):
+def _lister(shingle: int):
+    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            sets = list(shingle_sets(find_words(batch.column("text"), lower=True), shingle))
+            yield pa.record_batch({"shingle": as_signed(np.concatenate(sets))})
+
+    return make
+
+
+def _common_shingles(texts: DataFrame, shingle: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that several sampled documents hold, sorted, and a rank of each that grows with their number."""
+    share = min(1.0, SAMPLE_DOCUMENTS / max(1, texts.count()))
+    counts = (texts.sample(share, seed=1).mapInArrow(_lister(shingle), "shingle bigint")
+              .groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 2").toArrow())
+    shingles = counts.column("shingle").to_numpy().astype(np.int64).view(np.uint64)
+    order = np.argsort(shingles)
+    return shingles[order], (np.log2(counts.column("n").to_numpy()[order]) * 8).astype(np.uint64)
+
+
+def ordered_front(shingles: np.ndarray, common: np.ndarray, rank: np.ndarray, percent: int) -> np.ndarray:
+    """The first shingles of a set, one of which any set of the similarity shares; as keys in their order."""
+    keys = shingles >> np.uint64(8)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        keys |= np.where(common[at] == shingles, rank[at], np.uint64(0)) << np.uint64(56)
+    return np.sort(keys)[:len(keys) * (100 - percent) // 100 + 1]
+
+
+def _signer(shingle: int, percent: int, common: np.ndarray, rank: np.ndarray):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = list(shingle_sets(find_words(batch.column("text"), lower=True), shingle))
-            sizes = np.array([len(s) for s in sets], dtype=np.int64)
-            keys = _index_keys([s for s in sets if len(s)]) if sizes.any() else np.zeros((0, 1), np.uint64)
-            width = np.where(sizes > 0, keys.shape[1], 0)
-            offsets = np.concatenate([[0], np.cumsum(width)]).astype(np.int32)
+            fronts = [ordered_front(s, common, rank, percent) for s in sets]
+            offsets = np.concatenate([[0], np.cumsum([len(f) for f in fronts])]).astype(np.int32)
             yield pa.record_batch({
-                "doc_id": batch.column("doc_id"), "n_shingles": sizes,
-                # Sums over a set identify it: equal sets agree, others do not but by a 128-bit accident.
-                "set_a": as_signed(np.array([s.sum(dtype=np.uint64) for s in sets], dtype=np.uint64)),
-                "set_b": as_signed(np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)),
-                "keys": pa.ListArray.from_arrays(offsets, as_signed(keys.ravel()))})
+                "doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"),
+                "n_shingles": np.array([len(s) for s in sets], dtype=np.int64),
+                # A sum over a set identifies it: equal sets agree, others do not but by a 64-bit accident.
+                "node": as_signed(np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)),
+                "front": pa.ListArray.from_arrays(offsets, as_signed(np.concatenate(fronts)))})
 
     return sign
 
@@ -86,20 +96,41 @@ def sketch(shingles: np.ndarray) -> np.ndarray:
     return symbols
 
 
-def _set_maker(shingle: int):
+def _sketcher(shingle: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sets = list(shingle_sets(find_words(batch.column("text"), lower=True), shingle))
-            offsets = np.concatenate([[0], np.cumsum([len(s) for s in sets])]).astype(np.int32)
-            values = as_signed(np.concatenate(sets)) if sets else np.zeros(0, np.int64)
-            sketches = np.concatenate([sketch(s) for s in sets]) if sets else np.zeros(0, np.int8)
+            sketches = [sketch(s) for s in shingle_sets(find_words(batch.column("text"), lower=True), shingle)]
             yield pa.record_batch({
-                "node": batch.column("doc_id"), "shingles": pa.ListArray.from_arrays(offsets, values),
-                "sketch": pa.ListArray.from_arrays(np.arange(len(sets) + 1, dtype=np.int32) * 256, sketches)})
+                "node": batch.column("node"),
+                "sketch": pa.ListArray.from_arrays(np.arange(len(sketches) + 1, dtype=np.int32) * 256, np.concatenate(sketches))})
 
     return make
 
 
+def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_slices(batches):
+        packed = [zlib.compress(t, 1) for t in batch.column("text").cast(pa.binary()).to_pylist()]
+        yield pa.record_batch({"node": batch.column("node"), "packed": pa.array(packed, pa.binary())})
+
+
+def _confirmer(shingle: int, percent: int):
+    def sets(packed: pa.Array) -> Iterator[np.ndarray]:
+        texts = pa.array([zlib.decompress(t) for t in packed.to_pylist()], pa.large_binary()).view(pa.large_string())
+        return shingle_sets(find_words(texts, lower=True), shingle)
+
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 256):
+                part = batch.slice(at, 256)
+                linked = []
+                for x, y in zip(sets(part.column("_a")), sets(part.column("_b"))):
+                    common = len(np.intersect1d(x, y, assume_unique=True))
+                    linked.append(common * 100 >= (len(x) + len(y) - common) * percent)
+                yield part.select(["a", "b", "from", "to"]).filter(pa.array(linked))
+
+    return confirm
+
+
 def _within_distance(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The rows of ``pairs`` whose sketches are near enough for the similarity."""
     a = sets.select(F.col("node").alias("a"), F.col("sketch").alias("_a"))
@@ -113,69 +144,115 @@ def _within_distance(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFra
     return both.where(equal >= used * share - error * SKETCH_ERRORS).select(*pairs.columns)
 
 
-def _confirm(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` (``a``, ``b`` and others) whose full sets reach the similarity."""
-    # Only the sets of these pairs travel.
-    needed = broadcast_if_small(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
-    sets = sets.join(needed, "node", "left_semi")
-    a = sets.select(F.col("node").alias("a"), F.col("shingles").alias("_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("shingles").alias("_b"))
-    both = pairs.join(b, "b").join(a, "a").withColumn("_common", F.size(F.array_intersect("_a", "_b")))
-    return both.where(F.col("_common") * 100 >= (F.size("_a") + F.size("_b") - F.col("_common")) * percent).select(*pairs.columns)
+def _confirm(pairs: DataFrame, packed: DataFrame, shingle: int, percent: int) -> DataFrame:
+    """The rows of ``pairs`` whose full sets reach the similarity."""
+    # Packed texts travel, as they take less room than their sets.
+    a = packed.select(F.col("node").alias("a"), F.col("packed").alias("_a"))
+    b = packed.select(F.col("node").alias("b"), F.col("packed").alias("_b"))
+    return broadcast_if_small(pairs).join(b, "b").join(a, "a").mapInArrow(_confirmer(shingle, percent), pairs.schema)
 
 
-def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
-    """``(doc_id, n_shingles, component_id)`` per row of ``documents`` (``doc_id``, ``text``).
+def _pivot_pairs(entries: DataFrame, number: int) -> DataFrame:
+    """Every entry with one pivot of its bucket."""
+    pivots = entries.groupBy("key").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", "key", F.lit(number))).alias("p"))
+    return (entries.join(broadcast_if_small(pivots), "key").where("component != p.component")
+            .select(F.greatest("node", "p.node").alias("a"), F.least("node", "p.node").alias("b"),
+                    F.greatest("component", "p.component").alias("from"), F.least("component", "p.component").alias("to"))
+            .distinct())
 
-    Documents are linked when their shingle sets have a Jaccard similarity of ``percent`` or more;
-    ``component_id`` is the smallest id reachable over links. Words are in lower case (A-Z). Texts
-    without words have no shingles and no links. Ids should be unique; of different texts under one
-    id, one stands for all. A null id is linked to nothing and gets a null component.
+
+def _open_pairs(entries: DataFrame, percent: int) -> DataFrame:
+    """All pairs of a bucket that lie in two components and may reach the similarity."""
+    # Members of the bucket's main component meet only the others, so a large one costs no pairs of its own.
+    outside = F.col("component") != F.col("main")
+    larger = entries.select("key", outside.cast("int").alias("side"), F.col("node").alias("b"), F.col("component").alias("to"),
+                            F.col("at").alias("_at_b"), F.col("size").alias("_size_b"))
+    sides = F.explode(F.when(outside, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1))))
+    smaller = entries.where("early").select("key", sides.alias("side"), F.col("node").alias("a"), F.col("component").alias("from"),
+                                            F.col("at").alias("_at_a"), F.col("size").alias("_size_a"))
+    left = F.least(F.col("_size_a") - F.col("_at_a"), F.col("_size_b") - F.col("_at_b"))
+    return (smaller.join(larger, ["key", "side"])
+            .where((F.col("from") != F.col("to"))
+                   & ((F.col("_size_a") < F.col("_size_b")) | (F.col("_size_a") == F.col("_size_b")) & (F.col("a") < F.col("b")))
+                   & (left * (100 + percent) >= (F.col("_size_a") + F.col("_size_b")) * percent))
+            .select("a", "b", "from", "to").distinct())
+
+
+def group_texts(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``(doc_id, text_hash, n_shingles, component_id, is_first)`` per row of ``documents``.
+
+    Like ``near_duplicates``, with ``xxhash64`` of the text, which tells rows of one id apart, and
+    whether the row comes first in its component by id and hash.
     """
-    texts = documents.select("doc_id", "text")
+    texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
     signed = materialize_once(texts.mapInArrow(
-        _signer(shingle), "doc_id bigint, n_shingles bigint, set_a bigint, set_b bigint, keys array<bigint>"))
-    same = ["n_shingles", "set_a", "set_b"]
-    groups = (signed.where("n_shingles > 0 and doc_id is not null").groupBy(*same)
-              .agg(F.min("doc_id").alias("node"), F.min_by("keys", "doc_id").alias("keys")))
-    entries = groups.select("node", F.explode("keys").alias("key"))
-    # Of buckets with the same members, which a digest tells, one is enough.
+        _signer(shingle, percent, *_common_shingles(texts, shingle)),
+        "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint, front array<bigint>"))
+    nodes = materialize_once(signed.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("n_shingles").alias("size"), F.first("front").alias("front")))
+    entries = nodes.select("node", "size", F.posexplode("front").alias("at", "key"))
+    # In the smaller set of a pair, the first common shingle stands earlier still.
+    early = (F.col("size") - F.col("at")) * (100 + percent) >= F.col("size") * 2 * percent
+    entries = entries.withColumn("early", early)
+    crowded = materialize_once(entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("early").alias("early"))
+                               .where("n > 1 and early").select("key"))
+    entries = materialize_once(entries.join(broadcast_if_small(crowded), "key"))
+    # Of buckets with the same members, which a digest tells, the first in order is enough.
     members = [F.count(F.lit(1)).alias("n"), F.min("node").alias("least"), F.max("node").alias("most"),
                F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")]
-    crowded = (entries.groupBy("key").agg(*members).where("n > 1")
-               .groupBy("n", "least", "most", "x", "y").agg(F.min("key").alias("key")).select("key"))
-    entries = materialize_once(entries.join(crowded, "key"))
-
-    involved = broadcast_if_small(entries.select(F.col("node").alias("doc_id")).distinct())
-    sets = materialize_once(texts.join(involved, "doc_id").mapInArrow(
-        _set_maker(shingle), "node bigint, shingles array<bigint>, sketch array<tinyint>").dropDuplicates(["node"]))
-    component = entries.select("node").distinct().withColumn("component", F.col("node"))
-    compared = None
-    for number in count():
-        labelled = entries.join(component, "node")
-        # The first pivot of a bucket is its smallest document; later ones are drawn anew.
-        order = F.col("node") if number == 0 else F.xxhash64("node", F.lit(number))
-        pivots = (labelled.groupBy("key").agg(F.min("component").alias("least"), F.max("component").alias("most"),
-                                              F.min_by(F.struct("node", "component"), order).alias("p"))
-                  .where("least != most").select("key", "p"))
-        # A bucket within one component stays so and is left out from here on.
-        met = materialize_once(labelled.join(pivots, "key"))
-        entries = met.select("node", "key")
-        pairs = (met.where("component != p.component")
-                 .select(F.greatest("node", "p.node").alias("a"), F.least("node", "p.node").alias("b"),
-                         F.greatest("component", "p.component").alias("from"), F.least("component", "p.component").alias("to"))
-                 .distinct())
-        if number:
-            pairs = pairs.join(compared.select("a", "b"), ["a", "b"], "left_anti")
-        pairs = materialize_once(pairs)
-        found = materialize_once(_confirm(materialize_once(_within_distance(pairs, sets, percent)), sets, percent))
-        if number and found.isEmpty():
+    distinct = (entries.groupBy("key").agg(*members)
+                .groupBy("n", "least", "most", "x", "y").agg(F.min("key").alias("key")).select("key"))
+    entries = materialize_once(entries.join(broadcast_if_small(materialize_once(distinct)), "key"))
+
+    def texts_of(pairs: DataFrame) -> DataFrame:
+        ends = broadcast_if_small(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
+        return texts.join(broadcast_if_small(nodes.join(ends, "node").select("node", "first.*")), ["doc_id", "text_hash"]).select("node", "text")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        sketches = materialize_once(texts_of(pairs).mapInArrow(_sketcher(shingle), "node bigint, sketch array<tinyint>").dropDuplicates(["node"]))
+        near = materialize_once(_within_distance(pairs, sketches, percent))
+        packed = texts_of(near).mapInArrow(_pack, "node bigint, packed binary").dropDuplicates(["node"])
+        return materialize_once(_confirm(near, packed, shingle, percent))
+
+    component = materialize_once(entries.select("node").distinct().withColumn("component", F.col("node")))
+    number, last = 0, False
+    while not last:
+        labelled = entries.join(broadcast_if_small(component), "node")
+        buckets = materialize_once(
+            labelled.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
+            .groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("_main"))
+            .where("n > _main.n").select("key", "n", F.col("_main.component").alias("main"), (F.col("n") - F.col("_main.n")).alias("others")))
+        n_entries, n_pairs = buckets.agg(F.sum("n"), F.sum(F.col("n").cast("double") * F.col("others"))).first()
+        if n_entries is None:
             break
-        compared = compared.unionByName(pairs) if number else pairs
+        # A bucket within one component stays so and is left out.
+        met = materialize_once(labelled.join(broadcast_if_small(buckets.select("key", "main")), "key"))
+        last = n_pairs <= n_entries * PAIRS_PER_ENTRY or number > 0 and found.isEmpty()
+        found = linked(materialize_once(_open_pairs(met, percent) if last else _pivot_pairs(met, number)))
         # New links join whole components, so earlier links need not be followed again.
         merged = connected_components(found, "from", "to").select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        component = materialize_once(component.join(merged, "component", "left")
+        component = materialize_once(component.join(broadcast_if_small(merged), "component", "left")
                                      .select("node", F.coalesce("merged", "component").alias("component")))
-    result = signed.join(groups.select(*same, "node"), same, "left").join(component, "node", "left")
-    label = F.coalesce("component", "node", "doc_id")
-    return result.select("doc_id", "n_shingles", label.alias("component_id"))
+        entries = met.select("key", "node", "size", "at", "early")
+        number += 1
+    labels = materialize_once(nodes.select("node", "first").join(broadcast_if_small(component), "node", "left")
+                              .select("node", "first", F.coalesce("component", "node").alias("component")))
+    leaders = labels.groupBy("component").agg(F.min("first").alias("leader"))
+    labels = labels.join(broadcast_if_small(leaders), "component").select("node", "leader")
+    own = F.struct("doc_id", "text_hash")
+    # Rows without an id or without words are in no component but their own.
+    leader = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("leader")).otherwise(own)
+    return (signed.select("doc_id", "text_hash", "n_shingles", "node").join(broadcast_if_small(labels), "node", "left")
+            .select("doc_id", "text_hash", "n_shingles", leader.getField("doc_id").alias("component_id"),
+                    (leader == own).alias("is_first")))
+
+
+def near_duplicates(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
+    """``(doc_id, n_shingles, component_id)`` per row of ``documents`` (``doc_id``, ``text``).
+
+    Documents are linked when their shingle sets have a Jaccard similarity of ``percent`` or more;
+    ``component_id`` is the smallest id reachable over links. Words are in lower case (A-Z). Texts
+    without words have no shingles and no links. Different texts under one id are rows of their own.
+    A null id is linked to nothing and gets a null component.
+    """
+    return group_texts(documents, shingle, percent).select("doc_id", "n_shingles", "component_id")
