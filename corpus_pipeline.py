@@ -30,17 +30,19 @@ def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document of smallest id of each group of near duplicates.
 
-    Rows that repeat an id with the same text leave one. Documents without an id are compared with
-    nothing and stay.
+    Rows that repeat an id with the same text leave one; different texts under one id are judged
+    each on its own. Documents without an id are compared with nothing and stay.
     """
     docs = docs.select(*COLUMNS)
-    groups = materialize_once(near_duplicates.near_duplicates(docs).where("doc_id is not null"))
-    copies = groups.where("component_id != doc_id").select("doc_id").distinct()
-    # Only ids that occur more than once need their texts compared.
-    repeated = groups.where("component_id = doc_id").groupBy("doc_id").count().where("count > 1").select("doc_id")
-    single = docs.join(copies.unionByName(repeated), "doc_id", "left_anti")
-    merged = docs.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
-    return single.unionByName(merged)
+    row = ["doc_id", "text_hash"]
+    groups = materialize_once(near_duplicates.group_texts(docs).where("doc_id is not null").select(*row, "is_first"))
+    copies = groups.where("not is_first").select(*row).distinct()
+    # Only rows that occur more than once need their texts compared.
+    repeated = groups.where("is_first").groupBy(*row).count().where("count > 1").select(*row)
+    docs = docs.withColumn("text_hash", F.xxhash64("text"))
+    single = docs.join(copies.unionByName(repeated), row, "left_anti")
+    merged = docs.join(repeated, row, "left_semi").dropDuplicates(["doc_id", "text"])
+    return single.unionByName(merged).select(*COLUMNS)
 
 
 def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -25,3 +25,13 @@ def test_stages_drop_mask_and_mix(spark, tmp_path):
     assert {r.doc_id for r in mixed} == {1, 3}
     assert all("Zk93hTq0Lm27Xw" not in r.text for r in mixed)
     assert sum(r.n_words for r in mixed) >= 350
+
+
+def test_a_copy_does_not_take_another_text_of_its_id_along(spark):
+    rng = random.Random(4)
+    first, other, third = prose(rng, 100), prose(rng, 100), prose(rng, 100)
+    rows = [(1, first), (7, first), (7, other), (7, other), (8, third), (8, f"{third} end"), (None, first)]
+    docs = spark.createDataFrame([(i, t, "en", "s", len(t)) for i, t in rows],
+                                 "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    kept = [(r.doc_id, r.text.removesuffix(" end")) for r in corpus_pipeline.deduplicate(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, first), (7, other), (8, third), (None, first)], key=str)
