@@ -25,6 +25,12 @@ def words(text: Column) -> Column:
     return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(WORD), F.lit(0))
 
 
+def words_with_space(text: Column) -> Column:
+    """The words of a text with the white space around them; joined, they are the text again."""
+    space = r"[\x20\x09-\x0D]*"
+    return F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(space + WORD + space), F.lit(0))
+
+
 def total(values: Column) -> Column:
     """Sum of an array of integers as ``bigint``."""
     return F.aggregate(values, F.lit(0).cast("long"), lambda acc, x: acc + x)

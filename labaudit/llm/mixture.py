@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from labaudit.llm.arrays import WORD, let, words
+from labaudit.llm.arrays import WORD, let, words_with_space
 
 BLOCK_WORDS = 128
 SHARD_WORDS = 1_000_000
@@ -129,8 +129,9 @@ def mix(packed: DataFrame, slots: DataFrame, text: str | None = None,
     """The mix: one row for each slot and document piece in it.
 
     Adds ``shard``, ``slot``, ``block``, ``first_word`` (of the piece in its document) and
-    ``n_words`` to the document's columns. The column named ``text`` is cut to the piece's words,
-    joined by single spaces. Documents without words are in no block.
+    ``n_words`` to the document's columns. The column named ``text`` is cut to the piece's words
+    with the white space after them, so the pieces of a document join to its text. Documents without
+    words are in no block.
     """
     offset, size = F.col("offset"), F.col("size")
     blocks = F.sequence(F.floor(offset / block_words), F.floor((offset + size - 1) / block_words))
@@ -138,11 +139,11 @@ def mix(packed: DataFrame, slots: DataFrame, text: str | None = None,
     def cut(word_list: Column | None, block: Column) -> Column:
         first = F.greatest(block * block_words - offset, F.lit(0)).cast("int")
         n = (F.least(size, (block + 1) * block_words - offset) - first).cast("int")
-        own = [] if word_list is None else [F.array_join(F.slice(word_list, first + 1, n), " ").alias(text)]
+        own = [] if word_list is None else [F.array_join(F.slice(word_list, first + 1, n), "").alias(text)]
         return F.struct(block.alias("block"), first.alias("first_word"), n.alias("n_words"), *own)
 
     pieces = (F.transform(blocks, lambda b: cut(None, b)) if text is None else
-              let(words(F.col(text)), lambda w: F.transform(blocks, lambda b: cut(w, b))))
+              let(words_with_space(F.col(text)), lambda w: F.transform(blocks, lambda b: cut(w, b))))
     others = [c for c in packed.columns if c != text]
     return (packed.where("size > 0").select(*others, F.explode(pieces).alias("_piece"))
             .select(*others, "_piece.*").join(slots.hint("merge"), ["source_no", "block"]))
