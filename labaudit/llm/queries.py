@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labaudit.llm import chat_format, contamination, mixture, near_duplicates, personal_data, quality, repeated_passages, secrets, toxicity
+from labaudit.llm import (centroids, chat_format, contamination, language, merkle, mixture, near_duplicates, personal_data,
+                          quality, repeated_passages, secrets, toxicity)
 from labaudit.llm.arrays import total
 from labaudit.llm.spans import count_kind, render
 from labaudit.operators.broadcast import materialize_once
@@ -106,3 +107,46 @@ def document_toxicity(spark: SparkSession, tables: str) -> DataFrame:
     scored = toxicity.score_toxicity(documents, labelled)
     return scored.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def document_language(spark: SparkSession, tables: str) -> DataFrame:
+    """Language of every document, by a model that saw only the labels outside the held-out quarter.
+
+    A document without a letter is ``und``. ``accepted`` is false where the text is unlike all languages.
+    """
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4 == 2, F.lit(False))
+    documents = read_documents(spark, tables)
+    labelled = documents.where(F.col("doc_id").isNotNull() & ~held_out).select("text", "lang")
+    found = language.find_language(documents.select("doc_id", "text"), labelled)
+    return found.select("doc_id", held_out.alias("held_out"), F.coalesce("language", F.lit("und")).alias("lang_pred"),
+                        F.col("similarity").alias("score"), "accepted")
+
+
+def dataset_manifest(spark: SparkSession, tables: str) -> DataFrame:
+    """Hash tree over all documents, and whether each row still leads to its root.
+
+    For every fifth id the text is presented in lower case (A-Z), which the check must notice.
+    """
+    capitals = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
+    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    digest_with = lambda text: merkle.row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), F.col("n_chars"), text)
+    rows = read_documents(spark, tables).select(
+        "doc_id", "source", digest_with(F.col("text")).alias("digest"),
+        F.when(changed, digest_with(F.translate("text", capitals, capitals.lower()))).alias("presented"))
+    checked = merkle.check_rows(rows.withColumn("presented", F.coalesce("presented", "digest")))
+    return checked.select("doc_id", "leaf", "subroot", "root", F.col("proof").alias("proof_sha256"),
+                          F.col("folded").alias("folded_root"), (F.col("folded") == F.col("root")).alias("verified"))
+
+
+def embedding_clusters(spark: SparkSession, tables: str) -> DataFrame:
+    """Every embedding of 64 finite components in one of 16 clusters, after three moves of the centroids."""
+    vectors = spark.read.parquet(f"{tables}/embeddings.parquet").select(
+        "vec_id", centroids.whole_numbers(F.col("embedding"), width=64, scale=64).alias("vector")).where("vector is not null")
+    drawn = digest(F.concat(F.lit("1:"), F.col("vec_id").cast("string"))).asc_nulls_last()
+    assigned, clusters = centroids.cluster_vectors(vectors, drawn, clusters=16, rounds=3)
+    inertia = sum(c["inertia"] for c in clusters)
+    about = spark.createDataFrame(
+        [(c["cluster"], c["inertia"], inertia, ",".join(map(str, c["centroid"]))) for c in clusters],
+        "cluster int, cluster_inertia bigint, inertia bigint, centroid string")
+    return assigned.join(F.broadcast(about), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", digest(F.col("centroid")).alias("centroid_sha256"))
