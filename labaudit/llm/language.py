@@ -27,8 +27,8 @@ from labaudit.llm.wordhash import text_slices
 SAMPLE, LANGUAGES = 2_000, 100
 #: Centroids of each language, and steps to fit them.
 CENTROIDS, STEPS = 4, 10
-#: A text is rejected if it lies ``FURTHER`` times as far away as all but a share ``OUTSIDE`` of the sampled texts.
-OUTSIDE, FURTHER = 0.005, 1.2
+#: A text is rejected if it lies ``FURTHER`` times as far away as all but a share ``OUTSIDE`` of labelled texts do.
+OUTSIDE, FURTHER = 0.005, 1.1
 BUCKETS_LOG2 = 12
 BUCKETS = 1 << BUCKETS_LOG2
 # Texts that are described at a time.
@@ -147,7 +147,9 @@ def fit(labelled: DataFrame) -> Model | None:
         fitted = fit_centroids(own)
         centroids.append(fitted)
         names += [language] * len(fitted)
-        distance = np.quantile(1 - (own @ fitted.T).max(axis=1), 1 - OUTSIDE)
+        # Usual distances come from texts that the centroids they are measured to have not seen.
+        unseen = own[1::2] if len(own) > 1 else own
+        distance = np.quantile(1 - (unseen @ fit_centroids(own[::2]).T).max(axis=1), 1 - OUTSIDE)
         least += [1 - FURTHER * distance] * len(fitted)
     return Model(rarity, np.vstack(centroids), names, np.array(least)) if names else None
 
