@@ -1,38 +1,38 @@
-"""Near-duplicate documents by an exact similarity join on rare shingles.
-
-All shingles have one fixed order, rare ones first. Two sets that reach the similarity share a
-shingle near the front of both, as too few would be left behind it otherwise. So each set is
-entered under its first shingles only, and every pair that may be linked meets in the bucket of its
-first common shingle. The positions there bound what the two sets can share, which rules out most
-pairs before any text is read. How common a shingle is comes from a sample of the documents: that
-decides the number of pairs to compare, never which links are found.
-
-Equal shingle sets share one node. Where large groups of copies would make many pairs, the members
-of a bucket are first compared with one pivot, drawn for each bucket anew, and linked documents form
-components. This goes on while it finds links and many pairs are left. In the end, every pair that
-still lies in two components and may be linked is compared.
+"""Near-duplicate documents by MinHash signatures in several indexes.
+
+A signature has one short symbol for each of 50 random orders of all shingles: a code of the text's first
+shingle in that order. Two texts agree in a symbol as often as their shingle sets are alike. The signature is
+cut into 10 chunks of 5. If two signatures differ in at most 19 symbols, some chunk differs in at most
+one, because 10 chunks with two errors each would make 20. So every chunk is entered once for each place
+where that error may be, with the symbol there left out, and all such pairs share an entry.
+
+Texts that share an entry are compared on their full shingle sets. One text of each entry, the one with
+most company, is compared with all others first and joins most of them to one group. The others are then
+described by what they lack and add against that text, which is short. From these differences follows
+how much any two of them share, exactly, so groups of thousands need no further sets.
+
+Equal shingle sets are one node throughout, however many copies a text has.
 """
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labaudit.llm.wordhash import Words, as_signed, find_words, mix, text_slices
-from labaudit.operators.broadcast import broadcast_if_small, materialize_once
+from labaudit.operators.broadcast import broadcast_if_small
 from labaudit.operators.components import connected_components
+from labaudit.session import new_run_dir
+from labaudit.sources.sinks import publish_table
 
-#: Documents that tell how common a shingle is.
-SAMPLE_DOCUMENTS = 10_000
-#: Pairs for each bucket entry up to which all are compared without further pivots.
-PAIRS_PER_ENTRY = 8
-#: Standard errors by which a sketch may fall short of the similarity before its pair is ruled out.
-SKETCH_ERRORS = 5
+#: Chunks of a signature, and symbols in each. At 80% similarity 2 of 1,000,000 pairs share no entry.
+CHUNKS, WIDTH = 10, 5
+#: One random order of all hashes for each symbol: the products with an odd number, modulo 2**64.
+_ORDERS = np.random.default_rng(1).integers(0, 1 << 63, CHUNKS * WIDTH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
 def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
@@ -44,138 +44,108 @@ def shingle_sets(words: Words, size: int) -> Iterator[np.ndarray]:
         yield np.unique(hashes[bounds[i]:bounds[i + 1]]) if n >= size else whole[i:i + (n > 0)]
 
 
-def _lister(shingle: int):
-    def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_slices(batches):
-            sets = list(shingle_sets(find_words(batch.column("text"), lower=True), shingle))
-            yield pa.record_batch({"shingle": as_signed(np.concatenate(sets))})
-
-    return make
-
-
-def _common_shingles(texts: DataFrame, shingle: int) -> tuple[np.ndarray, np.ndarray]:
-    """Shingles that several sampled documents hold, sorted, and a rank of each that grows with their number."""
-    share = min(1.0, SAMPLE_DOCUMENTS / max(1, texts.count()))
-    counts = (texts.sample(share, seed=1).mapInArrow(_lister(shingle), "shingle bigint")
-              .groupBy("shingle").agg(F.count(F.lit(1)).alias("n")).where("n > 2").toArrow())
-    shingles = counts.column("shingle").to_numpy().astype(np.int64).view(np.uint64)
-    order = np.argsort(shingles)
-    return shingles[order], (np.log2(counts.column("n").to_numpy()[order]) * 8).astype(np.uint64)
+def signatures(sets: list[np.ndarray]) -> np.ndarray:
+    """One row of 16-bit symbols for each set; an empty set has zeros."""
+    sizes = np.array([len(s) for s in sets])
+    found = np.zeros((len(sets), len(_ORDERS)), dtype=np.int16)
+    if sizes.any():
+        hashes, used = np.concatenate(sets), sizes > 0
+        starts = (np.cumsum(sizes) - sizes)[used]
+        for k, order in enumerate(_ORDERS):
+            found[used, k] = (mix(np.minimum.reduceat(hashes * order, starts)) >> np.uint64(48)).astype(np.uint16).view(np.int16)
+    return found
 
 
-def ordered_front(shingles: np.ndarray, common: np.ndarray, rank: np.ndarray, percent: int) -> np.ndarray:
-    """The first shingles of a set, one of which any set of the similarity shares; as keys in their order."""
-    keys = shingles >> np.uint64(8)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
-        keys |= np.where(common[at] == shingles, rank[at], np.uint64(0)) << np.uint64(56)
-    return np.sort(keys)[:len(keys) * (100 - percent) // 100 + 1]
+def _list_array(lengths: list[int], values: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32), values)
 
 
-def _signer(shingle: int, percent: int, common: np.ndarray, rank: np.ndarray):
+def _signer(shingle: int):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
             sets = list(shingle_sets(find_words(batch.column("text"), lower=True), shingle))
-            fronts = [ordered_front(s, common, rank, percent) for s in sets]
-            offsets = np.concatenate([[0], np.cumsum([len(f) for f in fronts])]).astype(np.int32)
             yield pa.record_batch({
                 "doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"),
                 "n_shingles": np.array([len(s) for s in sets], dtype=np.int64),
                 # A sum over a set identifies it: equal sets agree, others do not but by a 64-bit accident.
                 "node": as_signed(np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64)),
-                "front": pa.ListArray.from_arrays(offsets, as_signed(np.concatenate(fronts)))})
+                "signature": _list_array([len(_ORDERS)] * len(sets), signatures(sets).ravel())})
 
     return sign
 
 
-def sketch(shingles: np.ndarray) -> np.ndarray:
-    """256 symbols of a sorted set: one for the least hash of each part of the hash range, 0 if it has none."""
-    part, first = np.unique(shingles >> np.uint64(56), return_index=True)
-    symbols = np.zeros(256, dtype=np.int8)
-    symbols[part.astype(np.int64)] = (mix(shingles[first]) % np.uint64(127) + np.uint64(1)).astype(np.int8)
-    return symbols
-
-
-def _sketcher(shingle: int):
+def _lister(shingle: int):
     def make(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
-            sketches = [sketch(s) for s in shingle_sets(find_words(batch.column("text"), lower=True), shingle)]
-            yield pa.record_batch({
-                "node": batch.column("node"),
-                "sketch": pa.ListArray.from_arrays(np.arange(len(sketches) + 1, dtype=np.int32) * 256, np.concatenate(sketches))})
+            sets = list(shingle_sets(find_words(batch.column("text"), lower=True), shingle))
+            yield pa.record_batch({"node": batch.column("node"),
+                                   "shingles": _list_array([len(s) for s in sets], as_signed(np.concatenate(sets)))})
 
     return make
 
 
-def _pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches):
-        packed = [zlib.compress(t, 1) for t in batch.column("text").cast(pa.binary()).to_pylist()]
-        yield pa.record_batch({"node": batch.column("node"), "packed": pa.array(packed, pa.binary())})
-
-
-def _confirmer(shingle: int, percent: int):
-    def sets(packed: pa.Array) -> Iterator[np.ndarray]:
-        texts = pa.array([zlib.decompress(t) for t in packed.to_pylist()], pa.large_binary()).view(pa.large_string())
-        return shingle_sets(find_words(texts, lower=True), shingle)
-
-    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 256):
-                part = batch.slice(at, 256)
-                linked = []
-                for x, y in zip(sets(part.column("_a")), sets(part.column("_b"))):
-                    common = len(np.intersect1d(x, y, assume_unique=True))
-                    linked.append(common * 100 >= (len(x) + len(y) - common) * percent)
-                yield part.select(["a", "b", "from", "to"]).filter(pa.array(linked))
-
-    return confirm
-
-
-def _within_distance(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The rows of ``pairs`` whose sketches are near enough for the similarity."""
-    a = sets.select(F.col("node").alias("a"), F.col("sketch").alias("_a"))
-    b = sets.select(F.col("node").alias("b"), F.col("sketch").alias("_b"))
-    # Parts that are empty in both sets say nothing and become null.
-    alike = F.zip_with("_a", "_b", lambda x, y: F.when(x != y, 0).when(x != 0, 1))
-    both = pairs.join(b, "b").join(a, "a").withColumn("_alike", F.filter(alike, lambda v: v.isNotNull()))
-    used, equal = F.size("_alike"), F.size(F.filter("_alike", lambda v: v == 1))
-    share = percent / 100
-    error = F.sqrt(F.lit(share * (1 - share)) * used)
-    return both.where(equal >= used * share - error * SKETCH_ERRORS).select(*pairs.columns)
-
-
-def _confirm(pairs: DataFrame, packed: DataFrame, shingle: int, percent: int) -> DataFrame:
-    """The rows of ``pairs`` whose full sets reach the similarity."""
-    # Packed texts travel, as they take less room than their sets.
-    a = packed.select(F.col("node").alias("a"), F.col("packed").alias("_a"))
-    b = packed.select(F.col("node").alias("b"), F.col("packed").alias("_b"))
-    return broadcast_if_small(pairs).join(b, "b").join(a, "a").mapInArrow(_confirmer(shingle, percent), pairs.schema)
-
-
-def _pivot_pairs(entries: DataFrame, number: int) -> DataFrame:
-    """Every entry with one pivot of its bucket."""
-    pivots = entries.groupBy("key").agg(F.min_by(F.struct("node", "component"), F.xxhash64("node", "key", F.lit(number))).alias("p"))
-    return (entries.join(broadcast_if_small(pivots), "key").where("component != p.component")
-            .select(F.greatest("node", "p.node").alias("a"), F.least("node", "p.node").alias("b"),
-                    F.greatest("component", "p.component").alias("from"), F.least("component", "p.component").alias("to"))
-            .distinct())
-
-
-def _open_pairs(entries: DataFrame, percent: int) -> DataFrame:
-    """All pairs of a bucket that lie in two components and may reach the similarity."""
-    # Members of the bucket's main component meet only the others, so a large one costs no pairs of its own.
-    outside = F.col("component") != F.col("main")
-    larger = entries.select("key", outside.cast("int").alias("side"), F.col("node").alias("b"), F.col("component").alias("to"),
-                            F.col("at").alias("_at_b"), F.col("size").alias("_size_b"))
-    sides = F.explode(F.when(outside, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(1))))
-    smaller = entries.where("early").select("key", sides.alias("side"), F.col("node").alias("a"), F.col("component").alias("from"),
-                                            F.col("at").alias("_at_a"), F.col("size").alias("_size_a"))
-    left = F.least(F.col("_size_a") - F.col("_at_a"), F.col("_size_b") - F.col("_at_b"))
-    return (smaller.join(larger, ["key", "side"])
-            .where((F.col("from") != F.col("to"))
-                   & ((F.col("_size_a") < F.col("_size_b")) | (F.col("_size_a") == F.col("_size_b")) & (F.col("a") < F.col("b")))
-                   & (left * (100 + percent) >= (F.col("_size_a") + F.col("_size_b")) * percent))
-            .select("a", "b", "from", "to").distinct())
+def _stored(rows: DataFrame) -> DataFrame:
+    return publish_table(rows, new_run_dir(rows.sparkSession, "near-duplicates"))
+
+
+def _entries(nodes: DataFrame) -> DataFrame:
+    """``(key, left_out, node, size)``: each chunk of a signature without each of its symbols in turn."""
+    symbol = lambda chunk, k: F.col("signature")[chunk * WIDTH + k]
+    made = []
+    for chunk in range(CHUNKS):
+        for error in range(WIDTH):
+            rest = [symbol(chunk, k) for k in range(WIDTH) if k != error]
+            # Equal chunks meet in all their entries and need only the first, where nodes always differ.
+            left_out = symbol(chunk, error).cast("long") if error else F.col("node")
+            made.append(F.struct(F.xxhash64(F.lit(chunk * WIDTH + error), *rest).alias("key"), left_out.alias("left_out")))
+    return nodes.select("node", "size", F.inline(F.array(*made)))
+
+
+def _alike(shared: Column, size_a: Column, size_b: Column, percent: int) -> Column:
+    """Whether two sets with ``shared`` common shingles reach the similarity."""
+    return shared * (100 + percent) >= (size_a + size_b) * percent
+
+
+def _stars(nodes: DataFrame) -> DataFrame:
+    """Entries that several nodes share, each with the ``pivot`` of its key: the node that meets most others."""
+    entries = _entries(nodes).repartition("key")
+    shared = _stored(entries.join(entries.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "key"))
+    company = shared.groupBy("node").agg(F.sum("n").alias("company"))
+    pivots = shared.join(company, "node").groupBy("key").agg(
+        F.max(F.struct("company", F.col("node").alias("pivot"), F.col("size").alias("pivot_size"))).alias("p"))
+    return _stored(shared.drop("n").join(pivots.select("key", "p.pivot", "p.pivot_size"), "key"))
+
+
+def _differences(stars: DataFrame, texts: DataFrame, nodes: DataFrame, shingle: int) -> DataFrame:
+    """What each node lacks of its pivot's shingles and what it adds to them."""
+    wanted = nodes.join(stars.select("node").distinct(), "node").select("node", "first.*")
+    sets = _stored(texts.join(broadcast_if_small(wanted), ["doc_id", "text_hash"]).select("node", "text")
+                   .mapInArrow(_lister(shingle), "node bigint, shingles array<bigint>").dropDuplicates(["node"]))
+    pairs = stars.select("node", "pivot").distinct()
+    both = (pairs.join(sets, "node")
+            .join(sets.select(F.col("node").alias("pivot"), F.col("shingles").alias("pivot_shingles")), "pivot"))
+    return _stored(both.select("node", "pivot", F.array_except("pivot_shingles", "shingles").alias("lacks"),
+                               F.array_except("shingles", "pivot_shingles").alias("adds")))
+
+
+def _links_between_groups(stars: DataFrame, differences: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
+    """Pairs of groups that contain linked nodes, from all nodes that share a key but no group."""
+    grouped = stars.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    mixed = grouped.groupBy("key").agg((F.min("group") != F.max("group")).alias("mixed")).where("mixed").select("key")
+    members = _stored(grouped.join(mixed, "key").join(differences, ["node", "pivot"])
+                      .select("key", "left_out", "group", "size", "pivot_size", "lacks", "adds"))
+    a, b = members.alias("a"), members.alias("b")
+    col = lambda side, name: F.col(f"{side}.{name}")
+    n = lambda side, name: F.size(col(side, name))
+    # The pivot's shingles that neither lacks, and the others that both add; first at most, then exactly.
+    most = col("a", "pivot_size") - F.greatest(n("a", "lacks"), n("b", "lacks")) + F.least(n("a", "adds"), n("b", "adds"))
+    exact = (col("a", "pivot_size") - F.size(F.array_union(col("a", "lacks"), col("b", "lacks")))
+             + F.size(F.array_intersect(col("a", "adds"), col("b", "adds"))))
+    linked = F.when(_alike(most, col("a", "size"), col("b", "size"), percent),
+                    _alike(exact, col("a", "size"), col("b", "size"), percent)).otherwise(False)
+    return a.join(b, (col("a", "key") == col("b", "key")) & (col("a", "group") < col("b", "group"))
+                  & (col("a", "left_out") != col("b", "left_out")) & linked).select(
+        col("a", "group").alias("src"), col("b", "group").alias("dst")).distinct()
 
 
 def group_texts(documents: DataFrame, shingle: int = 5, percent: int = 80) -> DataFrame:
@@ -185,64 +155,27 @@ def group_texts(documents: DataFrame, shingle: int = 5, percent: int = 80) -> Da
     whether the row comes first in its component by id and hash.
     """
     texts = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash"))
-    signed = materialize_once(texts.mapInArrow(
-        _signer(shingle, percent, *_common_shingles(texts, shingle)),
-        "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint, front array<bigint>"))
-    nodes = materialize_once(signed.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
-        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.first("n_shingles").alias("size"), F.first("front").alias("front")))
-    entries = nodes.select("node", "size", F.posexplode("front").alias("at", "key"))
-    # In the smaller set of a pair, the first common shingle stands earlier still.
-    early = (F.col("size") - F.col("at")) * (100 + percent) >= F.col("size") * 2 * percent
-    entries = entries.withColumn("early", early)
-    crowded = materialize_once(entries.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.max("early").alias("early"))
-                               .where("n > 1 and early").select("key"))
-    entries = materialize_once(entries.join(broadcast_if_small(crowded), "key"))
-    # Of buckets with the same members, which a digest tells, the first in order is enough.
-    members = [F.count(F.lit(1)).alias("n"), F.min("node").alias("least"), F.max("node").alias("most"),
-               F.bit_xor(F.xxhash64("node")).alias("x"), F.bit_xor(F.xxhash64("node", F.lit(1))).alias("y")]
-    distinct = (entries.groupBy("key").agg(*members)
-                .groupBy("n", "least", "most", "x", "y").agg(F.min("key").alias("key")).select("key"))
-    entries = materialize_once(entries.join(broadcast_if_small(materialize_once(distinct)), "key"))
-
-    def texts_of(pairs: DataFrame) -> DataFrame:
-        ends = broadcast_if_small(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct())
-        return texts.join(broadcast_if_small(nodes.join(ends, "node").select("node", "first.*")), ["doc_id", "text_hash"]).select("node", "text")
-
-    def linked(pairs: DataFrame) -> DataFrame:
-        sketches = materialize_once(texts_of(pairs).mapInArrow(_sketcher(shingle), "node bigint, sketch array<tinyint>").dropDuplicates(["node"]))
-        near = materialize_once(_within_distance(pairs, sketches, percent))
-        packed = texts_of(near).mapInArrow(_pack, "node bigint, packed binary").dropDuplicates(["node"])
-        return materialize_once(_confirm(near, packed, shingle, percent))
-
-    component = materialize_once(entries.select("node").distinct().withColumn("component", F.col("node")))
-    number, last = 0, False
-    while not last:
-        labelled = entries.join(broadcast_if_small(component), "node")
-        buckets = materialize_once(
-            labelled.groupBy("key", "component").agg(F.count(F.lit(1)).alias("n"))
-            .groupBy("key").agg(F.sum("n").alias("n"), F.max(F.struct("n", "component")).alias("_main"))
-            .where("n > _main.n").select("key", "n", F.col("_main.component").alias("main"), (F.col("n") - F.col("_main.n")).alias("others")))
-        n_entries, n_pairs = buckets.agg(F.sum("n"), F.sum(F.col("n").cast("double") * F.col("others"))).first()
-        if n_entries is None:
-            break
-        # A bucket within one component stays so and is left out.
-        met = materialize_once(labelled.join(broadcast_if_small(buckets.select("key", "main")), "key"))
-        last = n_pairs <= n_entries * PAIRS_PER_ENTRY or number > 0 and found.isEmpty()
-        found = linked(materialize_once(_open_pairs(met, percent) if last else _pivot_pairs(met, number)))
-        # New links join whole components, so earlier links need not be followed again.
-        merged = connected_components(found, "from", "to").select(F.col("node").alias("component"), F.col("component").alias("merged"))
-        component = materialize_once(component.join(broadcast_if_small(merged), "component", "left")
-                                     .select("node", F.coalesce("merged", "component").alias("component")))
-        entries = met.select("key", "node", "size", "at", "early")
-        number += 1
-    labels = materialize_once(nodes.select("node", "first").join(broadcast_if_small(component), "node", "left")
-                              .select("node", "first", F.coalesce("component", "node").alias("component")))
-    leaders = labels.groupBy("component").agg(F.min("first").alias("leader"))
-    labels = labels.join(broadcast_if_small(leaders), "component").select("node", "leader")
+    signed = _stored(texts.mapInArrow(
+        _signer(shingle), "doc_id bigint, text_hash bigint, n_shingles bigint, node bigint, signature array<smallint>"))
+    nodes = _stored(signed.where("n_shingles > 0 and doc_id is not null").groupBy("node").agg(
+        F.min(F.struct("doc_id", "text_hash")).alias("first"), F.max("n_shingles").alias("size"), F.first("signature").alias("signature")))
+    stars = _stars(nodes)
+    differences = _differences(stars, texts, nodes, shingle)
+    sizes = stars.select("node", "pivot", "size", "pivot_size").distinct()
+    near = differences.join(sizes, ["node", "pivot"]).where(
+        _alike(F.col("size") - F.size("adds"), F.col("size"), F.col("pivot_size"), percent))
+    groups = _stored(connected_components(near, "node", "pivot"))
+    merged = connected_components(_links_between_groups(stars, differences, groups, percent))
+    merged = merged.select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    grouped = (nodes.select("node", "first").join(groups, "node", "left").withColumn("component", F.coalesce("component", "node"))
+               .join(merged, "component", "left").select("node", "first", F.coalesce("merged", "component").alias("component")))
+    grouped = _stored(grouped)
+    leaders = grouped.groupBy("component").agg(F.min("first").alias("leader"))
+    leaders = grouped.join(leaders, "component").select("node", "leader")
     own = F.struct("doc_id", "text_hash")
     # Rows without an id or without words are in no component but their own.
     leader = F.when(F.col("doc_id").isNotNull() & (F.col("n_shingles") > 0), F.col("leader")).otherwise(own)
-    return (signed.select("doc_id", "text_hash", "n_shingles", "node").join(broadcast_if_small(labels), "node", "left")
+    return (signed.select("doc_id", "text_hash", "n_shingles", "node").join(leaders, "node", "left")
             .select("doc_id", "text_hash", "n_shingles", leader.getField("doc_id").alias("component_id"),
                     (leader == own).alias("is_first")))
 

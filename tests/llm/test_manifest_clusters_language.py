@@ -122,9 +122,9 @@ def test_languages_of_odd_texts(spark):
     rng = random.Random(1)
     say = lambda letters: " ".join("".join(rng.choice(letters) for _ in range(5)) for _ in range(60))
     labelled = spark.createDataFrame(
-        [(say("aeioust"), "x") for _ in range(40)] + [(say("bcdfgüß"), "y") for _ in range(40)] + [(None, "z"), ("abc", None), ("1 2", "z")],
+        [(say("aeioust"), "x") for _ in range(40)] + [(say("bcdfgüé"), "y") for _ in range(40)] + [(None, "z"), ("abc", None), ("1 2", "z")],
         "text string, lang string")
-    texts = [None, "", "12 !?", say("aeioust"), say("bcdfgüß").upper(), "漢字 漢字", say("aeioust") * 3000]
+    texts = [None, "", "12 !?", say("aeioust"), say("bcdfgüé").upper(), "漢字 漢字", say("aeioust") * 3000]
     documents = spark.createDataFrame([(i, t, "old") for i, t in enumerate(texts)] * 2, "id int, text string, language string")
     found = language.find_language(documents, labelled)
     assert found.columns == ["id", "text", "language", "similarity", "accepted"] and found.count() == 14
