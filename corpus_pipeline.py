@@ -23,8 +23,10 @@ def _with_text(documents: DataFrame, text) -> DataFrame:
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Remove failing lines, and documents that the quality rules reject."""
-    judged = quality.clean_lines(docs.select(*COLUMNS)).where("quality.kept")
-    return _with_text(judged, F.col("quality.cleaned"))
+    judged = quality.clean_lines(docs.select(*COLUMNS))
+    # As the output of a generator the verdict is computed once, and not again for the filter and each column.
+    judged = judged.select("doc_id", "lang", "source", F.inline_outer(F.array("quality"))).where("kept")
+    return _with_text(judged, F.col("cleaned"))
 
 
 def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
