@@ -35,3 +35,10 @@ def test_a_copy_does_not_take_another_text_of_its_id_along(spark):
                                  "doc_id bigint, text string, lang string, source string, n_chars bigint")
     kept = [(r.doc_id, r.text.removesuffix(" end")) for r in corpus_pipeline.deduplicate(spark, docs, "").collect()]
     assert sorted(kept, key=str) == sorted([(1, first), (7, other), (8, third), (None, first)], key=str)
+
+
+def test_cleaning_measures_each_text_once(spark):
+    docs = spark.createDataFrame([(1, "a", "en", "s", 1)], "doc_id bigint, text string, lang string, source string, n_chars bigint")
+    judged, cleaned = (df._jdf.queryExecution().optimizedPlan().toString().count("regexp_extract_all")
+                       for df in (corpus_pipeline.quality.clean_lines(docs), corpus_pipeline.clean(spark, docs, "")))
+    assert 0 < cleaned <= judged
