@@ -179,15 +179,19 @@ def ledger_drain_runs(spark: SparkSession, root: str, n: int = extraction.DEFAUL
 
 
 def llm_field_extraction(spark: SparkSession, root: str,
-                         backend: extraction.ModelBackend | None = None,
-                         run_ts: dt.datetime = DEFAULT_RUN_TS) -> DataFrame:
-    """Send every stored certificate text to a model and collect one raw answer each.
+                         client_factory: Callable[[], object] = extraction.PatternClient,
+                         run_ts: dt.datetime = DEFAULT_RUN_TS, run_dir: str | None = None) -> DataFrame:
+    """Send every stored certificate text with the extraction prompt to a model; one raw answer each.
 
-    Without a hosted model configured, the offline pattern backend answers.
+    ``client_factory`` makes the client of each task (see ``extraction.HostedModel``). Without one, a
+    stand-in that looks for the printed lines in the prompt answers. Give the same ``run_dir`` again
+    to go on where a run stopped.
     """
     t = Tables(spark, root)
-    backend = backend or extraction.PatternExtractor(t.textos_certificados)
-    return extraction.ledger_in_plan(t.textos_certificados, backend, run_ts)
+    out = run_dir or new_run_dir(spark, "field_extraction")
+    backend = extraction.HostedModel(client_factory)
+    return extraction.run_increment(spark, extraction.text_catalog(t.textos_certificados), f"{out}/stg_pdf__extracted",
+                                    backend, run_ts, n=None, texts=t.textos_certificados)
 
 
 # ---------------------------------------------------------------- parsing
@@ -592,12 +596,17 @@ def truncated_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def stream_new_documents(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,
-                         run_dir: str | None = None) -> DataFrame:
-    """Process each remote certificate PDF of the streamed file listing once."""
+                         run_dir: str | None = None, store: str | None = None,
+                         reader: documents.PageReader = documents.pypdf_pages) -> DataFrame:
+    """Process each remote certificate PDF of the streamed file listing once.
+
+    With ``store``, the folder that holds the files, their texts are appended to ``texts`` in ``run_dir``.
+    """
     out = run_dir or new_run_dir(spark, "new_documents")
     listing = stream_table(spark, root, "listado_archivos", max_files_per_trigger)
     return streaming_documents.stream_new_documents(
-        listing, f"{out}/new_files", f"{out}/_checkpoint")
+        listing, f"{out}/new_files", f"{out}/_checkpoint",
+        store and streaming_documents.extract_new_texts(store, f"{out}/texts", reader))
 
 
 def stream_inference_ledger(spark: SparkSession, root: str, max_files_per_trigger: int | None = None,

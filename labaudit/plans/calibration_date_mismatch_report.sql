@@ -1,89 +1,16 @@
--- Printed calibration date against the order calibration date.
-WITH txt AS (
-    SELECT pdf_filename, min(file_date) AS file_date, max(length(raw_text)) AS n_chars
-    FROM textos_certificados
-    GROUP BY pdf_filename
-),
-ans AS (
-    SELECT pdf_filename, modelo, arg_min(llm_raw_response, _processed_at) AS llm_raw_response
-    FROM respuestas_llm
-    WHERE modelo = 'lm-large'
-    GROUP BY pdf_filename, modelo
-),
-ledger_raw AS (
-    SELECT txt.pdf_filename, ans.modelo, txt.file_date AS file_timestamp,
-           txt.n_chars > 10000 AS is_truncated, ans.llm_raw_response,
-           nullif(regexp_extract(ans.llm_raw_response, '(?s)\{.*?\}'), '') AS obj
-    FROM txt JOIN ans ON ans.pdf_filename = txt.pdf_filename
-),
-ledger AS (
-    SELECT pdf_filename, modelo, file_timestamp, is_truncated, llm_raw_response,
-           CASE WHEN obj IS NOT NULL AND json_valid(obj)
-                     AND NOT regexp_matches(obj, ',\s*\}')
-                     AND len(json_keys(obj)) = len(list_distinct(json_keys(obj)))
-                THEN obj END AS clean_json
-    FROM ledger_raw
-),
-fields AS (
-    SELECT pdf_filename, modelo, file_timestamp, is_truncated, clean_json, llm_raw_response,
-           coalesce(json_extract_string(clean_json, '$.certificate_id'),
-                    json_extract_string(clean_json, '$.certificate_nro'),
-                    json_extract_string(clean_json, '$.id')) AS raw_id,
-           json_extract_string(clean_json, '$.serial_number') AS serial_number,
-           trim(json_extract_string(clean_json, '$.calibration_date')) AS d,
-           replace(json_extract_string(clean_json, '$.raw_temperature'), ',', '.') AS t,
-           replace(json_extract_string(clean_json, '$.raw_temp_u'), ',', '.') AS tu,
-           replace(json_extract_string(clean_json, '$.raw_humidity'), ',', '.') AS h,
-           replace(json_extract_string(clean_json, '$.raw_hum_u'), ',', '.') AS hu
-    FROM ledger
-),
-parsed AS (
-    SELECT pdf_filename, modelo, file_timestamp, is_truncated,
-           CASE WHEN regexp_full_match(raw_id, '[0-9]{4}/[0-9]{2}') THEN raw_id END AS certificate_id,
-           CASE WHEN regexp_full_match(raw_id, '[0-9]{4}/[0-9]{2}') THEN substr(raw_id, 1, 4) END AS order_id,
-           serial_number,
-           CASE WHEN regexp_full_match(d, '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
-                THEN CAST(try_strptime(d, '%d/%m/%Y') AS DATE) END AS calibration_date,
-           CASE WHEN regexp_full_match(t, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(t AS DOUBLE) END AS nominal_temperature_c,
-           CASE WHEN regexp_full_match(tu, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(tu AS DOUBLE) END AS temperature_uncertainty_c,
-           CASE WHEN regexp_full_match(h, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(h AS DOUBLE) END AS nominal_humidity_pct,
-           CASE WHEN regexp_full_match(hu, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN TRY_CAST(hu AS DOUBLE) END AS humidity_uncertainty_pct,
-           CASE WHEN clean_json IS NULL THEN 'ERR_JSON_NULL'
-                WHEN raw_id IS NULL THEN 'ERR_MISSING_ID'
-                WHEN NOT regexp_full_match(raw_id, '[0-9]{4}/[0-9]{2}') THEN 'ERR_INVALID_FORMAT'
-                WHEN is_truncated THEN 'WARN_TRUNCATED'
-                ELSE 'OK' END AS ai_status,
-           clean_json, llm_raw_response
-    FROM fields
-),
-accepted AS (
-    SELECT * FROM parsed WHERE ai_status = 'OK'
-),
-cur_orders AS (
-    SELECT CAST(id AS VARCHAR) AS order_id,
-           CAST(id_instrumento_cliente AS VARCHAR) AS instrument_id,
-           CAST(remito_in AS VARCHAR) AS entry_note_id,
-           CAST(remito_out AS VARCHAR) AS delivery_note_id,
-           CAST(id_ultimo_estado AS VARCHAR) AS last_state_id,
-           CASE prioridad WHEN 1 THEN 'High' WHEN 2 THEN 'Urgent' ELSE 'Normal' END AS priority_level,
-           coalesce(lower(trim(calibracion_in_situ)) = 'si', false) AS is_onsite_calibration,
-           try_strptime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at,
-           try_strptime(fecha_ingreso, '%Y-%m-%d %H:%M:%S') AS entered_at,
-           try_strptime(fecha_calibracion, '%Y-%m-%d %H:%M:%S') AS calibrated_at,
-           try_strptime(fecha_aprobado, '%Y-%m-%d %H:%M:%S') AS approved_at,
-           try_strptime(fecha_certificado, '%Y-%m-%d %H:%M:%S') AS certified_at,
-           try_strptime(fecha_entrega, '%Y-%m-%d %H:%M:%S') AS delivered_at,
-           fechapactada AS promised_date
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) AS rn
-        FROM ordenes
-    ) AS t
-    WHERE rn = 1
+-- A certificate counts if its earliest answer holds a number like 1234/25 and its text fits the prompt.
+WITH answers AS (
+    SELECT pdf_filename, regexp_extract(arg_min(llm_raw_response, _processed_at), '(?s)\{.*?\}') AS answer
+    FROM respuestas_llm WHERE modelo = 'lm-large' GROUP BY ALL
+), certificates AS (
+    SELECT pdf_filename, coalesce(answer ->> '$.certificate_id', answer ->> '$.certificate_nro', answer ->> '$.id') AS number,
+           trim(answer ->> '$.calibration_date') AS printed
+    FROM answers SEMI JOIN (
+        SELECT pdf_filename FROM textos_certificados GROUP BY ALL HAVING max(length(raw_text)) <= 10000) USING (pdf_filename)
+    WHERE json_valid(answer) AND answer NOT SIMILAR TO '(?s).*,\s*\}' AND len(json_keys(answer)) = len(list_distinct(json_keys(answer)))
 )
-SELECT a.pdf_filename, a.order_id, a.calibration_date AS document_date,
-       CAST(o.calibrated_at AS DATE) AS recorded_date,
-       CAST(a.calibration_date - CAST(o.calibrated_at AS DATE) AS INTEGER) AS days_apart
-FROM accepted AS a
-JOIN cur_orders AS o ON o.order_id = a.order_id
-WHERE a.calibration_date IS NOT NULL AND o.calibrated_at IS NOT NULL
-  AND a.calibration_date <> CAST(o.calibrated_at AS DATE)
+SELECT pdf_filename, number[:4] AS order_id, document_date, recorded_date, (document_date - recorded_date)::INTEGER AS days_apart
+FROM (SELECT *, try_strptime(printed, '%d/%m/%Y')::DATE AS document_date FROM certificates
+      WHERE number SIMILAR TO '[0-9]{4}/[0-9]{2}' AND printed SIMILAR TO '[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}')
+JOIN (SELECT DISTINCT ON (id) id, try_cast(fecha_calibracion AS TIMESTAMP)::DATE AS recorded_date FROM ordenes ORDER BY id, _ingested_at DESC) AS o ON o.id::VARCHAR = number[:4]
+WHERE document_date <> recorded_date

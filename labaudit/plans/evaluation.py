@@ -62,7 +62,7 @@ def _stack_fields(wide: DataFrame, by: tuple[str, ...]) -> DataFrame:
     return (wide.select(*by, "labels",
                         F.expr(f"stack({len(SCORED_FIELDS)}, {stack}) AS (field, labelled, matched)"))
                 .select(*by, "field", "labels", "labelled", "matched",
-                        (F.lit(100.0) * F.col("matched") / F.col("labels")).alias("accuracy_pct")))
+                        F.try_divide(F.lit(100.0) * F.col("matched"), "labels").alias("accuracy_pct")))
 
 
 def accuracy_by_field(matrix: DataFrame, by: tuple[str, ...] = ()) -> DataFrame:

@@ -15,16 +15,19 @@ Model backends:
   baseline whose accuracy is measured against the hand labels like any model.
 * ``HostedModel`` calls a completion client from Python workers
   (``mapInPandas``); the client is created once per task and the number of
-  partitions bounds the number of concurrent calls.
+  partitions bounds the number of concurrent calls. Each task stores the calls it
+  made in small parts as it goes (see ``plans.attempts``), so that no answer is paid
+  for twice when a task, an executor or the ledger's write fails.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
+import json
+import re
 import uuid
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import pandas as pd
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -34,6 +37,8 @@ from pyspark.sql import types as T
 from labaudit.functions import jsonfields, text
 from labaudit.functions.decode import instant
 from labaudit.operators.batching import first_n_by
+from labaudit.plans.attempts import AttemptLog
+from labaudit.session import new_run_dir
 from labaudit.sources.sinks import path_exists
 
 # The model in production; the other stored models answer a few files.
@@ -100,6 +105,14 @@ class ModelBackend:
         """Restrict candidate names to those the backend can answer."""
         return names
 
+    def beside(self, ledger_path: str) -> ModelBackend:
+        """The backend for runs into this ledger."""
+        return self
+
+    def failures(self, spark: SparkSession) -> DataFrame | None:
+        """Calls that gave no answer per file (``pdf_filename, failures``), if the backend knows them."""
+        return None
+
     def complete(self, batch: DataFrame, capped: bool = False) -> DataFrame:
         """Answers for the batch; ``capped`` says the batch is a small capped selection."""
         raise NotImplementedError
@@ -167,36 +180,56 @@ class PatternExtractor(ModelBackend):
             F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("llm_raw_response"))
 
 
+class PatternClient:
+    """Stand-in for a hosted model: answers a prompt by the patterns of the printed lines in it."""
+
+    def complete(self, prompt: str) -> str:
+        found = {key: re.search(pattern, prompt) for key, pattern in CERTIFICATE_LINE_PATTERNS.items()}
+        return json.dumps({key: hit and hit[1] or None for key, hit in found.items()}, ensure_ascii=False)
+
+
 @dataclass
 class HostedModel(ModelBackend):
     """Calls a hosted model from Python workers, one client per task.
 
     ``client_factory()`` returns an object with ``complete(prompt) -> str``.
-    ``concurrency`` partitions bound the number of simultaneous calls. A failed
-    call is logged and gives no answer, so its document stays pending and the
-    next run asks again; a document that always fails keeps its place in the batch.
+    ``concurrency`` partitions bound the number of simultaneous calls. ``attempts`` is
+    a folder that all executors share, by default beside the ledger, where every call is
+    kept: answers found there are not paid for again. A failed call gives no answer, so its
+    document stays pending, and later batches take documents with fewer failures first.
     """
 
     client_factory: Callable[[], object]
     concurrency: int = 8
+    attempts: str | None = None
+
+    def beside(self, ledger_path: str) -> ModelBackend:
+        return replace(self, attempts=self.attempts or f"{ledger_path.rstrip('/')}.calls")
+
+    def failures(self, spark: SparkSession) -> DataFrame | None:
+        return AttemptLog(self.attempts).failures(spark) if self.attempts else None
 
     def complete(self, batch: DataFrame, capped: bool = False) -> DataFrame:
-        factory = self.client_factory
+        log = AttemptLog(self.attempts or new_run_dir(batch.sparkSession, "model_calls"))
+        factory, run = self.client_factory, uuid.uuid4().hex
+        paid = log.answers(batch.sparkSession)
 
         def call(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             client = factory()
-            for pdf in batches:
-                out = []
-                for name, prompt in zip(pdf["pdf_filename"], pdf["prompt"]):
-                    try:
-                        out.append((name, client.complete(prompt)))
-                    except Exception:  # the other documents go on
-                        logging.getLogger(__name__).exception("no answer for %s", name)
-                yield pd.DataFrame(out, columns=["pdf_filename", "llm_raw_response"], dtype=object)
-
-        return (batch.select("pdf_filename", "prompt")
-                .repartition(self.concurrency)
-                .mapInPandas(call, "pdf_filename string, llm_raw_response string"))
+            with log.task(run) as calls:
+                for pdf in batches:
+                    out = []
+                    for name, prompt in zip(pdf["pdf_filename"], pdf["prompt"]):
+                        answer = calls.once(name, lambda: client.complete(prompt))
+                        if answer is not None:
+                            out.append((name, answer))
+                    yield pd.DataFrame(out, columns=["pdf_filename", "llm_raw_response"], dtype=object)
+
+        # Dealt by name, a repeated task gets the same documents and finds the calls of the first one.
+        asked = (batch.select("pdf_filename", "prompt").join(paid, "pdf_filename", "left_anti")
+                 .repartition(self.concurrency, "pdf_filename")
+                 .mapInPandas(call, "pdf_filename string, llm_raw_response string"))
+        return asked.unionByName(paid.join(batch.select("pdf_filename"), "pdf_filename", "left_semi"))
 
 
 # ---------------------------------------------------------------- ledger
@@ -247,14 +280,20 @@ def run_increment(spark: SparkSession, catalog: DataFrame, ledger_path: str,
     """One extraction run: infer on up to ``n`` pending names and append them to the ledger.
 
     ``catalog`` is ``text_catalog`` of the text table. The batch is the ``n``
-    pending names first by code point (all of them when ``n`` is None).
-    Inference happens inside the single write job of the run, so answers are
-    stored by the same job that pays for them; a rerun skips every stored name.
+    pending names first by code point (all of them when ``n`` is None); names that
+    the model failed on come after the others, so they never fill the batches.
+    A rerun skips every name in the ledger.
     Each run writes its own folder below the ledger, so a failed run leaves no
     partial rows. Returns the rows this run added, read back from storage.
     """
+    backend = backend.beside(ledger_path)
     pending = pending_names(catalog, read_ledger(spark, ledger_path), backend)
-    batch = pending if n is None else first_n_by(pending, "pdf_filename", n)
+    failures = backend.failures(spark)
+    order = ["pdf_filename"]
+    if failures is not None:
+        pending = pending.join(failures, "pdf_filename", "left").fillna(0, "failures")
+        order = ["failures", "pdf_filename"]
+    batch = pending if n is None else first_n_by(pending, order, n)
     rows = ledger_rows(batch, backend, run_ts, texts, cap, capped=n is not None)
     run_path = f"{ledger_path.rstrip('/')}/{RUN_COLUMN}={run_id or uuid.uuid4().hex}"
     rows.write.mode("errorifexists").parquet(run_path)

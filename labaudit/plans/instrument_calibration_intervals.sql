@@ -1,30 +1,6 @@
--- Previous calibration of the same instrument and the gap.
-WITH cur_orders AS (
-    SELECT CAST(id AS VARCHAR) AS order_id,
-           CAST(id_instrumento_cliente AS VARCHAR) AS instrument_id,
-           CAST(remito_in AS VARCHAR) AS entry_note_id,
-           CAST(remito_out AS VARCHAR) AS delivery_note_id,
-           CAST(id_ultimo_estado AS VARCHAR) AS last_state_id,
-           CASE prioridad WHEN 1 THEN 'High' WHEN 2 THEN 'Urgent' ELSE 'Normal' END AS priority_level,
-           coalesce(lower(trim(calibracion_in_situ)) = 'si', false) AS is_onsite_calibration,
-           try_strptime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at,
-           try_strptime(fecha_ingreso, '%Y-%m-%d %H:%M:%S') AS entered_at,
-           try_strptime(fecha_calibracion, '%Y-%m-%d %H:%M:%S') AS calibrated_at,
-           try_strptime(fecha_aprobado, '%Y-%m-%d %H:%M:%S') AS approved_at,
-           try_strptime(fecha_certificado, '%Y-%m-%d %H:%M:%S') AS certified_at,
-           try_strptime(fecha_entrega, '%Y-%m-%d %H:%M:%S') AS delivered_at,
-           fechapactada AS promised_date
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) AS rn
-        FROM ordenes
-    ) AS t
-    WHERE rn = 1
-)
-SELECT instrument_id, order_id, calibrated_at, previous_calibrated_at,
-       date_diff('second', previous_calibrated_at, calibrated_at) / 86400.0::DOUBLE AS days_since_previous
-FROM (
-    SELECT instrument_id, order_id, calibrated_at,
-           lag(calibrated_at) OVER (PARTITION BY instrument_id
-                                    ORDER BY calibrated_at, CAST(order_id AS BIGINT)) AS previous_calibrated_at
-    FROM cur_orders
-    WHERE instrument_id IS NOT NULL AND calibrated_at IS NOT NULL) AS t
+-- Each calibration of an instrument beside the one before it; order ids settle equal times.
+SELECT id_instrumento_cliente::VARCHAR AS instrument_id, id::VARCHAR AS order_id, moment AS calibrated_at,
+       lag(moment) OVER history AS previous_calibrated_at, epoch(moment - lag(moment) OVER history) / 86400 AS days_since_previous
+FROM (SELECT DISTINCT ON (id) id, id_instrumento_cliente, try_cast(fecha_calibracion AS TIMESTAMP) AS moment FROM ordenes ORDER BY id, _ingested_at DESC)
+WHERE moment IS NOT NULL AND id_instrumento_cliente IS NOT NULL
+WINDOW history AS (PARTITION BY id_instrumento_cliente ORDER BY moment, id)

@@ -1,45 +1,7 @@
--- Instruments last calibrated over a year before 2026-01-08.
-WITH cur_orders AS (
-    SELECT CAST(id AS VARCHAR) AS order_id,
-           CAST(id_instrumento_cliente AS VARCHAR) AS instrument_id,
-           CAST(remito_in AS VARCHAR) AS entry_note_id,
-           CAST(remito_out AS VARCHAR) AS delivery_note_id,
-           CAST(id_ultimo_estado AS VARCHAR) AS last_state_id,
-           CASE prioridad WHEN 1 THEN 'High' WHEN 2 THEN 'Urgent' ELSE 'Normal' END AS priority_level,
-           coalesce(lower(trim(calibracion_in_situ)) = 'si', false) AS is_onsite_calibration,
-           try_strptime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at,
-           try_strptime(fecha_ingreso, '%Y-%m-%d %H:%M:%S') AS entered_at,
-           try_strptime(fecha_calibracion, '%Y-%m-%d %H:%M:%S') AS calibrated_at,
-           try_strptime(fecha_aprobado, '%Y-%m-%d %H:%M:%S') AS approved_at,
-           try_strptime(fecha_certificado, '%Y-%m-%d %H:%M:%S') AS certified_at,
-           try_strptime(fecha_entrega, '%Y-%m-%d %H:%M:%S') AS delivered_at,
-           fechapactada AS promised_date
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) AS rn
-        FROM ordenes
-    ) AS t
-    WHERE rn = 1
-),
-cur_instruments AS (
-    SELECT CAST(id AS VARCHAR) AS instrument_id,
-           CAST(id_cliente AS VARCHAR) AS customer_id,
-           CAST(id_modelo AS VARCHAR) AS model_id,
-           nro_serie AS serial_number,
-           id_interno_empresa AS internal_id
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) AS rn
-        FROM instrumentos_clientes
-    ) AS t
-    WHERE rn = 1
-),
-last_cal AS (
-    SELECT instrument_id, max(calibrated_at) AS last_calibrated_at
-    FROM cur_orders
-    WHERE instrument_id IS NOT NULL
-    GROUP BY instrument_id
-)
-SELECT i.instrument_id, i.customer_id, l.last_calibrated_at,
-       CAST(DATE '2026-01-08' - CAST(l.last_calibrated_at AS DATE) AS INTEGER) AS days_since
-FROM cur_instruments AS i
-JOIN last_cal AS l ON l.instrument_id = i.instrument_id
-WHERE l.last_calibrated_at < TIMESTAMP '2026-01-08 00:00:00' - INTERVAL 365 DAY
+-- Known instruments whose last calibration lies more than 365 days before 2026-01-08.
+SELECT i.id::VARCHAR AS instrument_id, any_value(id_cliente)::VARCHAR AS customer_id, max(moment) AS last_calibrated_at,
+       (DATE '2026-01-08' - max(moment)::DATE)::INTEGER AS days_since
+FROM (SELECT DISTINCT ON (id) id, id_cliente FROM instrumentos_clientes ORDER BY id, _ingested_at DESC) AS i
+JOIN (SELECT DISTINCT ON (id) id, id_instrumento_cliente, try_cast(fecha_calibracion AS TIMESTAMP) AS moment FROM ordenes ORDER BY id, _ingested_at DESC) AS o ON i.id = id_instrumento_cliente
+GROUP BY i.id
+HAVING max(moment) < DATE '2026-01-08' - 365

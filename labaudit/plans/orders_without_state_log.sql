@@ -1,40 +1,4 @@
--- Current orders with no state change.
-WITH cur_orders AS (
-    SELECT CAST(id AS VARCHAR) AS order_id,
-           CAST(id_instrumento_cliente AS VARCHAR) AS instrument_id,
-           CAST(remito_in AS VARCHAR) AS entry_note_id,
-           CAST(remito_out AS VARCHAR) AS delivery_note_id,
-           CAST(id_ultimo_estado AS VARCHAR) AS last_state_id,
-           CASE prioridad WHEN 1 THEN 'High' WHEN 2 THEN 'Urgent' ELSE 'Normal' END AS priority_level,
-           coalesce(lower(trim(calibracion_in_situ)) = 'si', false) AS is_onsite_calibration,
-           try_strptime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at,
-           try_strptime(fecha_ingreso, '%Y-%m-%d %H:%M:%S') AS entered_at,
-           try_strptime(fecha_calibracion, '%Y-%m-%d %H:%M:%S') AS calibrated_at,
-           try_strptime(fecha_aprobado, '%Y-%m-%d %H:%M:%S') AS approved_at,
-           try_strptime(fecha_certificado, '%Y-%m-%d %H:%M:%S') AS certified_at,
-           try_strptime(fecha_entrega, '%Y-%m-%d %H:%M:%S') AS delivered_at,
-           fechapactada AS promised_date
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) AS rn
-        FROM ordenes
-    ) AS t
-    WHERE rn = 1
-),
-cur_changes AS (
-    SELECT CAST(id AS VARCHAR) AS state_change_id,
-           CAST(id_orden AS VARCHAR) AS order_id,
-           CAST(id_estado AS VARCHAR) AS state_id,
-           CAST(id_usuario AS VARCHAR) AS user_id,
-           try_strptime(created_at, '%Y-%m-%d %H:%M:%S') AS changed_at,
-           motivo AS change_reason,
-           notificado = 1 AS is_pickup_notified,
-           notificado_cc = 1 AS is_certificate_notified
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) AS rn
-        FROM cambios_estados_ordenes
-    ) AS t
-    WHERE rn = 1
-)
-SELECT o.order_id, o.last_state_id, o.created_at
-FROM cur_orders AS o
-WHERE NOT EXISTS (SELECT 1 FROM cur_changes AS c WHERE c.order_id = o.order_id)
+-- Orders that no current row of the state log names, as when they were entered outside the workflow.
+SELECT id::VARCHAR AS order_id, id_ultimo_estado::VARCHAR AS last_state_id, try_cast(created_at AS TIMESTAMP) AS created_at
+FROM (SELECT DISTINCT ON (id) id, id_ultimo_estado, created_at FROM ordenes ORDER BY id, _ingested_at DESC)
+ANTI JOIN (SELECT DISTINCT ON (id) id AS change_id, id_orden FROM cambios_estados_ordenes ORDER BY id, _ingested_at DESC) ON id_orden = id

@@ -1,28 +1,6 @@
--- On-time delivery rate per priority.
-WITH cur_orders AS (
-    SELECT CAST(id AS VARCHAR) AS order_id,
-           CAST(id_instrumento_cliente AS VARCHAR) AS instrument_id,
-           CAST(remito_in AS VARCHAR) AS entry_note_id,
-           CAST(remito_out AS VARCHAR) AS delivery_note_id,
-           CAST(id_ultimo_estado AS VARCHAR) AS last_state_id,
-           CASE prioridad WHEN 1 THEN 'High' WHEN 2 THEN 'Urgent' ELSE 'Normal' END AS priority_level,
-           coalesce(lower(trim(calibracion_in_situ)) = 'si', false) AS is_onsite_calibration,
-           try_strptime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at,
-           try_strptime(fecha_ingreso, '%Y-%m-%d %H:%M:%S') AS entered_at,
-           try_strptime(fecha_calibracion, '%Y-%m-%d %H:%M:%S') AS calibrated_at,
-           try_strptime(fecha_aprobado, '%Y-%m-%d %H:%M:%S') AS approved_at,
-           try_strptime(fecha_certificado, '%Y-%m-%d %H:%M:%S') AS certified_at,
-           try_strptime(fecha_entrega, '%Y-%m-%d %H:%M:%S') AS delivered_at,
-           fechapactada AS promised_date
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) AS rn
-        FROM ordenes
-    ) AS t
-    WHERE rn = 1
-)
-SELECT priority_level, count(*) AS delivered,
-       CAST(count(*) FILTER (WHERE CAST(delivered_at AS DATE) <= promised_date) AS BIGINT) AS on_time,
-       CAST(count(*) FILTER (WHERE CAST(delivered_at AS DATE) <= promised_date) AS DOUBLE) / count(*) AS on_time_rate
-FROM cur_orders
-WHERE delivered_at IS NOT NULL AND promised_date IS NOT NULL
-GROUP BY priority_level
+-- Of the delivered orders with a promised day, those that kept it, per priority.
+SELECT coalesce(MAP {1: 'High', 2: 'Urgent'}[prioridad], 'Normal') AS priority_level, count(*) AS delivered,
+       count_if(moment::DATE <= due)::BIGINT AS on_time, avg((moment::DATE <= due)::INTEGER) AS on_time_rate
+FROM (SELECT DISTINCT ON (id) id, prioridad, fechapactada AS due, try_cast(fecha_entrega AS TIMESTAMP) AS moment FROM ordenes ORDER BY id, _ingested_at DESC)
+WHERE moment IS NOT NULL AND due IS NOT NULL
+GROUP BY 1

@@ -1,83 +1,12 @@
--- Dangling references between current rows.
-WITH cur_orders AS (
-    SELECT CAST(id AS VARCHAR) AS order_id,
-           CAST(id_instrumento_cliente AS VARCHAR) AS instrument_id,
-           CAST(remito_in AS VARCHAR) AS entry_note_id,
-           CAST(remito_out AS VARCHAR) AS delivery_note_id,
-           CAST(id_ultimo_estado AS VARCHAR) AS last_state_id,
-           CASE prioridad WHEN 1 THEN 'High' WHEN 2 THEN 'Urgent' ELSE 'Normal' END AS priority_level,
-           coalesce(lower(trim(calibracion_in_situ)) = 'si', false) AS is_onsite_calibration,
-           try_strptime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at,
-           try_strptime(fecha_ingreso, '%Y-%m-%d %H:%M:%S') AS entered_at,
-           try_strptime(fecha_calibracion, '%Y-%m-%d %H:%M:%S') AS calibrated_at,
-           try_strptime(fecha_aprobado, '%Y-%m-%d %H:%M:%S') AS approved_at,
-           try_strptime(fecha_certificado, '%Y-%m-%d %H:%M:%S') AS certified_at,
-           try_strptime(fecha_entrega, '%Y-%m-%d %H:%M:%S') AS delivered_at,
-           fechapactada AS promised_date
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) AS rn
-        FROM ordenes
-    ) AS t
-    WHERE rn = 1
-),
-cur_instruments AS (
-    SELECT CAST(id AS VARCHAR) AS instrument_id,
-           CAST(id_cliente AS VARCHAR) AS customer_id,
-           CAST(id_modelo AS VARCHAR) AS model_id,
-           nro_serie AS serial_number,
-           id_interno_empresa AS internal_id
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) AS rn
-        FROM instrumentos_clientes
-    ) AS t
-    WHERE rn = 1
-),
-cur_models AS (
-    SELECT CAST(id AS VARCHAR) AS model_id,
-           CAST(id_marca AS VARCHAR) AS brand_id,
-           CAST(id_tipo_instrumento AS VARCHAR) AS instrument_type_id,
-           nombre AS instrument_model
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) AS rn
-        FROM modelos
-    ) AS t
-    WHERE rn = 1
-),
-cur_brands AS (
-    SELECT CAST(id AS VARCHAR) AS brand_id, nombre AS instrument_brand
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) AS rn
-        FROM marcas
-    ) AS t
-    WHERE rn = 1
-),
-cur_changes AS (
-    SELECT CAST(id AS VARCHAR) AS state_change_id,
-           CAST(id_orden AS VARCHAR) AS order_id,
-           CAST(id_estado AS VARCHAR) AS state_id,
-           CAST(id_usuario AS VARCHAR) AS user_id,
-           try_strptime(created_at, '%Y-%m-%d %H:%M:%S') AS changed_at,
-           motivo AS change_reason,
-           notificado = 1 AS is_pickup_notified,
-           notificado_cc = 1 AS is_certificate_notified
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) AS rn
-        FROM cambios_estados_ordenes
-    ) AS t
-    WHERE rn = 1
-)
-SELECT 'ordenes.id_instrumento_cliente' AS reference, count(*) AS "references",
-       CAST(count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM cur_instruments AS p WHERE p.instrument_id = c.instrument_id)) AS BIGINT) AS orphans
-FROM cur_orders AS c WHERE c.instrument_id IS NOT NULL
+-- References of current rows, and how many name an id that its table never had.
+SELECT 'ordenes.id_instrumento_cliente' AS reference, count(id_instrumento_cliente) AS "references", count(id_instrumento_cliente) FILTER (id_instrumento_cliente NOT IN (SELECT id FROM instrumentos_clientes)) AS orphans
+FROM (SELECT DISTINCT ON (id) id, id_instrumento_cliente FROM ordenes ORDER BY id, _ingested_at DESC)
 UNION ALL
-SELECT 'instrumentos_clientes.id_modelo', count(*),
-       CAST(count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM cur_models AS p WHERE p.model_id = c.model_id)) AS BIGINT)
-FROM cur_instruments AS c WHERE c.model_id IS NOT NULL
+SELECT 'instrumentos_clientes.id_modelo' AS reference, count(id_modelo) AS "references", count(id_modelo) FILTER (id_modelo NOT IN (SELECT id FROM modelos)) AS orphans
+FROM (SELECT DISTINCT ON (id) id, id_modelo FROM instrumentos_clientes ORDER BY id, _ingested_at DESC)
 UNION ALL
-SELECT 'modelos.id_marca', count(*),
-       CAST(count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM cur_brands AS p WHERE p.brand_id = c.brand_id)) AS BIGINT)
-FROM cur_models AS c WHERE c.brand_id IS NOT NULL
+SELECT 'modelos.id_marca' AS reference, count(id_marca) AS "references", count(id_marca) FILTER (id_marca NOT IN (SELECT id FROM marcas)) AS orphans
+FROM (SELECT DISTINCT ON (id) id, id_marca FROM modelos ORDER BY id, _ingested_at DESC)
 UNION ALL
-SELECT 'cambios_estados_ordenes.id_orden', count(*),
-       CAST(count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM cur_orders AS p WHERE p.order_id = c.order_id)) AS BIGINT)
-FROM cur_changes AS c WHERE c.order_id IS NOT NULL
+SELECT 'cambios_estados_ordenes.id_orden' AS reference, count(id_orden) AS "references", count(id_orden) FILTER (id_orden NOT IN (SELECT id FROM ordenes)) AS orphans
+FROM (SELECT DISTINCT ON (id) id, id_orden FROM cambios_estados_ordenes ORDER BY id, _ingested_at DESC)

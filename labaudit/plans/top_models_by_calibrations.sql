@@ -1,59 +1,14 @@
--- Twenty brand and model pairs with the most calibrated orders.
-WITH cur_orders AS (
-    SELECT CAST(id AS VARCHAR) AS order_id,
-           CAST(id_instrumento_cliente AS VARCHAR) AS instrument_id,
-           CAST(remito_in AS VARCHAR) AS entry_note_id,
-           CAST(remito_out AS VARCHAR) AS delivery_note_id,
-           CAST(id_ultimo_estado AS VARCHAR) AS last_state_id,
-           CASE prioridad WHEN 1 THEN 'High' WHEN 2 THEN 'Urgent' ELSE 'Normal' END AS priority_level,
-           coalesce(lower(trim(calibracion_in_situ)) = 'si', false) AS is_onsite_calibration,
-           try_strptime(created_at, '%Y-%m-%d %H:%M:%S') AS created_at,
-           try_strptime(fecha_ingreso, '%Y-%m-%d %H:%M:%S') AS entered_at,
-           try_strptime(fecha_calibracion, '%Y-%m-%d %H:%M:%S') AS calibrated_at,
-           try_strptime(fecha_aprobado, '%Y-%m-%d %H:%M:%S') AS approved_at,
-           try_strptime(fecha_certificado, '%Y-%m-%d %H:%M:%S') AS certified_at,
-           try_strptime(fecha_entrega, '%Y-%m-%d %H:%M:%S') AS delivered_at,
-           fechapactada AS promised_date
-    FROM (
-        SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) AS rn
-        FROM ordenes
-    ) AS t
-    WHERE rn = 1
-),
-dim AS (
-    WITH inst AS (
-        SELECT * FROM (
-            SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) AS rn
-            FROM instrumentos_clientes) AS t
-        WHERE rn = 1
-    ), mdl AS (
-        SELECT * FROM (
-            SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) AS rn
-            FROM modelos) AS t
-        WHERE rn = 1
-    ), brd AS (
-        SELECT * FROM (
-            SELECT *, row_number() OVER (PARTITION BY id ORDER BY _ingested_at DESC) AS rn
-            FROM marcas) AS t
-        WHERE rn = 1
-    )
-    SELECT CAST(inst.id AS VARCHAR) AS instrument_id,
-           inst.nro_serie AS serial_number,
-           brd.nombre AS instrument_brand,
-           mdl.nombre AS instrument_model
-    FROM inst
-    LEFT JOIN mdl ON mdl.id = inst.id_modelo
-    LEFT JOIN brd ON brd.id = mdl.id_marca
-    WHERE CAST(inst.id_cliente AS VARCHAR) <> '124'
+-- The 20 models with the most calibrated orders. Unknown instruments and the laboratory's own (customer 124) share a nameless one.
+WITH named AS (
+    SELECT i.id, b.nombre AS brand, m.nombre AS model
+    FROM (SELECT DISTINCT ON (id) id, id_cliente, id_modelo FROM instrumentos_clientes ORDER BY id, _ingested_at DESC) AS i
+    LEFT JOIN (SELECT DISTINCT ON (id) id, id_marca, nombre FROM modelos ORDER BY id, _ingested_at DESC) AS m ON m.id = id_modelo
+    LEFT JOIN (SELECT DISTINCT ON (id) id, nombre FROM marcas ORDER BY id, _ingested_at DESC) AS b ON b.id = id_marca
+    WHERE id_cliente <> 124
 )
-SELECT CAST(rank AS INTEGER) AS rank, instrument_brand, instrument_model, orders
-FROM (
-    SELECT row_number() OVER (ORDER BY orders DESC, instrument_brand ASC NULLS LAST,
-                                       instrument_model ASC NULLS LAST) AS rank, *
-    FROM (
-        SELECT d.instrument_brand, d.instrument_model, count(*) AS orders
-        FROM cur_orders AS o
-        LEFT JOIN dim AS d ON d.instrument_id = o.instrument_id
-        WHERE o.calibrated_at IS NOT NULL
-        GROUP BY 1, 2) AS c) AS r
-WHERE rank <= 20
+SELECT (row_number() OVER (ORDER BY count(*) DESC, brand NULLS LAST, model NULLS LAST))::INTEGER AS rank,
+       brand AS instrument_brand, model AS instrument_model, count(*) AS orders
+FROM (SELECT DISTINCT ON (id) id, id_instrumento_cliente, fecha_calibracion FROM ordenes ORDER BY id, _ingested_at DESC) AS o LEFT JOIN named ON named.id = id_instrumento_cliente
+WHERE try_cast(fecha_calibracion AS TIMESTAMP) IS NOT NULL
+GROUP BY brand, model
+ORDER BY rank LIMIT 20

@@ -1,11 +1,12 @@
 """Feed stored model answers into the inference ledger as a stream.
 
 Answers of the production model arrive in any order. The ledger keeps, per
-certificate file that has a stored text, the answer with the earliest
-processing time. The ledger is append-only: each micro-batch appends only
-answers that are earlier than everything already stored for their file, so a
-later answer for a known file is ignored, and an earlier one that arrives late
-is added and wins when the ledger is read (earliest answer per file).
+certificate file, the answer with the earliest processing time. The ledger is
+append-only: each micro-batch appends only answers that are earlier than
+everything already stored for their file, so a later answer for a known file is
+ignored, and an earlier one that arrives late is added and wins when the ledger
+is read (earliest answer per file). Readers see files that have a stored text;
+an answer that comes before its text waits in the ledger until then.
 """
 
 from __future__ import annotations
@@ -31,19 +32,18 @@ def earliest_per_file(df: DataFrame) -> DataFrame:
             .select("pdf_filename", "_a.llm_raw_response", "_a._processed_at"))
 
 
-def read_stream_ledger(spark, ledger: str) -> DataFrame:
-    """The ledger as read by downstream jobs: the earliest stored answer per file."""
-    return earliest_per_file(read_sink(spark, ledger, STREAM_LEDGER_SCHEMA))
+def read_stream_ledger(spark, ledger: str, texts: DataFrame) -> DataFrame:
+    """The ledger as read by downstream jobs: the earliest answer per file of ``texts``."""
+    stored = read_sink(spark, ledger, STREAM_LEDGER_SCHEMA).join(texts.select("pdf_filename"), "pdf_filename", "left_semi")
+    return earliest_per_file(stored)
 
 
 def stream_inference_ledger(answers_stream: DataFrame, texts: DataFrame, ledger: str,
                             checkpoint: str, model: str = PRODUCTION_MODEL) -> DataFrame:
     """Drain the answer stream into the ledger and return the ledger's view."""
     spark = answers_stream.sparkSession
-    names = texts.select("pdf_filename").distinct()
     answers = (answers_stream.where(F.col("modelo") == F.lit(model))
-               .select("pdf_filename", "llm_raw_response", "_processed_at")
-               .join(names, "pdf_filename", "left_semi"))
+               .select("pdf_filename", "llm_raw_response", "_processed_at"))
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         best = earliest_per_file(batch)
@@ -60,4 +60,4 @@ def stream_inference_ledger(answers_stream: DataFrame, texts: DataFrame, ledger:
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
-    return read_stream_ledger(spark, ledger)
+    return read_stream_ledger(spark, ledger, texts)
