@@ -16,10 +16,3 @@ def days_between(start: Column | str, end: Column | str) -> Column:
     start = F.col(start) if isinstance(start, str) else start
     end = F.col(end) if isinstance(end, str) else end
     return F.timestamp_diff("SECOND", start, end).cast("double") / F.lit(SECONDS_PER_DAY)
-
-
-def hours_between(start: Column | str, end: Column | str) -> Column:
-    """Whole seconds from ``start`` to ``end`` divided by 3,600."""
-    start = F.col(start) if isinstance(start, str) else start
-    end = F.col(end) if isinstance(end, str) else end
-    return F.timestamp_diff("SECOND", start, end).cast("double") / F.lit(3600.0)

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from labaudit.plans import (
     evaluation,
     extraction,
     files,
+    nightly,
     parsing,
     quality,
     reports,
@@ -702,9 +704,66 @@ def nightly_transform_run(spark: SparkSession, root: str, run_ts: dt.datetime =
     return spark.createDataFrame(steps, "step string, rows bigint, location string")
 
 
+def consecutive_nightly_runs(spark: SparkSession, root: str, model: str = extraction.PRODUCTION_MODEL,
+                             run_dir: str | None = None, backend: extraction.ModelBackend | None = None) -> DataFrame:
+    """Run the nightly job for every date with a load, each on the stores of the last; one report row per night.
+
+    Give the same ``run_dir`` again to go on where a run broke off, or when new loads have come in.
+    ``backend`` is the model, by default the stored answers of ``model``.
+    """
+    t = Tables(spark, root)
+    day = F.to_date(snapshots.STAMP)
+    days = [t[name].select(day.alias("night")).distinct() for name in SNAPSHOT_TABLES]
+    nights = sorted(r["night"] for r in reduce(DataFrame.union, days).distinct().collect())
+    runs = nightly.Nights(spark, run_dir or new_run_dir(spark, "nights"), t.textos_certificados,
+                          backend or extraction.StoredAnswers(t.respuestas_llm, model),
+                          t.etiquetas_oro, t.limites_ambientales, t.bandas_incertidumbre)
+    for night, last in zip(nights, [None, *nights]):
+        runs.run(night, {name: (lambda name=name: t[name].where(day == F.lit(night))) for name in SNAPSHOT_TABLES}, last)
+    if not nights:
+        return spark.createDataFrame([], nightly.REPORT)
+    return spark.read.schema(nightly.REPORT).parquet(*[f"{runs.folder}/reports/night={night}" for night in nights])
+
+
 # ---------------------------------------------------------------- further reports
 
 
+def record_amendments(spark: SparkSession, root: str) -> DataFrame:
+    """Every value of the five operational tables that changed between two loads, old and new."""
+    return _per_snapshot_table(Tables(spark, root), snapshots.record_amendments)
+
+
+def certificate_coverage(spark: SparkSession, root: str) -> DataFrame:
+    """How far each certificate file got between the issuing server and the audit."""
+    t = Tables(spark, root)
+    return files.certificate_coverage(t.listado_archivos, t.textos_certificados, _parsed(t))
+
+
+def certificate_reissue_chain(spark: SparkSession, root: str) -> DataFrame:
+    """The original and the reissues of each order's certificate, with their audit flags."""
+    t = Tables(spark, root)
+    return audit.reissue_chain(_parsed(t), _audit(t))
+
+
+def ungrounded_extractions(spark: SparkSession, root: str) -> DataFrame:
+    """Values a model answered that don't occur in the certificate text it was given."""
+    t = Tables(spark, root)
+    answers = extraction.earliest_answers(t.respuestas_llm, None)
+    return evaluation.ungrounded_values(
+        answers.withColumn("clean_json", jsonfields.clean_json("llm_raw_response")), t.textos_certificados)
+
+
+def uncertainty_band_gaps(spark: SparkSession, root: str) -> DataFrame:
+    """Days that no uncertainty band covers, with the certificates calibrated on each."""
+    t = Tables(spark, root)
+    return audit.uncertainty_band_gaps(t.bandas_incertidumbre, _accepted(t))
+
+
+def limit_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Magnitudes with several ambient limit rows for one procedure version."""
+    return audit.limit_conflicts(Tables(spark, root).limites_ambientales)
+
+
 def orders_without_state_log(spark: SparkSession, root: str) -> DataFrame:
     """Current orders that have no state change at all."""
     t = Tables(spark, root)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labaudit.functions import rules
@@ -56,6 +56,45 @@ def resolve_limits(limits: DataFrame, version: str = PROCEDURE_VERSION,
         f"stack({len(magnitudes)}, {stack}) AS (magnitude, lower_limit, upper_limit)"))
 
 
+def limit_conflicts(limits: DataFrame) -> DataFrame:
+    """Magnitudes with several limit rows for one procedure version, and the bounds that the audit uses.
+
+    Each bound is the largest one, so the two may come from different rows. Names compare exactly.
+    """
+    return (limits.groupBy("magnitude", "procedure_version")
+            .agg(F.count(F.lit(1)).alias("limit_rows"), F.max("lower_limit").alias("lower_limit"), F.max("upper_limit").alias("upper_limit"))
+            .where("limit_rows > 1"))
+
+
+def uncertainty_band_gaps(bands: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Days between the first and the last uncertainty band that none covers, with the certificates of each.
+
+    In order of their first days, a band leaves a gap where it begins later than the day after all
+    earlier ones have ended. Bands that end before they begin cover nothing.
+    """
+    earlier = Window.orderBy("valid_from").rowsBetween(Window.unboundedPreceding, -1)
+    gaps = (bands.where("valid_from <= valid_to")
+            .select(F.date_add(F.max("valid_to").over(earlier), 1).alias("gap_from"), F.date_sub("valid_from", 1).alias("gap_to"))
+            .where("gap_from <= gap_to"))
+    per_day = accepted.groupBy(F.col("calibration_date").alias("day")).agg(F.count(F.lit(1)).alias("certificates"))
+    return (gaps.select(F.explode(F.sequence("gap_from", "gap_to")).alias("day"), "gap_from", "gap_to")
+            .join(per_day, "day", "left").fillna(0, "certificates"))
+
+
+def reissue_chain(parsed: DataFrame, audited: DataFrame) -> DataFrame:
+    """The certificate files of each order in issue order, with the audit flags of each.
+
+    ``name_r2.pdf`` is the second reissue and a name without such an ending the original. Files that
+    were not audited have NULL flags.
+    """
+    number = F.regexp_extract("pdf_filename", r"(?i)_r([0-9]{1,9})(?:\.pdf)?$", 1)
+    files = parsed.where("order_id is not null").select(
+        "order_id", F.coalesce(F.nullif(number, F.lit("")).cast("int"), F.lit(0)).alias("revision"), "pdf_filename", "file_timestamp", "ai_status")
+    place = F.row_number().over(Window.partitionBy("order_id").orderBy("revision", "file_timestamp", "pdf_filename"))
+    return (files.withColumn("position", place).join(audited.select("pdf_filename", *AUDIT_FLAGS), "pdf_filename", "left")
+            .select("order_id", "position", "revision", "pdf_filename", "file_timestamp", "ai_status", *AUDIT_FLAGS))
+
+
 def limit_row(limits: DataFrame, version: str = PROCEDURE_VERSION) -> Column:
     """Temperature and humidity bounds of a version as one struct-valued scalar subquery.
 

@@ -8,10 +8,11 @@ labels with a value is reported alongside.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labaudit.functions import rules
+from labaudit.functions.text import PROMPT_TEXT_CAP
 
 ACCURACY_COLUMNS = [
     "pdf_filename", "true_serial_number", "predicted_serial_number", "is_serial_match",
@@ -144,3 +145,34 @@ def model_disagreements(parsed_by_model: DataFrame, production: str) -> DataFram
                          serial.alias("serial_differs"), temp.alias("temperature_differs"),
                          hum.alias("humidity_differs"))
             .where(F.col("serial_differs") | F.col("temperature_differs") | F.col("humidity_differs")))
+
+
+#: Fields that a model reads from a certificate.
+ANSWERED_FIELDS = ("certificate_id", "order_id", "serial_number", "calibration_date",
+                   "raw_temperature", "raw_temp_u", "raw_humidity", "raw_hum_u")
+
+
+def _answered_value(parsed: Column, field: str) -> Column:
+    """A field's string as it is, or its number as plain decimal text; other kinds of values give NULL."""
+    kind = F.schema_of_variant(F.try_variant_get(parsed, f"$.{field}", "variant"))
+    plain = F.regexp_replace(F.try_variant_get(parsed, f"$.{field}", "decimal(38,18)").cast("string"), r"\.?0+$", "")
+    return (F.when(kind == "STRING", F.try_variant_get(parsed, f"$.{field}", "string"))
+            .when(kind.rlike("^(BIGINT|DECIMAL|DOUBLE)"), plain))
+
+
+def ungrounded_values(answers: DataFrame, texts: DataFrame, cap: int = PROMPT_TEXT_CAP) -> DataFrame:
+    """Answered values that the part of the text which the model saw doesn't contain.
+
+    ``answers`` has ``modelo``, ``pdf_filename`` and ``clean_json``. Case and outer spaces don't matter,
+    and a comma equals a point. All values of a file are looked up in one plain copy of its text.
+    """
+    plain = lambda text: F.lower(F.translate(text, ",", "."))
+    parsed = answers.select("pdf_filename", "modelo", F.try_parse_json("clean_json").alias("parsed"))
+    values = F.array(*[F.struct("modelo", F.lit(f).alias("field"), _answered_value(F.col("parsed"), f).alias("value")) for f in ANSWERED_FIELDS])
+    told = (parsed.select("pdf_filename", F.filter(values, lambda v: F.trim(v["value"]) != "").alias("values"))
+            .groupBy("pdf_filename").agg(F.flatten(F.collect_list("values")).alias("values")))
+    # The text becomes a variable of the outer function, so that it is made plain once and not for each value.
+    missing = F.flatten(F.transform(F.array(plain(F.substring("raw_text", 1, cap))), lambda text: F.filter(
+        "values", lambda v: ~F.contains(text, plain(F.trim(v["value"]))))))
+    return (texts.select("pdf_filename", "raw_text").join(told, "pdf_filename").select("pdf_filename", F.inline(missing))
+            .distinct().select("modelo", "pdf_filename", "field", "value"))

@@ -39,7 +39,7 @@ from labaudit.functions.decode import instant
 from labaudit.operators.batching import first_n_by
 from labaudit.plans.attempts import AttemptLog
 from labaudit.session import new_run_dir
-from labaudit.sources.sinks import path_exists
+from labaudit.sources.sinks import path_exists, write_once
 
 # The model in production; the other stored models answer a few files.
 PRODUCTION_MODEL = "lm-large"
@@ -284,19 +284,21 @@ def run_increment(spark: SparkSession, catalog: DataFrame, ledger_path: str,
     the model failed on come after the others, so they never fill the batches.
     A rerun skips every name in the ledger.
     Each run writes its own folder below the ledger, so a failed run leaves no
-    partial rows. Returns the rows this run added, read back from storage.
+    partial rows; a ``run_id`` that is already complete is not run again. Returns the rows this run added, read back from storage.
     """
     backend = backend.beside(ledger_path)
-    pending = pending_names(catalog, read_ledger(spark, ledger_path), backend)
-    failures = backend.failures(spark)
-    order = ["pdf_filename"]
-    if failures is not None:
-        pending = pending.join(failures, "pdf_filename", "left").fillna(0, "failures")
-        order = ["failures", "pdf_filename"]
-    batch = pending if n is None else first_n_by(pending, order, n)
-    rows = ledger_rows(batch, backend, run_ts, texts, cap, capped=n is not None)
+
+    def build() -> DataFrame:
+        pending = pending_names(catalog, read_ledger(spark, ledger_path), backend)
+        failures, order = backend.failures(spark), ["pdf_filename"]
+        if failures is not None:
+            pending = pending.join(failures, "pdf_filename", "left").fillna(0, "failures")
+            order = ["failures", "pdf_filename"]
+        batch = pending if n is None else first_n_by(pending, order, n)
+        return ledger_rows(batch, backend, run_ts, texts, cap, capped=n is not None)
+
     run_path = f"{ledger_path.rstrip('/')}/{RUN_COLUMN}={run_id or uuid.uuid4().hex}"
-    rows.write.mode("errorifexists").parquet(run_path)
+    write_once(spark, run_path, build)
     return spark.read.schema(LEDGER_SCHEMA).parquet(run_path)
 
 

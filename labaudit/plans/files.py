@@ -39,14 +39,19 @@ def staged_names(listing: DataFrame) -> DataFrame:
             .select(F.col("ruta").alias("pdf_filename"), "modificado"))
 
 
-def new_files(remote: DataFrame, known: DataFrame) -> DataFrame:
-    """Remote files whose exact base name is not known yet (a changed known file is not new)."""
-    return remote.join(known.select("pdf_filename").distinct(), "pdf_filename", "left_anti")
+def certificate_coverage(listing: DataFrame, texts: DataFrame, answered: DataFrame) -> DataFrame:
+    """How far each certificate got: not copied, without text, not answered, rejected or audited.
 
-
-def select_landed(catalog: DataFrame, names: DataFrame) -> DataFrame:
-    """Catalog rows of the files landed by one run."""
-    return catalog.join(names.select("pdf_filename").distinct(), "pdf_filename", "left_semi")
+    ``answered`` holds the parsed answers (``pdf_filename, ai_status, order_id``). Each name that the
+    server, the store or the text table knows is listed once.
+    """
+    known = lambda names, staged, text: names.select("pdf_filename", F.lit(staged).alias("staged"), F.lit(text).alias("text"))
+    names = (known(pdf_file_catalog(listing), False, False).union(known(staged_names(listing), True, False))
+             .union(known(texts, True, True)).groupBy("pdf_filename").agg(F.max("staged").alias("staged"), F.max("text").alias("text")))
+    found = names.join(answered.select("pdf_filename", "ai_status", "order_id"), "pdf_filename", "left")
+    stage = (F.when(~F.col("staged"), "not_copied").when(~F.col("text"), "no_text").when(F.col("ai_status").isNull(), "not_answered")
+             .when(F.col("ai_status") != "OK", "rejected").otherwise("audited"))
+    return found.select("pdf_filename", stage.alias("stage"), "ai_status", "order_id")
 
 
 def certificate_file_sync(listing: DataFrame, texts: DataFrame) -> DataFrame:

@@ -189,6 +189,23 @@ def snapshot_load_summary(df: DataFrame, table: str, key: str = "id") -> DataFra
                     "new_ids", dropped.cast("bigint").alias("dropped_ids"), "changed_ids"))
 
 
+def record_amendments(df: DataFrame, table: str, key: str = "id") -> DataFrame:
+    """Every value of an id that differs from the load just before, as text, with both values.
+
+    Each id is compared with its own previous load in one pass. Ids that either load lacks give
+    no rows. NULL equals NULL and differs from every value.
+    """
+    by_load = Window.partitionBy(key).orderBy("load_no")
+    pairs = (_rows_per_load(df, key)
+             .withColumns({"_old": F.lag("_vals").over(by_load), "_old_no": F.lag("load_no").over(by_load)})
+             .where(F.col("_old_no") == F.col("load_no") - 1))
+    values = F.array(*[F.struct(F.lit(c).alias("column"), F.col("_old")[c].cast("string").alias("old_value"),
+                                F.col("_vals")[c].cast("string").alias("new_value")) for c in _value_columns(df, key)])
+    changed = F.filter(values, lambda v: ~v["old_value"].eqNullSafe(v["new_value"]))
+    return pairs.select(F.lit(table).alias("table"), F.col(key).alias("id"), F.col(STAMP).alias("loaded_at"), F.inline(changed)).select(
+        "table", "id", "column", "loaded_at", "old_value", "new_value")
+
+
 def source_deleted_rows(df: DataFrame, table: str, key: str = "id") -> DataFrame:
     """Ids present in some load but absent from the newest one, with their last load."""
     newest = df.agg(F.max(STAMP)).scalar()

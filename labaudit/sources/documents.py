@@ -7,7 +7,8 @@ paths or addresses that Arrow's file systems open (``hdfs://``, ``s3://``, ``gs:
 
 Pages are joined in order with a newline after each non-empty page, a file with
 no text gives ``""``, and any failure is stored as text starting with
-``ERROR_PDF: `` instead of failing the run.
+``ERROR_PDF: `` instead of failing the run. A reader that returns one string
+instead of pages has its text stored unchanged.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from collections.abc import Callable, Iterable, Iterator
 import pandas as pd
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from labaudit.functions.text import READ_ERROR_PREFIX, is_pdf_name
@@ -27,7 +29,7 @@ from labaudit.sources.sinks import path_exists
 # Texts that a task holds before it passes them on.
 ROWS_AT_A_TIME = 100
 
-PageReader = Callable[[bytes], Iterable[str]]
+PageReader = Callable[[bytes], Iterable[str] | str]
 
 TEXT_TABLE_SCHEMA = T.StructType([
     T.StructField("pdf_filename", T.StringType()),
@@ -52,9 +54,9 @@ def plain_text_pages(content: bytes) -> list[str]:
     return content.decode("utf-8").split("\f")
 
 
-def join_pages(pages: Iterable[str]) -> str:
-    """Each non-empty page followed by a newline; no text gives ``""``."""
-    return "".join(f"{p}\n" for p in pages if p)
+def join_pages(pages: Iterable[str] | str) -> str:
+    """Each non-empty page followed by a newline; no text gives ``""``, and one string stays as it is."""
+    return pages if isinstance(pages, str) else "".join(f"{p}\n" for p in pages if p)
 
 
 def read_document_text(load: Callable[[], bytes], reader: PageReader) -> str:
@@ -111,13 +113,18 @@ def extract_document_text(files: DataFrame, folder: str, reader: PageReader = py
 
 
 def text_table_append(spark: SparkSession, store: str, text_table: str,
-                      reader: PageReader = pypdf_pages, known: DataFrame | None = None) -> DataFrame:
+                      reader: PageReader = pypdf_pages, known: DataFrame | None = None,
+                      issued: DataFrame | None = None) -> DataFrame:
     """Extract the text of every stored file the text table lacks and append it.
 
-    Stored files already in the text table (or in ``known``) are never opened.
+    Stored files already in the text table (or in ``known``) are never opened. ``issued``
+    (``pdf_filename, file_date``) tells when files were made, as their copies are younger.
     Returns the rows appended by this run.
     """
     files = file_catalog_scan(spark, store)
+    if issued is not None:
+        made = issued.select("pdf_filename", F.col("file_date").alias("made"))
+        files = files.join(made, "pdf_filename", "left").select("pdf_filename", F.coalesce("made", "file_date").alias("file_date"))
     if known is None and path_exists(spark, text_table):
         known = spark.read.schema(TEXT_TABLE_SCHEMA).parquet(text_table)
     if known is not None:
@@ -162,6 +169,7 @@ def sync_certificates(spark: SparkSession, remote: str, store: str, text_table:
     """Copy new certificates from ``remote`` to ``store`` and append the texts that are missing.
 
     ``store`` must exist. Returns the rows appended to the text table; a second run appends none.
+    A file that was copied by a run that then broke off gets its text from the next one.
     """
     land_new_files(spark, remote, store, file_catalog_scan(spark, store)).write.format("noop").mode("append").save()
-    return text_table_append(spark, store, text_table, reader)
+    return text_table_append(spark, store, text_table, reader, issued=file_catalog_scan(spark, remote))

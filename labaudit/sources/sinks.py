@@ -9,6 +9,7 @@ upstream computation, and a lost executor recomputes from those files.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -30,6 +31,16 @@ def publish_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return df.sparkSession.read.parquet(path)
 
 
+def write_once(spark: SparkSession, path: str, build: Callable[[], DataFrame]) -> DataFrame:
+    """The table stored at ``path``; ``build`` makes it unless an earlier run has completed it.
+
+    Spark marks a folder once all of its files are in place, so a write that was cut off is repeated.
+    """
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        build().write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Expose a model to SQL under ``name`` without storing it."""
     df.createOrReplaceTempView(name)
