@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from labaudit.llm import contamination, mixture, near_duplicates, quality, secrets
 from labaudit.llm.spans import mask
-from labaudit.operators.broadcast import materialize_once
+from labaudit.operators.broadcast import broadcast_if_small, materialize_once
 from labaudit.session import new_run_dir
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
@@ -42,8 +42,9 @@ def deduplicate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     # Only rows that occur more than once need their texts compared.
     repeated = groups.where("is_first").groupBy(*row).count().where("count > 1").select(*row)
     docs = docs.withColumn("text_hash", F.xxhash64("text"))
-    single = docs.join(copies.unionByName(repeated), row, "left_anti")
-    merged = docs.join(repeated, row, "left_semi").dropDuplicates(["doc_id", "text"])
+    # As long as few rows are meant, they go to the texts and not the texts to them.
+    single = docs.join(broadcast_if_small(materialize_once(copies.unionByName(repeated))), row, "left_anti")
+    merged = docs.join(broadcast_if_small(materialize_once(repeated)), row, "left_semi").dropDuplicates(["doc_id", "text"])
     return single.unionByName(merged).select(*COLUMNS)
 
 
