@@ -12,7 +12,7 @@ from labaudit import jobs
 PLAN_ONLY = [
     "current_brands", "current_models", "current_customer_instruments", "current_orders",
     "current_state_changes", "instrument_dimension", "pending_documents", "inference_batch_selection",
-    "llm_field_extraction", "parse_triage_extractions", "review_queue", "triage_status_counts",
+    "parse_triage_extractions", "review_queue", "triage_status_counts",
     "environmental_limits_resolution", "uncertainty_floor_lookup", "accuracy_by_field_model",
     "extraction_error_breakdown", "model_disagreements", "audit_failure_summary_by_brand",
     "compliance_rate_by_month", "customer_compliance_scorecard", "serial_mismatch_report",
@@ -27,7 +27,8 @@ PLAN_ONLY = [
     "backdated_state_changes", "source_freshness", "referential_integrity_report",
     "order_id_not_null_check", "order_id_unique_check", "pdf_file_catalog", "rejected_remote_files",
     "certificate_file_sync", "text_table_reconciliation", "unreadable_documents", "truncated_documents",
-    "orders_without_state_log", "turnaround_by_brand",
+    "orders_without_state_log", "turnaround_by_brand", "record_amendments", "certificate_coverage",
+    "certificate_reissue_chain", "ungrounded_extractions", "uncertainty_band_gaps", "limit_conflicts",
 ]
 
 
