@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labaudit.llm.wordhash import Words, as_signed, find_words, text_slices
+from labaudit.llm.wordhash import Words, as_signed, find_words, mix, text_slices
 
 WINDOW = 20
 #: Residues modulo 13 whose differences are all residues.
@@ -29,6 +29,8 @@ PERIOD, COVER = 13, (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
 # Hashes that a task gathers before it reduces and sends them.
 GATHERED = 4_000_000
+# Settled places of so many neighbouring words travel together.
+STRETCH = 10_000
 PLACES = "hash bigint, doc_id bigint, at int, settled boolean"
 
 
@@ -46,8 +48,8 @@ def _reduced(hashes: np.ndarray, docs: np.ndarray, at: np.ndarray, earliest: boo
         extra = first & np.concatenate([settled[1:], [False]])
         hashes, docs, at = (np.concatenate([x, x[extra]]) for x in (hashes, docs, at))
         settled = np.concatenate([settled, np.ones(extra.sum(), bool)])
-    # Settled rows need no meeting, so a hash of their own place spreads them.
-    spread = (docs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) ^ at.astype(np.uint64)
+    # Settled rows need no meeting. One number for a stretch of a text spreads them and compresses well.
+    spread = mix((docs.astype(np.uint64) << np.uint64(20)) ^ (at // STRETCH).astype(np.uint64))
     # In the order of the texts, neighbouring rows are alike and compress well on their way.
     order = np.lexsort((at, docs))
     return pa.record_batch({"hash": as_signed(np.where(settled, spread, hashes)[order]), "doc_id": docs[order],
