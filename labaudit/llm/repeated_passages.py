@@ -29,6 +29,8 @@ PERIOD, COVER = 13, (0, 1, 3, 9)
 ANCHOR = WINDOW - PERIOD + 1
 # Hashes that a task gathers before it reduces and sends them.
 GATHERED = 4_000_000
+# Anchors only nominate windows, so they do without these bits of their hash. Windows keep them all.
+SPARED = np.uint64(16)
 # Settled places of so many neighbouring words travel together.
 STRETCH = 10_000
 PLACES = "hash bigint, doc_id bigint, at int, settled boolean"
@@ -79,7 +81,7 @@ def _anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             at = np.arange(max(0, len(words.row) - ANCHOR + 1))
             at = at[words.row[at] == words.row[at + ANCHOR - 1]] if len(at) else at
             at = at[(words.count[words.row[at]] >= WINDOW) & np.isin(words.position[at] % PERIOD, COVER)]
-            yield words.spans(at, at + ANCHOR), _doc_ids(batch)[words.row[at]], words.position[at]
+            yield words.spans(at, at + ANCHOR) >> SPARED, _doc_ids(batch)[words.row[at]], words.position[at]
 
     return _gather(find(), earliest=False)
 
