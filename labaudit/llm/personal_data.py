@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from labaudit.llm.arrays import let
-from labaudit.llm.spans import find_spans, in_order, overlaps
+from labaudit.llm.spans import excerpt, find_spans, in_order, near, pieces, with_fields
 
 KINDS = ("email", "ip", "card", "phone")
 # Addresses are tried only where a run of their characters begins or the last match ended (\G):
@@ -83,13 +83,13 @@ def candidates(text: Column, strict: Column) -> Column:
     Votes are 1 (personal), 0 (not) or null (abstains).
     """
     loose = F.concat(find_spans(text, LOOSE_EMAIL, "email", 0), find_spans(text, LOOSE_NUMBER, "phone", 3))
-    free = F.filter(loose, lambda s: ~F.exists(strict, lambda t: overlaps(s, t)))
+    free = near(loose, strict, -1, wanted=False)
 
-    def describe(span: Column) -> Column:
+    def describe(span: Column, cut: Column) -> Column:
         value, number = span["value"], digits(span["value"])
         length = F.length(number)
-        before = F.substring(text, F.greatest(span["start"] - CONTEXT_LENGTH, F.lit(0)) + 1,
-                             F.least(span["start"], F.lit(CONTEXT_LENGTH)))
+        before = excerpt(cut, F.greatest(span["start"] - CONTEXT_LENGTH, F.lit(0)),
+                         F.least(span["start"], F.lit(CONTEXT_LENGTH)))
         is_mail = span["kind"] == "email"
         kind = F.when(is_mail, "email").when(length.between(14, 19), "card").otherwise("phone")
         vote = lambda yes, no: F.when(yes, 1).when(no, 0)
@@ -109,16 +109,16 @@ def candidates(text: Column, strict: Column) -> Column:
                      value.rlike(r"[0-9]{8}").alias("long_run"),
                      before.rlike(r"[:+]\x20?$").alias("announced")).alias("features"))
 
-    return F.transform(free, describe)
+    # Texts without candidates need no cutting.
+    return let(free, lambda spans: let(F.when(F.size(spans) > 0, pieces(text)), lambda cut: F.transform(
+        spans, lambda s: describe(s, cut))))
 
 
 def with_candidates(documents: DataFrame, text: str = "text") -> DataFrame:
     """``documents`` with ``strict`` spans and loose ``candidates``."""
     body = F.coalesce(F.col(text), F.lit(""))
-    both = let(strict_spans(body), lambda s: F.struct(s.alias("strict"), candidates(body, s).alias("loose")))
-    found = documents.withColumn("_found", both)
-    return (found.withColumn("strict", F.col("_found.strict"))
-            .withColumn("candidates", F.col("_found.loose")).drop("_found"))
+    both = let(strict_spans(body), lambda s: F.struct(s.alias("strict"), candidates(body, s).alias("candidates")))
+    return with_fields(documents, both)
 
 
 def pattern_counts(found: DataFrame) -> DataFrame:

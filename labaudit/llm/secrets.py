@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labaudit.llm.arrays import let
-from labaudit.llm.spans import find_spans, in_order, overlaps
+from labaudit.llm.spans import find_spans, in_order, near, with_fields
 
 ASSIGN = (r"""((?:[pP][aA][sS][sS][wW][oO][rR][dD]|[pP][aA][sS][sS][wW][dD]|[sS][eE][cC][rR][eE][tT]"""
           r"""|[tT][oO][kK][eE][nN]|[aA][pP][iI]_?[kK][eE][yY]))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -38,22 +38,15 @@ def strong_secrets(text: Column) -> Column:
     return in_order(assigned, find_spans(text, ACCESS, "access", 1), find_spans(text, HEX, "hex", 2))
 
 
-def near(a: Column, b: Column, scope: int) -> Column:
-    """Whether at most ``scope`` characters lie between two spans."""
-    return (a["start"] <= b["end"] + scope) & (b["start"] <= a["end"] + scope)
-
-
 def linked_parts(text: Column, strong: Column, scope: int = SCOPE) -> Column:
     """Weak parts (bare keys and endpoints) with a complementary part in their scope."""
-    free = lambda spans: F.filter(spans, lambda s: ~F.exists(strong, lambda t: overlaps(s, t)))
+    free = lambda spans: near(spans, strong, -1, wanted=False)
     keys, endpoints = free(find_spans(text, BARE_KEY, "key", 3)), free(find_spans(text, ENDPOINT, "endpoint", 4))
 
     def link(parts: Column) -> Column:
         k, e = parts["keys"], parts["endpoints"]
         access = F.filter(strong, lambda s: s["kind"] == "access")
-        beside = lambda s, others: F.exists(others, lambda o: near(s, o, scope))
-        return F.concat(F.filter(k, lambda s: beside(s, access) | beside(s, e)),
-                        F.filter(e, lambda s: beside(s, strong) | beside(s, k)))
+        return F.concat(near(k, F.concat(access, e), scope), near(e, F.concat(strong, k), scope))
 
     return let(F.struct(keys.alias("keys"), endpoints.alias("endpoints")), link)
 
@@ -65,7 +58,5 @@ def find_secrets(documents: DataFrame, text: str = "text", scope: int = SCOPE) -
     """
     body = F.coalesce(F.col(text), F.lit(""))
     both = let(strong_secrets(body), lambda s: F.struct(
-        s.alias("strong"), in_order(s, linked_parts(body, s, scope)).alias("all")))
-    found = documents.withColumn("_secrets", both)
-    return (found.withColumn("strong", F.col("_secrets.strong"))
-            .withColumn("secrets", F.col("_secrets.all")).drop("_secrets"))
+        s.alias("strong"), in_order(s, linked_parts(body, s, scope)).alias("secrets")))
+    return with_fields(documents, both)
