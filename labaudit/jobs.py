@@ -745,6 +745,12 @@ def certificate_reissue_chain(spark: SparkSession, root: str) -> DataFrame:
     return audit.reissue_chain(_parsed(t), _audit(t))
 
 
+def reissue_text_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What each reissued certificate changed against the issue before it, line by line."""
+    t = Tables(spark, root)
+    return audit.reissue_text_changes(_parsed(t), t.textos_certificados)
+
+
 def ungrounded_extractions(spark: SparkSession, root: str) -> DataFrame:
     """Values a model answered that don't occur in the certificate text it was given."""
     t = Tables(spark, root)

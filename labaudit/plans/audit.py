@@ -81,20 +81,43 @@ def uncertainty_band_gaps(bands: DataFrame, accepted: DataFrame) -> DataFrame:
             .join(per_day, "day", "left").fillna(0, "certificates"))
 
 
-def reissue_chain(parsed: DataFrame, audited: DataFrame) -> DataFrame:
-    """The certificate files of each order in issue order, with the audit flags of each.
+def issue_order(parsed: DataFrame) -> DataFrame:
+    """The certificate files of each order with their ``position`` in issue order, from 1.
 
-    ``name_r2.pdf`` is the second reissue and a name without such an ending the original. Files that
-    were not audited have NULL flags.
+    ``name_r2.pdf`` is the second reissue and a name without such an ending the original.
     """
     number = F.regexp_extract("pdf_filename", r"(?i)_r([0-9]{1,9})(?:\.pdf)?$", 1)
     files = parsed.where("order_id is not null").select(
         "order_id", F.coalesce(F.nullif(number, F.lit("")).cast("int"), F.lit(0)).alias("revision"), "pdf_filename", "file_timestamp", "ai_status")
     place = F.row_number().over(Window.partitionBy("order_id").orderBy("revision", "file_timestamp", "pdf_filename"))
-    return (files.withColumn("position", place).join(audited.select("pdf_filename", *AUDIT_FLAGS), "pdf_filename", "left")
+    return files.withColumn("position", place)
+
+
+def reissue_chain(parsed: DataFrame, audited: DataFrame) -> DataFrame:
+    """The files of each order in issue order, with the audit flags of each; NULL where it was not audited."""
+    return (issue_order(parsed).join(audited.select("pdf_filename", *AUDIT_FLAGS), "pdf_filename", "left")
             .select("order_id", "position", "revision", "pdf_filename", "file_timestamp", "ai_status", *AUDIT_FLAGS))
 
 
+def reissue_text_changes(parsed: DataFrame, texts: DataFrame) -> DataFrame:
+    """Lines that a reissued certificate has more or less often than the issue before it.
+
+    Lines count without outer white space, empty ones not at all; where a line stands doesn't matter.
+    Both texts of a pair add to one count per line, so no text is compared as a whole.
+    """
+    before = F.lag("pdf_filename").over(Window.partitionBy("order_id").orderBy("position"))
+    pairs = issue_order(parsed).select("pdf_filename", before.alias("previous_filename")).where("previous_filename is not null")
+    side = lambda name, old, new: F.struct(F.col(name).alias("source"), F.lit(old).alias("old"), F.lit(new).alias("new"))
+    sides = pairs.select("*", F.inline(F.array(side("previous_filename", 1, 0), side("pdf_filename", 0, 1))))
+    # Repeated rows of a text are copies.
+    stored = texts.select(F.col("pdf_filename").alias("source"), "raw_text").dropDuplicates(["source"])
+    lines = stored.join(sides, "source").select(
+        "pdf_filename", "previous_filename", "old", "new", F.explode(F.split("raw_text", "\n")).alias("line"))
+    return (lines.withColumn("line", F.btrim("line", F.lit(" \t\r"))).where("line != ''")
+            .groupBy("pdf_filename", "line", "previous_filename")
+            .agg(F.sum("old").alias("old_count"), F.sum("new").alias("new_count")).where("old_count != new_count"))
+
+
 def limit_row(limits: DataFrame, version: str = PROCEDURE_VERSION) -> Column:
     """Temperature and humidity bounds of a version as one struct-valued scalar subquery.
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections import Counter
 
 import pytest
 
@@ -65,6 +66,32 @@ def test_reissues_follow_their_original(spark):
     assert got == [("x.pdf", 0, None), ("x_r1234567890.pdf", 0, None), ("x_rev.pdf", 0, None), ("x_r2.pdf", 2, None), ("x_R10.PDF", 10, True)]
 
 
+def test_changed_lines_of_reissues(spark):
+    at = dt.datetime(2025, 1, 1)
+    parsed = spark.createDataFrame([(o, n, at, "OK") for o, n in [("7", "x.pdf"), ("7", "x_r1.pdf"), ("7", "x_r2.pdf"), ("8", "y.pdf"), (None, "z_r1.pdf")]],
+                                   "order_id string, pdf_filename string, file_timestamp timestamp, ai_status string")
+    texts = spark.createDataFrame([("x.pdf", "a\n b\t\r\n\nb\nTemp 20"), ("x_r1.pdf", "b\nTemp 21\na\nA"), ("x_r1.pdf", "b\nTemp 21\na\nA"),
+                                   ("x_r2.pdf", ""), ("y.pdf", "a"), ("z_r1.pdf", "q")], "pdf_filename string, raw_text string")
+    got = sorted(tuple(r) for r in audit.reissue_text_changes(parsed, texts).collect())
+    first = [("x_r1.pdf", line, "x.pdf", old, new) for line, old, new in [("A", 0, 1), ("Temp 20", 1, 0), ("Temp 21", 0, 1), ("b", 2, 1)]]
+    assert got == first + [("x_r2.pdf", line, "x_r1.pdf", 1, 0) for line in ("A", "Temp 21", "a", "b")]
+
+
+@pytest.mark.parametrize("tables", ["sf001", "odd"])
+def test_changed_lines_equal_a_count_per_file(spark, tables, request):
+    folder = request.getfixturevalue(tables)
+    texts = {r.pdf_filename: r.raw_text or "" for r in Tables(spark, folder).textos_certificados.collect()}
+    lines = lambda name: Counter(line for line in (part.strip(" \t\r") for part in texts[name].split("\n")) if line)
+    chain = {(r.order_id, r.position): r.pdf_filename for r in jobs.certificate_reissue_chain(spark, folder).collect()}
+    want = set()
+    for (order, position), name in chain.items():
+        if position > 1:
+            old, new = lines(chain[order, position - 1]), lines(name)
+            want |= {(name, line, chain[order, position - 1], old[line], new[line]) for line in old | new if old[line] != new[line]}
+    got = [tuple(r) for r in jobs.reissue_text_changes(spark, folder).collect()]
+    assert len(got) == len(want) > 0 and set(got) == want
+
+
 def test_coverage_names_the_first_missing_step(spark):
     listing = spark.createDataFrame([("remoto", "/a/new.pdf"), ("remoto", "/a/b/old.PDF"), ("remoto", "/a/skip.txt"), ("stage", "old.PDF"),
                                      ("stage", "lost.pdf"), ("remoto", "/a/new.pdf")], "origen string, ruta string").selectExpr("*", "timestamp '2025-01-01' modificado")
