@@ -628,7 +628,7 @@ def streaming_order_milestones(spark: SparkSession, root: str,
     out = run_dir or new_run_dir(spark, "stream_milestones")
     changes = stream_table(spark, root, "cambios_estados_ordenes", max_files_per_trigger)
     return streaming_milestones.streaming_order_milestones(
-        changes, f"{out}/change_log", f"{out}/milestones", f"{out}/_checkpoint")
+        changes, f"{out}/milestones", f"{out}/_checkpoint")
 
 
 # ---------------------------------------------------------------- documents

@@ -14,7 +14,9 @@ never lands whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from labaudit.functions.durations import days_between
@@ -89,13 +91,15 @@ def with_durations(pivot: DataFrame) -> DataFrame:
         *[f"ts_{m}" for m in TIME_COLUMNS],
         *[f"user_{m}" for m in USER_COLUMNS],
         *[days_between(f"ts_{a}", f"ts_{b}").alias(name) for name, a, b in DURATIONS],
+        *[c for c in pivot.columns if c not in MILESTONE_COLUMNS],
     )
 
 
-def order_milestones(state_changes: DataFrame, state_ids: dict[str, str] | None = None) -> DataFrame:
-    """One row per order id of the current state log (a NULL order id is one group)."""
-    pivot = (state_changes
-             .select("order_id", "state_id", "user_id", "changed_at", "state_change_id")
-             .groupBy("order_id")
-             .agg(*milestone_aggregates(state_ids)))
+def order_milestones(state_changes: DataFrame, state_ids: dict[str, str] | None = None,
+                     also: Sequence[Column] = ()) -> DataFrame:
+    """One row per order id of the current state log (a NULL order id is one group).
+
+    ``also`` are further named aggregates of each order's changes, appended to the result.
+    """
+    pivot = state_changes.groupBy("order_id").agg(*milestone_aggregates(state_ids), *also)
     return with_durations(pivot)

@@ -1,40 +1,96 @@
 """Order milestones kept up to date from a stream of state-change snapshot rows.
 
-Each micro-batch appends its raw rows to a change log, finds the orders it
-affects (the orders its change ids belong to now or belonged to before),
-recomputes the milestones of only those orders from the newest row per change
-id, and appends the new milestone rows to an upsert log. The current table is
-the latest row per order in that log; an order left with no changes gets a
-tombstone. Each batch writes its own folders, so a replayed batch overwrites
-what it wrote before, and the streaming checkpoint records which batches are
-done: the state survives restarts.
+Daily loads list every state change again, mostly unchanged. Two keyed states keep a batch's work in
+proportion to its own rows, however long the history is:
+
+* per change id, the newest row seen. Only a change that is new, edited or moved to another order
+  passes on, and one that moved is also taken from the order that it left;
+* per order, its current changes. An order that something happened to passes all of them on.
+
+The pivot of those orders is the one of the nightly job. Each batch appends the new milestone rows to
+an upsert log of its own folder, so a replayed batch overwrites what it wrote before. The current table
+is the latest row per order; an order left with no changes gets a tombstone. Both states live in the
+stream's checkpoint and survive restarts.
+
+An order's changes pass one at a time, so a very busy one costs time when it is touched, not memory.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Iterator
+
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle
 
-from labaudit.functions.decode import as_text
+from labaudit.functions.decode import as_text, datetime_from_text
 from labaudit.plans.milestones import MILESTONE_COLUMNS, order_milestones
-from labaudit.plans.staging import current_state_changes
-from labaudit.streaming.common import BATCH_COLUMN, write_batch
+from labaudit.streaming.common import BATCH_COLUMN, use_rocksdb_state, write_batch
 
 TOMBSTONE = "_deleted"
 
-
-def _semi(df: DataFrame, orders: DataFrame) -> DataFrame:
-    keys = orders.select(F.col("order_id").alias("_o"))
-    return df.join(keys, df["order_id"].eqNullSafe(keys["_o"]), "left_semi")
-
-
-def _anti(df: DataFrame, orders: DataFrame) -> DataFrame:
-    keys = orders.select(F.col("order_id").alias("_o"))
-    return df.join(keys, df["order_id"].eqNullSafe(keys["_o"]), "left_anti")
-
-
-def _batch_parts(spark, path: str, upto: int) -> DataFrame:
-    return spark.read.parquet(path).where(F.col(BATCH_COLUMN) <= F.lit(upto))
+# What the milestones need of a change, as text. Missing ids are empty: states and their keys hold no NULL.
+_CHANGE = "order_id string, state_id string, user_id string, created_at string"
+_MOVE = f"change_id string, {_CHANGE}, present boolean"
+
+
+class NewestChange(StatefulProcessor):
+    """Per change id: passes on what differs from the newest row known so far."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.newest = handle.getValueState("newest", f"loaded bigint, {_CHANGE}")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        row = max(rows, key=lambda r: r.loaded)
+        change = (row.order_id, row.state_id, row.user_id, row.created_at)
+        known = tuple(self.newest.get()) if self.newest.exists() else None
+        if known and known[0] >= row.loaded:
+            return
+        self.newest.update((row.loaded, *change))
+        if known and known[1:] == change:
+            return
+        if known and known[1] != row.order_id:
+            yield Row(change_id=key[0], order_id=known[1], state_id=None, user_id=None, created_at=None, present=False)
+        yield Row(change_id=key[0], order_id=row.order_id, state_id=row.state_id, user_id=row.user_id,
+                  created_at=row.created_at, present=True)
+
+    def close(self) -> None:
+        pass
+
+
+class ChangesOfOrder(StatefulProcessor):
+    """Per order: applies the moves, then passes on all current changes, or one absent row without any."""
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.changes = handle.getMapState("changes", "change_id string", "state_id string, user_id string, created_at string")
+
+    def handleInputRows(self, key, rows: Iterator[Row], timerValues) -> Iterator[Row]:
+        # A batch moves each change at most once into or out of an order, so the moves need no order.
+        for row in rows:
+            if row.present:
+                self.changes.updateValue((row.change_id,), (row.state_id, row.user_id, row.created_at))
+            elif self.changes.containsKey((row.change_id,)):
+                self.changes.removeKey((row.change_id,))
+        left = False
+        for (change_id,), (state_id, user_id, created_at) in self.changes.iterator():
+            left = True
+            yield Row(change_id=change_id, order_id=key[0], state_id=state_id, user_id=user_id, created_at=created_at, present=True)
+        if not left:
+            yield Row(change_id=None, order_id=key[0], state_id=None, user_id=None, created_at=None, present=False)
+
+    def close(self) -> None:
+        pass
+
+
+def changes_of_touched_orders(changes_stream: DataFrame) -> DataFrame:
+    """The stream of all current changes of each order that a batch touches."""
+    held = lambda name: F.coalesce(as_text(name), F.lit(""))
+    rows = changes_stream.select(
+        held("id").alias("change_id"), held("id_orden").alias("order_id"), as_text("id_estado").alias("state_id"),
+        as_text("id_usuario").alias("user_id"), "created_at",
+        F.coalesce(F.unix_micros(F.col("_ingested_at").cast("timestamp")), F.lit(-1)).alias("loaded"))
+    moves = rows.groupBy("change_id").transformWithState(NewestChange(), _MOVE, "Append", "None")
+    return moves.groupBy("order_id").transformWithState(ChangesOfOrder(), _MOVE, "Append", "None")
 
 
 def current_milestones(spark, table: str) -> DataFrame:
@@ -45,31 +101,21 @@ def current_milestones(spark, table: str) -> DataFrame:
     return newest.where(~F.col(TOMBSTONE)).select(*MILESTONE_COLUMNS)
 
 
-def streaming_order_milestones(changes_stream: DataFrame, change_log: str, table: str,
-                               checkpoint: str) -> DataFrame:
+def streaming_order_milestones(changes_stream: DataFrame, table: str, checkpoint: str) -> DataFrame:
     """Drain the state-change stream, updating milestones per affected order."""
     spark = changes_stream.sparkSession
+    use_rocksdb_state(spark)
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, change_log, batch_id)
-        log = _batch_parts(spark, change_log, batch_id).drop(BATCH_COLUMN)
-        touched_ids = batch.select("id").distinct()
-        affected = (log.join(touched_ids, "id", "left_semi")
-                    .select(as_text("id_orden").alias("order_id")).distinct())
-        # Every change that ever belonged to an affected order, then its newest row.
-        # A missing order id is a group of its own, so order ids match NULL-safely.
-        related_ids = (_semi(log.select("id", as_text("id_orden").alias("order_id")), affected)
-                       .select("id").distinct())
-        current = _semi(current_state_changes(log.join(related_ids, "id", "left_semi")), affected)
-        fresh = order_milestones(current).withColumn(TOMBSTONE, F.lit(False))
-        gone = _anti(affected, fresh.select("order_id"))
-        tombstones = gone.select(
-            *[F.col("order_id") if c == "order_id" else F.lit(None).cast(fresh.schema[c].dataType).alias(c)
-              for c in MILESTONE_COLUMNS],
-            F.lit(True).alias(TOMBSTONE))
-        write_batch(fresh.unionByName(tombstones), table, batch_id)
-
-    query = (changes_stream.writeStream.foreachBatch(update)
+        given = lambda name: F.nullif(F.col(name), F.lit(""))
+        changes = batch.select(
+            given("order_id").alias("order_id"), given("change_id").alias("state_change_id"), "state_id", "user_id",
+            datetime_from_text("created_at").alias("changed_at"), "present")
+        # An absent row adds nothing to the pivot but keeps its order in it.
+        fresh = order_milestones(changes, also=[(~F.bool_or("present")).alias(TOMBSTONE)])
+        write_batch(fresh, table, batch_id)
+
+    query = (changes_of_touched_orders(changes_stream).writeStream.foreachBatch(update)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()

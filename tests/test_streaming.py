@@ -88,3 +88,23 @@ def test_new_documents_extract_their_text(spark):
     assert sorted(r.pdf_filename for r in new.collect()) == ["B.PDF", "a.pdf"]
     texts = {r.pdf_filename: r.raw_text for r in spark.read.parquet(f"{run}/texts").collect()}
     assert texts == {"a.pdf": "page one\npage two\n", "B.PDF": "only\n"}
+
+
+def test_milestones_follow_moved_edited_and_missing_changes(spark, tmp_path):
+    """Made-up changes in many small batches: moves between orders, edits, late old rows, missing ids."""
+    day = lambda n: f"2026-01-{n:02} 08:00:00"
+    loads = [
+        [(1, 10, 1, 5, day(1)), (2, 10, 3, 6, day(2)), (3, None, 1, 7, day(3)), (4, 30, 4, 1, day(4))],
+        [(1, 10, 1, 5, day(1)), (2, 20, 3, 6, day(2)), (3, None, 1, 7, day(3)), (None, 10, 8, 9, day(5))],
+        [(1, 10, 1, None, day(6)), (2, 10, 3, 6, day(2)), (4, 40, 4, 1, day(4))],
+        [(4, 40, 4, 1, day(4)), (4, 40, 4, 1, day(4))],
+    ]
+    schema = ("id bigint, id_orden bigint, id_estado bigint, id_usuario bigint, created_at string, motivo string, "
+              "notificado int, notificado_cc int, _ingested_at timestamp")
+    for n in (1, 0, 2, 3):  # the second load arrives first
+        stamp = dt.datetime(2026, 2, n + 1, tzinfo=dt.timezone.utc)
+        rows = spark.createDataFrame([(*r, None, 0, 0, stamp) for r in loads[n]], schema)
+        rows.coalesce(1).write.mode("append").parquet(f"{tmp_path}/in/cambios_estados_ordenes.parquet")
+        streamed = jobs.streaming_order_milestones(spark, f"{tmp_path}/in", 1, f"{tmp_path}/run")
+        assert spark_rows(streamed) == spark_rows(jobs.order_milestones(spark, f"{tmp_path}/in"))
+    assert {r.order_id for r in streamed.collect()} == {"10", "40", None}
