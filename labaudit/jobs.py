@@ -28,6 +28,7 @@ from labaudit.plans import (
     nightly,
     parsing,
     quality,
+    recovery,
     reports,
     snapshots,
     staging,
@@ -704,13 +705,9 @@ def nightly_transform_run(spark: SparkSession, root: str, run_ts: dt.datetime =
     return spark.createDataFrame(steps, "step string, rows bigint, location string")
 
 
-def consecutive_nightly_runs(spark: SparkSession, root: str, model: str = extraction.PRODUCTION_MODEL,
-                             run_dir: str | None = None, backend: extraction.ModelBackend | None = None) -> DataFrame:
-    """Run the nightly job for every date with a load, each on the stores of the last; one report row per night.
-
-    Give the same ``run_dir`` again to go on where a run broke off, or when new loads have come in.
-    ``backend`` is the model, by default the stored answers of ``model``.
-    """
+def _run_nights(spark: SparkSession, root: str, model: str, run_dir: str | None, backend: extraction.ModelBackend | None,
+                register: bool = False) -> tuple[nightly.Nights, list[dt.date]]:
+    """Run every night that has a load; its stores and the nights in order."""
     t = Tables(spark, root)
     day = F.to_date(snapshots.STAMP)
     days = [t[name].select(day.alias("night")).distinct() for name in SNAPSHOT_TABLES]
@@ -720,11 +717,34 @@ def consecutive_nightly_runs(spark: SparkSession, root: str, model: str = extrac
                           t.etiquetas_oro, t.limites_ambientales, t.bandas_incertidumbre)
     for night, last in zip(nights, [None, *nights]):
         runs.run(night, {name: (lambda name=name: t[name].where(day == F.lit(night))) for name in SNAPSHOT_TABLES}, last)
+        if register:
+            runs.register(night, last)
+    return runs, nights
+
+
+def consecutive_nightly_runs(spark: SparkSession, root: str, model: str = extraction.PRODUCTION_MODEL,
+                             run_dir: str | None = None, backend: extraction.ModelBackend | None = None) -> DataFrame:
+    """Run the nightly job for every date with a load, each on the stores of the last; one report row per night.
+
+    Give the same ``run_dir`` again to go on where a run broke off, or when new loads have come in.
+    ``backend`` is the model, by default the stored answers of ``model``.
+    """
+    runs, nights = _run_nights(spark, root, model, run_dir, backend)
     if not nights:
         return spark.createDataFrame([], nightly.REPORT)
     return spark.read.schema(nightly.REPORT).parquet(*[f"{runs.folder}/reports/night={night}" for night in nights])
 
 
+def nonconformity_register(spark: SparkSession, root: str, model: str = extraction.PRODUCTION_MODEL,
+                           run_dir: str | None = None, backend: extraction.ModelBackend | None = None) -> DataFrame:
+    """When each failed check of a certificate first appeared in the nightly audits, and when it was put right.
+
+    Arguments are those of ``consecutive_nightly_runs``, whose nights it runs or goes on with.
+    """
+    runs, nights = _run_nights(spark, root, model, run_dir, backend, register=True)
+    return runs.whole_register(nights) if nights else spark.createDataFrame([], nightly.REGISTER)
+
+
 # ---------------------------------------------------------------- further reports
 
 
@@ -759,6 +779,26 @@ def ungrounded_extractions(spark: SparkSession, root: str) -> DataFrame:
         answers.withColumn("clean_json", jsonfields.clean_json("llm_raw_response")), t.textos_certificados)
 
 
+def certificate_order_recovery(spark: SparkSession, root: str) -> DataFrame:
+    """The order of each certificate that the audit cannot tie to one, found by what its text prints."""
+    t = Tables(spark, root)
+    return recovery.recover_orders(t.textos_certificados, _parsed(t), staging.current_orders(t.ordenes),
+                                   staging.current_customer_instruments(t.instrumentos_clientes))
+
+
+def audit_finding_reliability(spark: SparkSession, root: str) -> DataFrame:
+    """False alarms and missed violations that misread certificates cause, per model and check."""
+    t = Tables(spark, root)
+    labels = evaluation.labels_as_certificates(t.etiquetas_oro).withColumn("is_label", F.lit(True))
+    read = parsing.accepted_records(_parsed_by_model(t)).withColumn("is_label", F.lit(False))
+    # Readings and labels go through one audit, so both meet the same orders and rules.
+    audited = materialize_once(audit.audit_certificates(
+        read.unionByName(labels, allowMissingColumns=True), staging.current_orders(t.ordenes), _instrument_dimension(t),
+        _milestones(t), t.limites_ambientales, t.bandas_incertidumbre, carry=("document_serial",),
+        by=("modelo", "is_label", "nominal_temperature_c", "nominal_humidity_pct")))
+    return evaluation.finding_reliability(audited.where("is_label"), audited.where("not is_label"), t.respuestas_llm)
+
+
 def uncertainty_band_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Days that no uncertainty band covers, with the certificates calibrated on each."""
     t = Tables(spark, root)

@@ -136,7 +136,7 @@ def limit_row(limits: DataFrame, version: str = PROCEDURE_VERSION) -> Column:
 def audit_certificates(accepted: DataFrame, orders: DataFrame, dimension: DataFrame,
                        milestones: DataFrame, limits: DataFrame, bands: DataFrame,
                        version: str = PROCEDURE_VERSION,
-                       carry: Sequence[str] = ()) -> DataFrame:
+                       carry: Sequence[str] = (), by: Sequence[str] = ()) -> DataFrame:
     """One row per accepted certificate with the eight audit flags.
 
     Inputs: accepted parsed certificates, current orders, the instrument
@@ -144,12 +144,13 @@ def audit_certificates(accepted: DataFrame, orders: DataFrame, dimension: DataFr
     Certificates whose order does not exist are kept (their order checks fail).
     ``carry`` appends inputs of the checks to the output (``calibration_date``,
     ``calibrated_at``, ``instrument_id``, ``document_serial``,
-    ``database_serial``), so reports need not join the certificates again.
+    ``database_serial``), so reports need not join the certificates again; ``by``
+    does so with further columns of ``accepted``, such as the model.
     """
     certs = accepted.select(
         "pdf_filename", "order_id", F.col("serial_number").alias("document_serial"),
         "calibration_date", "nominal_temperature_c", "temperature_uncertainty_c",
-        "nominal_humidity_pct", "humidity_uncertainty_pct")
+        "nominal_humidity_pct", "humidity_uncertainty_pct", *by)
     order_cols = orders.select("order_id", "instrument_id", "entry_note_id",
                                "is_onsite_calibration", "calibrated_at")
     users = milestones.select("order_id", "user_calibrated", "user_approved")
@@ -185,6 +186,7 @@ def audit_certificates(accepted: DataFrame, orders: DataFrame, dimension: DataFr
         rules.is_uncertainty_valid("humidity_uncertainty_pct", "min_hum_u")
              .alias("is_hum_uncertainty_valid"),
         *carry,
+        *by,
     )
 
 
@@ -195,6 +197,12 @@ def uncertainty_floor_lookup(accepted: DataFrame, bands: DataFrame) -> DataFrame
     return validity_join(certs, floors, "calibration_date")
 
 
+def failed_checks(audited: DataFrame) -> DataFrame:
+    """One row per certificate and check that it fails; a check that could not be judged is no failure."""
+    failed = F.array(*[F.when(F.col(f) if f == "has_missing_entry_note" else ~F.col(f), F.lit(f)) for f in AUDIT_FLAGS])
+    return audited.select("pdf_filename", "order_id", F.explode(F.array_compact(failed)).alias("check_name"))
+
+
 def is_fully_compliant(prefix: str = "") -> Column:
     """All seven ``is_*`` flags true and no missing entry note; a NULL flag is not compliant."""
     checks = [F.coalesce(F.col(prefix + f), F.lit(False)) for f in AUDIT_FLAGS

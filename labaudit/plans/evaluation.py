@@ -28,6 +28,50 @@ SCORED_FIELDS = (
 )
 
 
+# Audit checks whose verdict the labels allow to judge: (check, truth column that it needs).
+JUDGED_CHECKS = (
+    ("is_serial_synchronized", "true_serial_number"),
+    ("is_temp_within_limits", "true_temperature"),
+    ("is_humidity_within_limits", "true_humidity"),
+)
+
+
+def labels_as_certificates(labels: DataFrame) -> DataFrame:
+    """The labels in the form of perfectly read certificates, so that the audit gives the true verdicts."""
+    none = lambda kind: F.lit(None).cast(kind)
+    return labels.select(
+        "pdf_filename", F.col("true_order_id").alias("order_id"), F.col("true_serial_number").alias("serial_number"),
+        none("date").alias("calibration_date"), F.col("true_temperature").cast("double").alias("nominal_temperature_c"),
+        none("double").alias("temperature_uncertainty_c"), F.col("true_humidity").cast("double").alias("nominal_humidity_pct"),
+        none("double").alias("humidity_uncertainty_pct"))
+
+
+def finding_reliability(truth: DataFrame, audited: DataFrame, models: DataFrame) -> DataFrame:
+    """Per model and check: how often the audit of its readings agrees with the true verdict.
+
+    ``truth`` is the audit of ``labels_as_certificates`` with the label's values (``nominal_temperature_c``,
+    ``nominal_humidity_pct``, ``document_serial``), ``audited`` the audit of each model's readings with
+    ``modelo``. Every label counts once per model and check. Labels that a model's audit lacks follow from
+    the totals, so labels and models are never paired.
+    """
+    value = dict(zip([check for check, _ in JUDGED_CHECKS], ["document_serial", "nominal_temperature_c", "nominal_humidity_pct"]))
+    rows = lambda *more: F.inline(F.array(*[
+        F.struct(F.lit(check).alias("check_name"), F.col(value[check]).isNotNull().alias("labelled"), F.col(check).alias("truth"),
+                 *[F.col(f"{name}_{check}").alias(name) for name in more]) for check in value]))
+    totals = truth.select(rows()).groupBy("check_name").agg(
+        F.count_if(~F.col("labelled")).alias("unlabelled"), F.count_if("labelled").alias("labelled"))
+    flags = audited.select("modelo", "pdf_filename", *[F.col(check).alias(f"flag_{check}") for check in value])
+    pairs = truth.drop("modelo").join(flags, "pdf_filename").select("modelo", rows("flag")).where("labelled")
+    outcome = {"true_passes": "flag and truth", "true_failures": "not flag and not truth",
+               "false_alarms": "not flag and truth", "missed_failures": "flag and not truth"}
+    counts = pairs.groupBy("modelo", "check_name").agg(*[F.count_if(F.expr(rule)).alias(name) for name, rule in outcome.items()])
+    # Every model has a row for every check, also when nothing of it was audited or no label exists.
+    every = models.select("modelo").distinct().select("modelo", F.explode(F.array(*map(F.lit, value))).alias("check_name"))
+    return (every.join(F.broadcast(totals), "check_name", "left").join(counts, ["modelo", "check_name"], "left")
+            .fillna(0, ["unlabelled", "labelled", *outcome])
+            .select("modelo", "check_name", "unlabelled", (F.col("labelled") - sum(F.col(name) for name in outcome)).alias("not_audited"), *outcome))
+
+
 def extraction_accuracy(labels: DataFrame, accepted: DataFrame,
                         by: tuple[str, ...] = (), how: str = "left") -> DataFrame:
     """Labels left-joined to accepted readings on the exact file name, with match flags.

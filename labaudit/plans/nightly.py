@@ -8,7 +8,7 @@ nothing is loaded twice and no answer is paid for twice.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +20,7 @@ from labaudit.sources.sinks import publish_table, write_once
 
 REPORT = ("night date, rows_loaded bigint, ledger_added bigint, ledger_total bigint, audited bigint, "
           "compliant bigint, changed bigint")
+REGISTER = "pdf_filename string, check_name string, opened date, closed date, order_id string"
 
 
 @dataclass
@@ -76,6 +77,31 @@ class Nights:
         publish_table(evaluation.extraction_accuracy(self.labels, accepted), f"{self.folder}/fct_ai_accuracy")
         return audited
 
+    def register(self, night: dt.date, last: dt.date | None) -> DataFrame:
+        """Continue the register of non-conformities with the failures of a night's audit.
+
+        A night holds the entries that were open before it, closed now where the check no longer fails, and
+        the new ones. Closed entries are not carried on, so a night costs what is open.
+        """
+        def build() -> DataFrame:
+            failing = audit.failed_checks(self.spark.read.parquet(self._of_night("audits", night)))
+            if last is None:
+                return failing.select("*", F.lit(night).alias("opened"), F.lit(None).cast("date").alias("closed"))
+            before = self.spark.read.parquet(self._of_night("register", last)).where("closed is null")
+            key = ["pdf_filename", "check_name"]
+            now = failing.withColumnRenamed("order_id", "order_now").withColumn("fails", F.lit(True))
+            return before.join(now, key, "full").select(
+                *key, F.coalesce("order_id", "order_now").alias("order_id"), F.coalesce("opened", F.lit(night)).alias("opened"),
+                F.when(F.col("fails").isNull(), F.lit(night)).alias("closed"))
+
+        return write_once(self.spark, self._of_night("register", night), build)
+
+    def whole_register(self, nights: Sequence[dt.date]) -> DataFrame:
+        """All entries: those that each night closed, and those still open after the newest."""
+        entries = self.spark.read.option("basePath", f"{self.folder}/register").parquet(*[self._of_night("register", n) for n in nights])
+        return (entries.where(F.col("closed").isNotNull() | (F.col("night") == F.lit(nights[-1])))
+                .select(*[f.name for f in self.spark.createDataFrame([], REGISTER).schema]))
+
     def run(self, night: dt.date, sources: dict[str, Callable[[], DataFrame]], last: dt.date | None) -> DataFrame:
         """One night; its report row. ``last`` is the night before, whose audit tells what changed."""
         def build() -> DataFrame:
