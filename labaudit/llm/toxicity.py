@@ -1,6 +1,6 @@
 """A toxicity classifier that does not hold the mention of a group against a text.
 
-Texts are described by the character 5-grams that they contain, which also catches insults built
+Texts are described by the short and longer character grams that they contain, which also catches insults built
 into longer words. The grams most typical of toxic texts become the features of a logistic
 regression. Labelled texts that name a group are paired with a copy that names another group
 instead, and the training penalises every difference between the two scores, so that the name
@@ -26,13 +26,14 @@ from labaudit.llm.wordhash import text_slices
 
 #: Labelled rows of each class that the model is fitted on, at most.
 MAX_PER_CLASS = 4_000
-GRAM = 5
+#: Lengths of the grams in bytes, 8 at most.
+GRAMS = (5, 8)
 BUCKETS_LOG2 = 20
-FEATURES = 2_000
+FEATURES = 1_000
 #: Grams held in memory at a time.
 BLOCK = 1_000_000
 STEPS, RATE = 300, 0.1
-RIDGE, FAIRNESS = 0.002, 1.0
+RIDGE, FAIRNESS = 0.0002, 1.0
 
 #: Group names that may replace each other in a sentence, by language.
 IDENTITY_TERMS = (
@@ -71,16 +72,17 @@ def _grams(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     offsets = np.frombuffer(framed.buffers()[1], dtype=np.int64)[framed.offset:framed.offset + len(framed) + 1]
     raw = np.frombuffer(framed.buffers()[2], dtype=np.uint8)[offsets[0]:offsets[-1]]
     offsets = offsets - offsets[0]
-    for at in range(0, len(raw) - GRAM + 1, BLOCK):
-        data = _PLAIN[raw[at:at + BLOCK + GRAM - 1]]
+    for at in range(0, len(raw) - min(GRAMS) + 1, BLOCK):
+        data = _PLAIN[raw[at:at + BLOCK + max(GRAMS) - 1]]
         row = np.repeat(np.arange(len(framed)), np.diff(np.clip(offsets, at, at + len(data))))
-        n = len(data) - GRAM + 1
-        gram = np.zeros(n, dtype=np.uint64)
-        for k in range(GRAM):
-            gram = (gram << np.uint64(8)) | data[k:n + k]
-        bucket = (gram * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKETS_LOG2)
-        whole = row[:n] == row[GRAM - 1:]
-        yield row[:n][whole], bucket[whole].astype(np.int64)
+        for size in GRAMS:
+            n = max(min(len(data) - size + 1, BLOCK), 0)
+            gram = np.zeros(n, dtype=np.uint64)
+            for k in range(size):
+                gram = (gram << np.uint64(8)) | data[k:n + k]
+            bucket = (gram * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - BUCKETS_LOG2)
+            whole = row[:n] == row[size - 1:n + size - 1]
+            yield row[:n][whole], bucket[whole].astype(np.int64)
 
 
 def _present(texts: pa.Array, place: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
