@@ -123,3 +123,22 @@ def test_drain_skips_names_already_in_the_ledger(spark):
     assert runs == [(1, 100, 102), (2, 28, 130), (3, 0, 130)]
     stored = extraction.read_ledger(spark, ledger)
     assert stored.count() == stored.select("pdf_filename").distinct().count() == 130
+
+
+def test_a_drain_run_handles_only_its_batch(spark, monkeypatch):
+    texts, answers = _made_up_documents(spark, 130)
+    ledger = os.path.join(tempfile.mkdtemp(prefix="ledger-"), "ledger")
+    plans, rows = [], extraction.ledger_rows
+
+    def recorded(*args, **options):
+        out = rows(*args, **options)
+        plans.append(spark._jvm.PythonSQLUtils.explainString(out._jdf.queryExecution(), "simple"))
+        return out
+
+    monkeypatch.setattr(extraction, "ledger_rows", recorded)
+    monkeypatch.setattr(extraction, "RUNS_PER_EXCERPT", 2)
+    runs = extraction.drain(spark, extraction.text_catalog(texts), ledger, extraction.StoredAnswers(answers), RUN_TS, n=30)
+    assert [tuple(r) for r in runs.orderBy("run").collect()] == [(1, 30, 30), (2, 30, 60), (3, 30, 90), (4, 30, 120), (5, 10, 130), (6, 0, 130)]
+    # No run sorts, joins or shuffles the names that are still pending.
+    assert len(plans) == 6 and not any(node in plan for plan in plans for node in ("Sort", "Join", "Exchange", "TakeOrdered"))
+    assert extraction.read_ledger(spark, ledger).select("pdf_filename").distinct().count() == 130
