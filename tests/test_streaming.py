@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from labaudit import jobs
+from labaudit.streaming import milestones
 
 from compare import spark_rows
 
@@ -108,3 +110,61 @@ def test_milestones_follow_moved_edited_and_missing_changes(spark, tmp_path):
         streamed = jobs.streaming_order_milestones(spark, f"{tmp_path}/in", 1, f"{tmp_path}/run")
         assert spark_rows(streamed) == spark_rows(jobs.order_milestones(spark, f"{tmp_path}/in"))
     assert {r.order_id for r in streamed.collect()} == {"10", "40", None}
+
+
+class _CountedState:
+    """Stands in for a processor's handle and states, and counts the calls."""
+
+    def __init__(self):
+        self.held, self.calls = {}, 0
+        self.getValueState = self.getMapState = lambda *_: self
+
+    def _called(self, result=None):
+        self.calls += 1
+        return result
+
+    def get(self):
+        return self._called(self.held.get("value"))
+
+    def update(self, value):
+        self.held["value"] = self._called(value)
+
+    def updateValue(self, key, value):
+        self.held[key] = self._called(value)
+
+    def iterator(self):
+        return self._called(iter(list(self.held.items())))
+
+
+def test_neighbouring_changes_share_calls_to_the_state():
+    """Made-up changes 0 to 99 of order 7, loaded twice; later one is edited and one moves to order 8."""
+    columns = ["change_entry", "loaded", "order_entry", "order_id", "change_id", "state_id", "user_id", "created_at"]
+    changes = [(0, load, 0, "7", str(i), "1", "5", None) for load in (1, 2) for i in range(100)]
+    state = _CountedState()
+    newest = milestones.NewestChange()
+    newest.init(state)
+    load = lambda rows: [tuple(m) for frame in newest.handleInputRows((0,), iter([pd.DataFrame(rows, columns=columns)]), None)
+                         for m in frame.itertuples(index=False)]
+    assert len(load(changes)) == 100 and state.calls <= 2
+    assert load(changes) == []
+    later = load([(0, 3, 0, "7", "1", "2", "5", None), (0, 3, 0, "8", "2", "1", "5", None), (0, 3, 0, "7", "3", "1", "5", None)])
+    assert [(m[1], m[2], m[-1]) for m in later] == [("7", "1", True), ("7", "2", False), ("8", "2", True)]
+
+
+def test_a_busy_order_passes_page_by_page(monkeypatch):
+    """Made-up moves of one order in frames of four, with pages of four changes."""
+    monkeypatch.setattr(milestones, "PAGE_SIZE", 4)
+    state = _CountedState()
+    orders = milestones.ChangesOfOrder()
+    orders.init(state)
+
+    def apply(*moves):
+        frames = [pd.DataFrame([(0, order, str(i), "1", "5", None, present) for order, i, present in moves[k:k + 4]],
+                               columns=milestones._MOVE_COLUMNS) for k in range(0, len(moves), 4)]
+        passed = list(orders.handleInputRows((0,), iter(frames), None))
+        assert all(len(frame) <= 4 for frame in passed)
+        return sorted((m.order_id, m.change_id, m.present) for frame in passed for m in frame.itertuples())
+
+    assert apply(*[("7", i, True) for i in range(10)], ("8", 50, True)) == sorted([("7", str(i), True) for i in range(10)] + [("8", "50", True)])
+    assert apply(("8", 50, False)) == [("8", None, False)]
+    assert apply(*[("7", i, False) for i in range(9)], ("7", 9, True), ("7", 11, True)) == [("7", "11", True), ("7", "9", True)]
