@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import WindowSpec
 
 from labaudit.functions.decode import DATETIME_TEXT_FORMAT, datetime_from_text, wall_clock
 from labaudit.operators.broadcast import materialize_once
@@ -126,15 +127,22 @@ def _rows_per_load(df: DataFrame, key: str) -> DataFrame:
 
     The log is hash-partitioned by id once; the per-(id, load) aggregate and the
     per-id windows that follow reuse that partitioning without another shuffle.
-    The load list is joined by stamp; it has one row per day of history and
-    adaptive execution broadcasts it after measuring it.
+    Windows ordered by the stamp (see ``_loads_of_id``) reuse the aggregate's sorting too.
+    The load list is joined by stamp. It has one row per day of history, but Spark
+    estimates it by the size of the log, so it is marked for broadcast: a shuffle by
+    stamp would send each load, however large, to one task.
     """
     vals = _value_columns(df, key)
     return (df.repartition(key)
             .groupBy(key, STAMP)
             .agg(F.first(F.struct(*[F.col(c) for c in vals])).alias("_vals"),
                  F.count(F.lit(1)).alias("_copies"))
-            .join(_loads(df), STAMP))
+            .join(F.broadcast(_loads(df)), STAMP))
+
+
+def _loads_of_id(key: str) -> WindowSpec:
+    """The loads of each id in time order."""
+    return Window.partitionBy(key).orderBy(STAMP)
 
 
 def order_history_scd2(ordenes: DataFrame, key: str = "id") -> DataFrame:
@@ -146,7 +154,7 @@ def order_history_scd2(ordenes: DataFrame, key: str = "id") -> DataFrame:
     vals = _value_columns(ordenes, key)
     loads = _loads(ordenes)
     rows = _rows_per_load(ordenes, key)
-    w = Window.partitionBy(key).orderBy("load_no")
+    w = _loads_of_id(key)
     prev_no = F.lag("load_no").over(w)
     prev_vals = F.lag("_vals").over(w)
     starts = rows.withColumn(
@@ -158,7 +166,7 @@ def order_history_scd2(ordenes: DataFrame, key: str = "id") -> DataFrame:
             .agg(F.min(STAMP).alias("valid_from"), F.max("load_no").alias("_last_no"),
                  F.first("_vals").alias("_vals")))
     next_load = loads.select((F.col("load_no") - 1).alias("_last_no"), F.col(STAMP).alias("valid_to"))
-    out = runs.join(next_load, "_last_no", "left")
+    out = runs.join(F.broadcast(next_load), "_last_no", "left")
     return out.select(key, "valid_from", "valid_to", F.col("valid_to").isNull().alias("is_current"),
                       *[F.col("_vals")[c].alias(c) for c in vals])
 
@@ -173,7 +181,7 @@ def snapshot_load_summary(df: DataFrame, table: str, key: str = "id") -> DataFra
     row per load.
     """
     rows = _rows_per_load(df, key)
-    w = Window.partitionBy(key).orderBy("load_no")
+    w = _loads_of_id(key)
     prev_no, prev_vals = F.lag("load_no").over(w), F.lag("_vals").over(w)
     flagged = rows.select(
         "load_no", "_copies",

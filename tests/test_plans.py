@@ -65,3 +65,18 @@ def test_audit_joins_share_the_order_partitioning(spark, sf001):
     # Orders, milestones and certificates meet on order_id without a second exchange of the
     # milestone side: the pivot's own partitioning is reused.
     assert plan.count("hashpartitioning(order_id") >= 2
+
+
+@pytest.mark.parametrize("name", ["snapshot_load_summary", "order_history_scd2"])
+def test_large_logs_are_not_shuffled_by_load(spark, sf001, name):
+    from labaudit.plans import snapshots
+    from labaudit.sources.tables import Tables
+    log = Tables(spark, sf001).ordenes
+    # Without automatic broadcasts, small tables are planned like large ones.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = getattr(snapshots, name)(*[log, "ordenes"][:1 if name == "order_history_scd2" else 2])
+        plan = plan_text(spark, df)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "hashpartitioning(_ingested_at" not in plan and "hashpartitioning(_last_no" not in plan
