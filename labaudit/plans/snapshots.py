@@ -203,7 +203,7 @@ def record_amendments(df: DataFrame, table: str, key: str = "id") -> DataFrame:
     Each id is compared with its own previous load in one pass. Ids that either load lacks give
     no rows. NULL equals NULL and differs from every value.
     """
-    by_load = Window.partitionBy(key).orderBy("load_no")
+    by_load = _loads_of_id(key)
     pairs = (_rows_per_load(df, key)
              .withColumns({"_old": F.lag("_vals").over(by_load), "_old_no": F.lag("load_no").over(by_load)})
              .where(F.col("_old_no") == F.col("load_no") - 1))

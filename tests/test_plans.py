@@ -67,7 +67,7 @@ def test_audit_joins_share_the_order_partitioning(spark, sf001):
     assert plan.count("hashpartitioning(order_id") >= 2
 
 
-@pytest.mark.parametrize("name", ["snapshot_load_summary", "order_history_scd2"])
+@pytest.mark.parametrize("name", ["snapshot_load_summary", "record_amendments", "order_history_scd2"])
 def test_large_logs_are_not_shuffled_by_load(spark, sf001, name):
     from labaudit.plans import snapshots
     from labaudit.sources.tables import Tables
