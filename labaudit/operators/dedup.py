@@ -1,4 +1,4 @@
-"""Newest row per key of an append-only snapshot log."""
+"""Newest row per key of an append-only snapshot log, and what a further load changes in it."""
 
 from __future__ import annotations
 
@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from labaudit.operators.broadcast import broadcast_if_small, materialize_once
+
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], stamp: str = "_ingested_at",
                    tie_breakers: Sequence[Column] = ()) -> DataFrame:
@@ -26,3 +28,27 @@ def latest_per_key(df: DataFrame, key: str | Sequence[str], stamp: str = "_inges
     return (df.withColumn("_newest_rank", F.row_number().over(w))
               .where(F.col("_newest_rank") == 1)
               .drop("_newest_rank"))
+
+
+def changed_rows(load: DataFrame, log: DataFrame, key: str, values: Sequence[str],
+                 stamp: str = "_ingested_at") -> DataFrame:
+    """The newest row per key of a later ``load`` where any of ``values`` differs from the newest in ``log``.
+
+    Keys that ``log`` lacks count as changed. ``before`` holds the former values, NULL for a new key.
+    Appended to ``log``, the result gives every key its current values without the unchanged copies.
+
+    Most keys have the same values in both. Hashes of the values leave these out, so only the few others
+    are sorted and compared. Two versions of a key share a hash of 64 bits with a chance of 1 in 2^64.
+    """
+    seen = lambda df, known: df.select(key, F.xxhash64(*values).alias("version"), F.lit(known).alias("known"))
+    unsure = broadcast_if_small(materialize_once(
+        seen(log, True).union(seen(load, False)).groupBy(key)
+        .agg(F.min("version").alias("low"), F.max("version").alias("high"), F.bool_or("known").alias("known"))
+        .where("low != high or not known").select(F.col(key).alias("unsure"))))
+    load, log = (df.join(unsure, F.col(key).eqNullSafe(F.col("unsure")), "left_semi") for df in (load, log))
+    former = latest_per_key(log.select(key, *values, stamp), key, stamp).select(
+        F.col(key).alias("former_key"), F.struct(*values).alias("before"))
+    return (latest_per_key(load, key, stamp)
+            .join(former, F.col(key).eqNullSafe(F.col("former_key")), "left")
+            .where(~F.struct(*values).eqNullSafe(F.col("before")))
+            .select(*load.columns, "before"))

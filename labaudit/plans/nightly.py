@@ -3,6 +3,9 @@
 Each step of a night stores its result in a folder of that night. A night that broke off is started
 again with the same arguments: it keeps the steps that were completed and repeats only the others, so
 nothing is loaded twice and no answer is paid for twice.
+
+A load repeats every row of the order system, but few of them are new or changed. So each night keeps the
+changes of the state log and computes milestones only for orders that they touch, and it parses only its own answers.
 """
 
 from __future__ import annotations
@@ -14,12 +17,17 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labaudit.functions.decode import instant
+from labaudit.functions.decode import as_text, instant
+from labaudit.operators.broadcast import broadcast_if_small
+from labaudit.operators.dedup import changed_rows, latest_per_key
 from labaudit.plans import audit, evaluation, extraction, milestones, parsing, staging
-from labaudit.sources.sinks import publish_table, write_once
+from labaudit.sources.sinks import path_exists, publish_table, write_once
 
 REPORT = ("night date, rows_loaded bigint, ledger_added bigint, ledger_total bigint, audited bigint, "
           "compliant bigint, changed bigint")
+STATE_LOG = "cambios_estados_ordenes"
+# Columns of the state log that milestones depend on.
+STATE_VALUES = ["id_orden", "id_estado", "id_usuario", "created_at"]
 REGISTER = "pdf_filename string, check_name string, opened date, closed date, order_id string"
 
 
@@ -60,17 +68,67 @@ class Nights:
         return extraction.run_increment(self.spark, extraction.text_catalog(texts), f"{self.folder}/ledger", self.backend,
                                         until, n=None, texts=texts, run_id=str(night)).count()
 
-    def audit(self, night: dt.date) -> DataFrame:
+    def _continues(self, table: str, last: dt.date | None) -> bool:
+        """Whether the night before has completed its part of a table that every night continues."""
+        return last is not None and path_exists(self.spark, f"{self._of_night(table, last)}/_SUCCESS")
+
+    def _until(self, table: str, night: dt.date) -> DataFrame:
+        """A continued table as of the end of ``night``."""
+        return self.spark.read.parquet(f"{self.folder}/{table}").where(F.col("night") <= F.lit(night))
+
+    def accepted(self, night: dt.date, last: dt.date | None) -> DataFrame:
+        """Every accepted certificate of the ledger. Ledger rows never change, so only the night's own are parsed."""
+        def build() -> DataFrame:
+            ledger = f"{self.folder}/ledger"
+            if self._continues("certificates", last):
+                ledger = f"{ledger}/{extraction.RUN_COLUMN}={night}"
+            return parsing.accepted_records(parsing.parse_triage(extraction.read_ledger(self.spark, ledger)))
+
+        write_once(self.spark, self._of_night("certificates", night), build)
+        return self._until("certificates", night).drop("night")
+
+    def milestones(self, night: dt.date, last: dt.date | None) -> DataFrame:
+        """Milestones of every order; those of orders without a change are taken from the nights before."""
+        continues = self._continues("order_milestones", last)
+
+        def changes() -> DataFrame:
+            if not continues:
+                former = F.struct(*[F.col(c) for c in STATE_VALUES])
+                return self.raw(STATE_LOG).withColumn("before", F.when(F.lit(False), former))
+            load = self.spark.read.parquet(self._of_night(f"raw/{STATE_LOG}", night))
+            return changed_rows(load, self._until("state_changes", last), "id", STATE_VALUES)
+
+        changed = write_once(self.spark, self._of_night("state_changes", night), changes)
+
+        def build() -> DataFrame:
+            log = self._until("state_changes", night) if continues else changed
+            if not continues:
+                return milestones.order_milestones(staging.current_state_changes(log)).withColumn("exists", F.lit(True))
+            # A row can move to another order, which changes both.
+            orders = broadcast_if_small(changed.select("id_orden").union(changed.where("before is not null").select("before.id_orden"))
+                                        .distinct().select(F.col("id_orden").alias("touched")))
+            ids = log.join(orders, F.col("id_orden").eqNullSafe(F.col("touched")), "left_semi").select(F.col("id").alias("of_order")).distinct()
+            current = staging.current_state_changes(log.join(broadcast_if_small(ids), F.col("id").eqNullSafe(F.col("of_order")), "left_semi"))
+            touched = orders.select(as_text("touched").alias("touched"))
+            same = F.col("order_id").eqNullSafe(F.col("touched"))
+            pivot = milestones.order_milestones(current.join(touched, same, "left_semi")).withColumn("exists", F.lit(True))
+            # An order that lost all its rows stays as one that no longer exists.
+            return touched.join(pivot, same, "left").withColumn("order_id", F.col("touched")).drop("touched")
+
+        write_once(self.spark, self._of_night("order_milestones", night), build)
+        newest = latest_per_key(self._until("order_milestones", night), "order_id", "night")
+        return publish_table(newest.where("exists").drop("exists", "night"), f"{self.folder}/int_orders_pivoted")
+
+    def audit(self, night: dt.date, last: dt.date | None) -> DataFrame:
         """Audit every accepted certificate of the ledger against the raw log; stored tables are replaced."""
-        accepted = parsing.accepted_records(parsing.parse_triage(extraction.read_ledger(self.spark, f"{self.folder}/ledger")))
+        accepted = self.accepted(night, last)
 
         def build() -> DataFrame:
             dimension = staging.instrument_dimension(
                 staging.current_customer_instruments(self.raw("instrumentos_clientes")),
                 staging.current_models(self.raw("modelos")), staging.current_brands(self.raw("marcas")))
-            times = publish_table(milestones.order_milestones(staging.current_state_changes(self.raw("cambios_estados_ordenes"))),
-                                  f"{self.folder}/int_orders_pivoted")
-            return audit.audit_certificates(accepted, staging.current_orders(self.raw("ordenes")), dimension, times, self.limits, self.bands)
+            return audit.audit_certificates(accepted, staging.current_orders(self.raw("ordenes")), dimension,
+                                            self.milestones(night, last), self.limits, self.bands)
 
         audited = write_once(self.spark, self._of_night("audits", night), build)
         publish_table(audited, f"{self.folder}/fct_audit")
@@ -106,7 +164,7 @@ class Nights:
         """One night; its report row. ``last`` is the night before, whose audit tells what changed."""
         def build() -> DataFrame:
             loaded, added = self.load(night, sources), self.extract(night)
-            audited = self.audit(night)
+            audited = self.audit(night, last)
             held = extraction.read_ledger(self.spark, f"{self.folder}/ledger").count()
             flags = lambda df, name: df.select("pdf_filename", F.struct(*audit.AUDIT_FLAGS).alias(name))
             changed = 0

@@ -8,8 +8,10 @@ from collections import Counter
 import pytest
 
 from labaudit import jobs
-from labaudit.plans import audit, evaluation, files, snapshots
+from labaudit.operators.dedup import changed_rows
+from labaudit.plans import audit, evaluation, files, milestones, snapshots, staging
 from labaudit.plans.extraction import StoredAnswers
+from labaudit.plans.nightly import Nights
 from labaudit.sources.tables import Tables
 
 DAY = lambda n: dt.date(2026, 1, 1) + dt.timedelta(days=n)
@@ -140,3 +142,36 @@ def test_a_night_goes_on_where_it_broke_off(spark, sf001, tmp_path, monkeypatch)
     assert first[2] == first[3] == texts.select("pdf_filename").distinct().count() and first[6] == 0
     assert second[3] == first[3] + second[2] and CountedAnswers.asked == 2
     assert sorted(tuple(r) for r in run().collect()) == [first, second] and CountedAnswers.asked == 2
+
+
+def test_changed_rows_leave_out_what_the_log_holds(spark):
+    schema = "_ingested_at timestamp_ntz, id bigint, a string, b int"
+    log = spark.createDataFrame([(LOAD(1), 1, "same", None), (LOAD(1), 1, "same", None), (LOAD(1), 2, "back", 1), (LOAD(2), 2, "there", 1),
+                                 (LOAD(1), 3, "gone", 1), (LOAD(1), 4, "x", None), (LOAD(1), None, "y", 1)], schema)
+    load = spark.createDataFrame([(LOAD(3), 1, "same", None), (LOAD(3), 2, "back", 1), (LOAD(3), 2, "back", 1), (LOAD(3), 4, "x", 0),
+                                  (LOAD(3), 5, None, None), (LOAD(3), None, "y", 1)], schema)
+    got = {r.id: (r.a, r.b, r.before and tuple(r.before)) for r in changed_rows(load, log, "id", ["a", "b"]).collect()}
+    assert got == {2: ("back", 1, ("there", 1)), 4: ("x", 0, ("x", None)), 5: (None, None, None)}
+
+
+def test_a_night_computes_milestones_of_changed_orders_only(spark, tmp_path):
+    schema = ("id bigint, id_orden bigint, id_estado bigint, id_usuario bigint, created_at string, motivo string, "
+              "notificado int, notificado_cc int, _ingested_at timestamp_ntz")
+    row = lambda load, i, order, state, user=7, day=1: (i, order, state, user, f"2025-01-{day:02d} 10:00:00", None, 0, 0, LOAD(load))
+    still = [(i, 100 + i // 4, 1 + i % 4) for i in range(40, 80)]
+    loads = {1: [(1, 1, 3), (2, 1, 8), (3, 2, 3), (4, 3, 1), (5, None, 1)],
+             # A new row, another user, a row that moves away from order 2, and a deleted one.
+             2: [(1, 1, 3, 9), (2, 1, 8), (3, 3, 3), (5, None, 1), (6, 4, 1)],
+             # The row moves back, and an order gets a change after a night without any.
+             3: [(1, 1, 3, 9), (2, 1, 8), (3, 2, 3), (5, None, 1, 7, 2), (6, 4, 1)]}
+    runs = Nights(spark, f"{tmp_path}/out", None, None, None, None, None)
+    touched, last = {1: 15, 2: 4, 3: 3}, None
+    for n, rows in loads.items():
+        night = dt.date(2026, 1, n)
+        load = spark.createDataFrame([row(n, *r) for r in [*rows, (None, 4, 3), *still]], schema)
+        runs.load(night, {"cambios_estados_ordenes": lambda: load})
+        got = runs.milestones(night, last)
+        want = milestones.order_milestones(staging.current_state_changes(runs.raw("cambios_estados_ordenes")))
+        assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+        assert spark.read.parquet(f"{tmp_path}/out/order_milestones/night={night}").count() == touched[n]
+        last = night
