@@ -10,6 +10,7 @@ raw snapshot log) write it to a fresh folder under the session's shared folder
 from __future__ import annotations
 
 import datetime as dt
+from collections import defaultdict
 from collections.abc import Callable
 from functools import reduce
 
@@ -710,13 +711,19 @@ def _run_nights(spark: SparkSession, root: str, model: str, run_dir: str | None,
     """Run every night that has a load; its stores and the nights in order."""
     t = Tables(spark, root)
     day = F.to_date(snapshots.STAMP)
-    days = [t[name].select(day.alias("night")).distinct() for name in SNAPSHOT_TABLES]
-    nights = sorted(r["night"] for r in reduce(DataFrame.union, days).distinct().collect())
+    path = F.col("_metadata.file_path")
+    days = [t[name].select(F.lit(name).alias("name"), day.alias("night"), path.alias("file")).distinct() for name in SNAPSHOT_TABLES]
+    # Loads are appended, so most files hold few nights; a night reads only its own.
+    held = defaultdict(list)
+    for r in reduce(DataFrame.union, days).collect():
+        held[r["name"], r["night"]].append(r["file"])
+    nights = sorted({night for _, night in held})
     runs = nightly.Nights(spark, run_dir or new_run_dir(spark, "nights"), t.textos_certificados,
                           backend or extraction.StoredAnswers(t.respuestas_llm, model),
                           t.etiquetas_oro, t.limites_ambientales, t.bandas_incertidumbre)
     for night, last in zip(nights, [None, *nights]):
-        runs.run(night, {name: (lambda name=name: t[name].where(day == F.lit(night))) for name in SNAPSHOT_TABLES}, last)
+        runs.run(night, {name: (lambda name=name: t[name].where(path.isin(held[name, night]) & (day == F.lit(night))))
+                         for name in SNAPSHOT_TABLES}, last)
         if register:
             runs.register(night, last)
     return runs, nights

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 
 from labaudit.operators.broadcast import broadcast_if_small, materialize_once
 
+# Keys that differ only in so many last bits are compared together.
+RANGE_BITS = 4
+
 
 def latest_per_key(df: DataFrame, key: str | Sequence[str], stamp: str = "_ingested_at",
                    tie_breakers: Sequence[Column] = ()) -> DataFrame:
@@ -37,15 +40,17 @@ def changed_rows(load: DataFrame, log: DataFrame, key: str, values: Sequence[str
     Keys that ``log`` lacks count as changed. ``before`` holds the former values, NULL for a new key.
     Appended to ``log``, the result gives every key its current values without the unchanged copies.
 
-    Most keys have the same values in both. Hashes of the values leave these out, so only the few others
-    are sorted and compared. Two versions of a key share a hash of 64 bits with a chance of 1 in 2^64.
+    Keys are whole numbers. Most neighbouring keys have the same rows in both, which sums of row hashes show:
+    tables list neighbours together, so these sums are small before they are shuffled. Only rows of the other
+    ranges are sorted and compared. Different rows have the same sums with a chance of about 1 in 2^64.
     """
-    seen = lambda df, known: df.select(key, F.xxhash64(*values).alias("version"), F.lit(known).alias("known"))
+    near = F.shiftright(F.col(key).cast("bigint"), RANGE_BITS)
+    halves = lambda df, sign: df.select(near.alias("unsure"), F.xxhash64(key, *values).alias("h")).select(
+        "unsure", (F.shiftright("h", 32) * sign).alias("high"), (F.col("h").bitwiseAND(0xFFFFFFFF) * sign).alias("low"))
     unsure = broadcast_if_small(materialize_once(
-        seen(log, True).union(seen(load, False)).groupBy(key)
-        .agg(F.min("version").alias("low"), F.max("version").alias("high"), F.bool_or("known").alias("known"))
-        .where("low != high or not known").select(F.col(key).alias("unsure"))))
-    load, log = (df.join(unsure, F.col(key).eqNullSafe(F.col("unsure")), "left_semi") for df in (load, log))
+        halves(log, -1).union(halves(load, 1)).groupBy("unsure").agg(F.sum("high").alias("high"), F.sum("low").alias("low"))
+        .where("high != 0 or low != 0").select("unsure")))
+    load, log = (df.join(unsure, near.eqNullSafe(F.col("unsure")), "left_semi") for df in (load, log))
     former = latest_per_key(log.select(key, *values, stamp), key, stamp).select(
         F.col(key).alias("former_key"), F.struct(*values).alias("before"))
     return (latest_per_key(load, key, stamp)

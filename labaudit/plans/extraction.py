@@ -37,6 +37,7 @@ from pyspark.sql import types as T
 from labaudit.functions import jsonfields, text
 from labaudit.functions.decode import instant
 from labaudit.operators.batching import first_n_by
+from labaudit.operators.broadcast import BROADCAST_MAX_ROWS, has_at_most, materialize_once
 from labaudit.plans.attempts import AttemptLog
 from labaudit.session import new_run_dir
 from labaudit.sources.sinks import path_exists, publish_table, write_once
@@ -291,13 +292,18 @@ def run_increment(spark: SparkSession, catalog: DataFrame, ledger_path: str,
     backend = backend.beside(ledger_path)
 
     def build() -> DataFrame:
-        pending = pending_names(catalog, read_ledger(spark, ledger_path), backend)
+        held, few = read_ledger(spark, ledger_path), n is not None
+        pending = pending_names(catalog, held, backend)
+        if not few and path_exists(spark, ledger_path):
+            # Few names are new after the first run, so that only their answers need to be sorted.
+            pending = materialize_once(pending)
+            few = has_at_most(pending, BROADCAST_MAX_ROWS)
         failures, order = backend.failures(spark), ["pdf_filename"]
         if failures is not None:
             pending = pending.join(failures, "pdf_filename", "left").fillna(0, "failures")
             order = ["failures", "pdf_filename"]
         batch = pending if n is None else first_n_by(pending, order, n)
-        return ledger_rows(batch, backend, run_ts, texts, cap, capped=n is not None)
+        return ledger_rows(batch, backend, run_ts, texts, cap, capped=few)
 
     run_path = f"{ledger_path.rstrip('/')}/{RUN_COLUMN}={run_id or uuid.uuid4().hex}"
     write_once(spark, run_path, build)

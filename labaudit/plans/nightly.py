@@ -4,8 +4,9 @@ Each step of a night stores its result in a folder of that night. A night that b
 again with the same arguments: it keeps the steps that were completed and repeats only the others, so
 nothing is loaded twice and no answer is paid for twice.
 
-A load repeats every row of the order system, but few of them are new or changed. So each night keeps the
-changes of the state log and computes milestones only for orders that they touch, and it parses only its own answers.
+A load repeats every row of the order system, but few of them are new or changed. So each night keeps only
+changes, and it computes milestones and audits certificates anew only for orders that they touch. It parses only its
+own answers. The results equal those of computing everything from all loads.
 """
 
 from __future__ import annotations
@@ -13,12 +14,13 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labaudit.functions.decode import as_text, instant
-from labaudit.operators.broadcast import broadcast_if_small
+from labaudit.operators.broadcast import broadcast_if_small, materialize_once
 from labaudit.operators.dedup import changed_rows, latest_per_key
 from labaudit.plans import audit, evaluation, extraction, milestones, parsing, staging
 from labaudit.sources.sinks import path_exists, publish_table, write_once
@@ -26,8 +28,12 @@ from labaudit.sources.sinks import path_exists, publish_table, write_once
 REPORT = ("night date, rows_loaded bigint, ledger_added bigint, ledger_total bigint, audited bigint, "
           "compliant bigint, changed bigint")
 STATE_LOG = "cambios_estados_ordenes"
-# Columns of the state log that milestones depend on.
-STATE_VALUES = ["id_orden", "id_estado", "id_usuario", "created_at"]
+# Columns that milestones and the audit depend on; other columns of the kept changes can be out of date.
+VALUES = {
+    STATE_LOG: ["id_orden", "id_estado", "id_usuario", "created_at"],
+    "ordenes": ["id_instrumento_cliente", "remito_in", "calibracion_in_situ", "fecha_calibracion"],
+    "instrumentos_clientes": ["id_cliente", "id_modelo", "nro_serie"],
+}
 REGISTER = "pdf_filename string, check_name string, opened date, closed date, order_id string"
 
 
@@ -61,12 +67,17 @@ class Nights:
         """All rows of a table that were loaded so far."""
         return self.spark.read.parquet(f"{self.folder}/raw/{name}").drop("night")
 
+    @cached_property
+    def _catalog(self) -> DataFrame:
+        """Names, dates and lengths of all texts; the texts themselves are read once for all nights."""
+        return materialize_once(extraction.text_catalog(self.texts))
+
     def extract(self, night: dt.date) -> int:
         """Ask the model for every text of up to this night that the ledger lacks; the number of answers."""
         until = dt.datetime.combine(night + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-        texts = self.texts.where(F.col("file_date") < instant(until))
-        return extraction.run_increment(self.spark, extraction.text_catalog(texts), f"{self.folder}/ledger", self.backend,
-                                        until, n=None, texts=texts, run_id=str(night)).count()
+        catalog = self._catalog.where(F.col("file_date") < instant(until))
+        return extraction.run_increment(self.spark, catalog, f"{self.folder}/ledger", self.backend,
+                                        until, n=None, texts=self.texts, run_id=str(night)).count()
 
     def _continues(self, table: str, last: dt.date | None) -> bool:
         """Whether the night before has completed its part of a table that every night continues."""
@@ -87,21 +98,24 @@ class Nights:
         write_once(self.spark, self._of_night("certificates", night), build)
         return self._until("certificates", night).drop("night")
 
-    def milestones(self, night: dt.date, last: dt.date | None) -> DataFrame:
-        """Milestones of every order; those of orders without a change are taken from the nights before."""
-        continues = self._continues("order_milestones", last)
+    def changes(self, name: str, night: dt.date, last: dt.date | None) -> DataFrame:
+        """Rows of the night's load that are new or differ from those before; all rows on the first night."""
+        def build() -> DataFrame:
+            if not self._continues(f"changes/{name}", last):
+                former = F.struct(*[F.col(c) for c in VALUES[name]])
+                return self.raw(name).withColumn("before", F.when(F.lit(False), former))
+            load = self.spark.read.parquet(self._of_night(f"raw/{name}", night))
+            return changed_rows(load, self._until(f"changes/{name}", last), "id", VALUES[name])
 
-        def changes() -> DataFrame:
-            if not continues:
-                former = F.struct(*[F.col(c) for c in STATE_VALUES])
-                return self.raw(STATE_LOG).withColumn("before", F.when(F.lit(False), former))
-            load = self.spark.read.parquet(self._of_night(f"raw/{STATE_LOG}", night))
-            return changed_rows(load, self._until("state_changes", last), "id", STATE_VALUES)
+        return write_once(self.spark, self._of_night(f"changes/{name}", night), build)
 
-        changed = write_once(self.spark, self._of_night("state_changes", night), changes)
+    def milestones(self, night: dt.date, last: dt.date | None) -> DataFrame:
+        """Milestones of every order; those of orders without a change are taken from the nights before."""
+        continues = self._continues("order_milestones", last) and self._continues(f"changes/{STATE_LOG}", last)
+        changed = self.changes(STATE_LOG, night, last)
 
         def build() -> DataFrame:
-            log = self._until("state_changes", night) if continues else changed
+            log = self._until(f"changes/{STATE_LOG}", night) if continues else changed
             if not continues:
                 return milestones.order_milestones(staging.current_state_changes(log)).withColumn("exists", F.lit(True))
             # A row can move to another order, which changes both.
@@ -116,19 +130,73 @@ class Nights:
             return touched.join(pivot, same, "left").withColumn("order_id", F.col("touched")).drop("touched")
 
         write_once(self.spark, self._of_night("order_milestones", night), build)
-        newest = latest_per_key(self._until("order_milestones", night), "order_id", "night")
+        stored = self._until("order_milestones", night)
+        # The first night holds nearly all orders: only the few of later nights are sorted.
+        first = F.col("night") == F.lit(stored.agg(F.min("night")).first()[0])
+        later = latest_per_key(stored.where(~first), "order_id", "night")
+        replaced = broadcast_if_small(later.select(F.col("order_id").alias("replaced")))
+        newest = stored.where(first).join(replaced, F.col("order_id").eqNullSafe(F.col("replaced")), "left_anti").unionByName(later)
         return publish_table(newest.where("exists").drop("exists", "night"), f"{self.folder}/int_orders_pivoted")
 
+    @cached_property
+    def _rules(self) -> str:
+        """A fingerprint of the limits and bands that certificates are judged by."""
+        total = lambda df: df.agg(F.sum(F.xxhash64(*df.columns).cast("decimal(20,0)"))).first()[0]
+        return f"{total(self.limits)} {total(self.bands)}"
+
+    def _named_models(self, night: dt.date) -> DataFrame:
+        return staging.named_models(staging.current_models(self._until("raw/modelos", night)),
+                                    staging.current_brands(self._until("raw/marcas", night)))
+
+    def _touched_orders(self, night: dt.date, last: dt.date) -> DataFrame:
+        """Orders (``touched``) for which the night changed anything that their certificates are checked against."""
+        of_night = lambda table: self.spark.read.parquet(self._of_night(table, night))
+        models = self._named_models(night).subtract(self._named_models(last)).select(F.col("model_id").alias("renamed"))
+        instruments = self._until("changes/instrumentos_clientes", night)
+        renamed = instruments.join(broadcast_if_small(models), as_text("id_modelo") == F.col("renamed"), "left_semi")
+        changed = of_night("changes/instrumentos_clientes").select("id").union(renamed.select("id"))
+        moved = self._until("changes/ordenes", night).join(
+            broadcast_if_small(materialize_once(changed.select(F.col("id").alias("instrument")).distinct())),
+            F.col("id_instrumento_cliente") == F.col("instrument"), "left_semi")
+        return reduce(DataFrame.union, [
+            of_night("order_milestones").select(F.col("order_id").alias("touched")),
+            of_night("changes/ordenes").select(as_text("id")), moved.select(as_text("id"))]).distinct()
+
     def audit(self, night: dt.date, last: dt.date | None) -> DataFrame:
-        """Audit every accepted certificate of the ledger against the raw log; stored tables are replaced."""
+        """Audit every accepted certificate of the ledger against the raw log; stored tables are replaced.
+
+        A certificate keeps its result of the night before unless something changed that it is checked against.
+        """
         accepted = self.accepted(night, last)
 
         def build() -> DataFrame:
+            tables = ["certificates", "order_milestones", "audits", "rules", *[f"changes/{name}" for name in VALUES]]
+            continues = all(self._continues(table, last) for table in tables)
+            rules = write_once(self.spark, self._of_night("rules", night),
+                               lambda: self.spark.createDataFrame([(self._rules,)], "rules string"))
+            continues = continues and rules.first() == self.spark.read.parquet(self._of_night("rules", last)).first()
+            pivot = self.milestones(night, last)
+            for name in ("ordenes", "instrumentos_clientes"):
+                self.changes(name, night, last)
+            orders, instruments = self._until("changes/ordenes", night), self._until("changes/instrumentos_clientes", night)
+            certificates, kept = accepted, None
+            if continues:
+                touched = broadcast_if_small(materialize_once(self._touched_orders(night, last)))
+                same = F.col("order_id") == F.col("touched")
+                kept = self.spark.read.parquet(self._of_night("audits", last)).join(touched, same, "left_anti")
+                certificates = materialize_once(
+                    self._until("certificates", last).join(touched, same, "left_semi").drop("night")
+                    .unionByName(self.spark.read.parquet(self._of_night("certificates", night))))
+                wanted = broadcast_if_small(certificates.select(F.col("order_id").alias("wanted")).distinct())
+                orders = materialize_once(orders.join(wanted, as_text("id") == F.col("wanted"), "left_semi"))
+                pivot = pivot.join(wanted, F.col("order_id") == F.col("wanted"), "left_semi")
+                used = broadcast_if_small(orders.select(F.col("id_instrumento_cliente").alias("used")).distinct())
+                instruments = instruments.join(used, F.col("id") == F.col("used"), "left_semi")
             dimension = staging.instrument_dimension(
-                staging.current_customer_instruments(self.raw("instrumentos_clientes")),
+                staging.current_customer_instruments(instruments),
                 staging.current_models(self.raw("modelos")), staging.current_brands(self.raw("marcas")))
-            return audit.audit_certificates(accepted, staging.current_orders(self.raw("ordenes")), dimension,
-                                            self.milestones(night, last), self.limits, self.bands)
+            audited = audit.audit_certificates(certificates, staging.current_orders(orders), dimension, pivot, self.limits, self.bands)
+            return audited if kept is None else kept.unionByName(audited)
 
         audited = write_once(self.spark, self._of_night("audits", night), build)
         publish_table(audited, f"{self.folder}/fct_audit")

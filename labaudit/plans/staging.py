@@ -98,6 +98,13 @@ def current_state_changes(cambios: DataFrame) -> DataFrame:
     )
 
 
+def named_models(models: DataFrame, brands: DataFrame) -> DataFrame:
+    """Models with the names of their brands; an unknown brand gives a NULL name."""
+    return (models.select("model_id", "brand_id", "instrument_model")
+            .join(brands.select("brand_id", "instrument_brand"), "brand_id", "left")
+            .select("model_id", "instrument_brand", "instrument_model"))
+
+
 def instrument_dimension(instruments: DataFrame, models: DataFrame, brands: DataFrame,
                          excluded_customer: str = LAB_CUSTOMER_ID) -> DataFrame:
     """Customer instruments with model and brand names.
@@ -109,10 +116,7 @@ def instrument_dimension(instruments: DataFrame, models: DataFrame, brands: Data
     instruments keep their partitioning by ``instrument_id`` for the joins that
     follow. A model list above the bound is joined by a shuffle instead.
     """
-    named_models = (models.select("model_id", "brand_id", "instrument_model")
-                    .join(brands.select("brand_id", "instrument_brand"), "brand_id", "left")
-                    .select("model_id", "instrument_brand", "instrument_model"))
     return (instruments
             .where(F.col("customer_id") != F.lit(excluded_customer))
-            .join(broadcast_if_small(named_models), "model_id", "left")
+            .join(broadcast_if_small(named_models(models, brands)), "model_id", "left")
             .select("instrument_id", "serial_number", "instrument_brand", "instrument_model"))

@@ -175,3 +175,51 @@ def test_a_night_computes_milestones_of_changed_orders_only(spark, tmp_path):
         assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
         assert spark.read.parquet(f"{tmp_path}/out/order_milestones/night={night}").count() == touched[n]
         last = night
+
+
+def test_a_night_audits_only_certificates_that_something_changed_for(spark, tmp_path, monkeypatch):
+    """Made-up orders, instruments and certificates; each audit equals one of everything that was loaded so far."""
+    schemas = {
+        "marcas": "id bigint, nombre string", "modelos": "id bigint, id_marca bigint, id_tipo_instrumento bigint, nombre string",
+        "instrumentos_clientes": "id bigint, id_cliente bigint, id_modelo bigint, nro_serie string, id_interno_empresa string",
+        "ordenes": "id bigint, id_instrumento_cliente bigint, remito_in bigint, remito_out bigint, id_ultimo_estado bigint, prioridad int, "
+                   "calibracion_in_situ string, created_at string, fecha_ingreso string, fecha_calibracion string, fecha_aprobado string, "
+                   "fecha_certificado string, fecha_entrega string, fechapactada date",
+        "cambios_estados_ordenes": "id bigint, id_orden bigint, id_estado bigint, id_usuario bigint, created_at string, motivo string, "
+                                   "notificado int, notificado_cc int"}
+    day = "2025-01-01 10:00:00"
+    rows = {"marcas": {1: ("A",), 2: ("B",)}, "modelos": {1: (1, 1, "m"), 2: (2, 1, "n")},
+            "instrumentos_clientes": {i: (5, 1 + i % 2, f"s{i}", None) for i in range(1, 61)},
+            "ordenes": {i: (i, 1, 1, 1, 0, "no", day, day, day, day, day, day, None) for i in range(1, 61)},
+            "cambios_estados_ordenes": {2 * i + j: (i, 3 + 5 * j, 7 + j, day, None, 0, 0) for i in range(1, 61) for j in (0, 1)}}
+    limits = lambda low: spark.createDataFrame([("temperature", "v00", low, 25.0)], "magnitude string, procedure_version string, lower_limit double, upper_limit double")
+    bands = spark.createDataFrame([(dt.date(2025, 1, 1), dt.date(2025, 12, 31), 0.1, 1.0)], "valid_from date, valid_to date, min_temp_u double, min_hum_u double")
+    labels = spark.createDataFrame([], "pdf_filename string, true_order_id string, true_serial_number string, true_temperature double, true_humidity double")
+    certificate = lambda i: (f"{i}.pdf", str(i), f"s{i}", dt.date(2025, 1, 1), 20.0, 0.2, 50.0, 2.0)
+    certificates = ("pdf_filename string, order_id string, serial_number string, calibration_date date, nominal_temperature_c double, "
+                    "temperature_uncertainty_c double, nominal_humidity_pct double, humidity_uncertainty_pct double")
+    # Per night: changed rows (None: deleted), new certificates, and how many are audited.
+    steps = [({}, [*range(1, 41), 99], 41),
+             ({"ordenes": {3: (3, None, *rows["ordenes"][3][2:]), 4: None}}, [41], 2),
+             ({"marcas": {2: ("B2",)}, "instrumentos_clientes": {2: (5, 1, "fixed", None)}}, [], 22),
+             ({"cambios_estados_ordenes": {2 * 6 + 1: (7, 8, 7, day, None, 0, 0)}, "ordenes": {99: rows["ordenes"][2]}}, [50], 4),
+             ({}, [], 0), ({}, [], 43)]
+    audited, whole = [], audit.audit_certificates
+    monkeypatch.setattr(audit, "audit_certificates", lambda accepted, *rest: audited.append(accepted.count()) or whole(accepted, *rest))
+    last = None
+    for n, (changes, new, count) in enumerate(steps, 1):
+        night, rules = dt.date(2026, 1, n), limits(18.0 if n < len(steps) else 22.0)
+        runs = Nights(spark, f"{tmp_path}/out", None, None, labels, rules, bands)
+        for name, changed in changes.items():
+            rows[name] |= changed
+        runs.load(night, {name: lambda name=name: spark.createDataFrame(
+            [(i, *row, LOAD(n)) for i, row in rows[name].items() if row], f"{schemas[name]}, _ingested_at timestamp_ntz") for name in rows})
+        spark.createDataFrame([certificate(i) for i in new], certificates).write.parquet(f"{tmp_path}/out/certificates/night={night}")
+        got = runs.audit(night, last)
+        raw = runs.raw
+        want = whole(runs.accepted(night, last), staging.current_orders(raw("ordenes")), staging.instrument_dimension(
+            staging.current_customer_instruments(raw("instrumentos_clientes")), staging.current_models(raw("modelos")), staging.current_brands(raw("marcas"))),
+            milestones.order_milestones(staging.current_state_changes(raw("cambios_estados_ordenes"))), rules, bands)
+        assert got.columns == want.columns and sorted(map(str, got.collect())) == sorted(map(str, want.collect()))
+        assert audited.pop() == count
+        last = night
